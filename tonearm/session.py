@@ -70,3 +70,21 @@ def materialize(df: DataFrame) -> DataFrame:
     """
     ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def frame_from_pandas(spark: SparkSession, pdf, schema: str) -> DataFrame:
+    """Create a DataFrame from a small driver-side pandas frame through Arrow.
+
+    Used for bounded matrices (centres, projection bases) that are joined by feature
+    index; Arrow is switched on for this conversion only.
+    """
+    key = "spark.sql.execution.arrow.pyspark.enabled"
+    previous = spark.conf.get(key, None)
+    spark.conf.set(key, "true")
+    try:
+        return spark.createDataFrame(pdf, schema)
+    finally:
+        if previous is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, previous)
