@@ -12,6 +12,7 @@ MD5-derived factors in place of a trained model, so their results are exact.
 from __future__ import annotations
 
 import hashlib
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -206,14 +207,18 @@ def default_model_dir(spark: SparkSession, tables_dir: str, mode: str) -> str:
 
 
 def train_recommender(spark: SparkSession, tables_dir: str, mode: str = "binary", preset: str | dict | None = None,
-                      model_dir: str | None = None, seed: int = 42, with_baseline: bool = False) -> DataFrame:
+                      model_dir: str | None = None, seed: int = 42, with_baseline: bool = False,
+                      parallelism: int = 4) -> DataFrame:
     """Grid-search implicit ALS, select by validation RMSE, test the winner, save it.
 
-    Returns one row per trial. Ratings are persisted for the duration of the search and
-    released afterwards.
+    Returns one row per trial. Up to ``parallelism`` trials are fitted concurrently (each
+    fit is seeded, and results are gathered by trial number, so the outcome does not
+    depend on scheduling); use 1 when a single fit already fills the cluster. Ratings
+    are persisted for the duration of the search and released afterwards.
     """
     ratings, users, songs = encoded_ratings(spark, tables_dir, mode, seed)
     ratings = ratings.persist(StorageLevel.MEMORY_AND_DISK)
+    train = None
     try:
         summary = ratings.agg(
             F.count(F.lit(1)).alias("n"), F.count_distinct("user_idx").alias("users"),
@@ -227,20 +232,27 @@ def train_recommender(spark: SparkSession, tables_dir: str, mode: str = "binary"
         train = ratings.where(F.col("split") == "train").select("user_idx", "song_idx", "rating")
         validation = ratings.where(F.col("split") == "validation")
         test = ratings.where(F.col("split") == "test")
-        rows, best_model, best_rmse, best_idx = [], None, None, None
-        for i, trial in enumerate(A.grid(preset or mode)):
+        train = train.persist(StorageLevel.MEMORY_AND_DISK)
+        trials = A.grid(preset or mode)
+
+        def run(trial: A.Trial):
             model = A.fit(train, trial, seed)
-            result = A.evaluate(model, validation)
+            return model, A.evaluate(model, validation)
+
+        with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(trials)))) as pool:
+            outcomes = list(pool.map(run, trials))
+        rows, best_model, best_rmse, best_idx = [], None, None, None
+        for i, (trial, (model, result)) in enumerate(zip(trials, outcomes)):
             rmse = result["rmse"]
             rows.append((trial.trial, trial.rank, trial.reg, trial.iters, trial.alpha,
                          int(result["n_rows"]), int(result["n_scored"]), rmse))
             if rmse is not None and rmse == rmse and (best_rmse is None or rmse < best_rmse):
                 best_model, best_rmse, best_idx = model, rmse, i
         test_rmse = A.evaluate(best_model, test)["rmse"] if best_model is not None else None
-        trials = [r + (i == best_idx, test_rmse if i == best_idx else None) for i, r in enumerate(rows)]
+        trial_rows = [r + (i == best_idx, test_rmse if i == best_idx else None) for i, r in enumerate(rows)]
         schema = ("trial int, rank int, reg double, iters int, alpha double, n_validation long, "
                   "n_scored long, validation_rmse double, is_best boolean, test_rmse double")
-        table = spark.createDataFrame(trials, schema)
+        table = spark.createDataFrame(trial_rows, schema)
         if with_baseline:
             base = mean_baseline(ratings.select("split", "rating")).first()["test_rmse"]
             improvement = F.when(F.col("is_best"), (F.lit(base) - F.col("test_rmse")) / F.lit(base) * 100)
@@ -251,6 +263,8 @@ def train_recommender(spark: SparkSession, tables_dir: str, mode: str = "binary"
         return table
     finally:
         ratings.unpersist()
+        if train is not None:
+            train.unpersist()
 
 
 def train_binary_recommender(spark: SparkSession, tables_dir: str, model_dir: str | None = None) -> DataFrame:
