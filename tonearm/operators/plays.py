@@ -93,14 +93,20 @@ def holdout_split(valid: DataFrame, seed: int = 42) -> DataFrame:
 
 def random_split_sizes(valid: DataFrame, seed: int = 42,
                        weights: tuple[float, float, float] = SPLIT_WEIGHTS) -> DataFrame:
-    """Sizes of an independent random 0.6/0.2/0.2 split (``randomSplit`` semantics)."""
-    u = F.rand(seed)
+    """Sizes of an independent random 0.6/0.2/0.2 split (``randomSplit`` semantics).
+
+    The random draw is projected once per row before it is bucketed, so every branch of
+    the bucketing sees the same number.
+    """
+    u = F.col("_u")
     split = (
         F.when(u < weights[0], F.lit("train"))
         .when(u < weights[0] + weights[1], F.lit("validation"))
         .otherwise(F.lit("test"))
     )
-    return complete_splits(valid.select(split.alias("split")).groupBy("split").agg(F.count(F.lit(1)).alias("n_rows")))
+    drawn = valid.select(F.rand(seed).alias("_u"))
+    counts = drawn.select(split.alias("split")).groupBy("split").agg(F.count(F.lit(1)).alias("n_rows"))
+    return complete_splits(counts)
 
 
 def split_names(spark) -> DataFrame:

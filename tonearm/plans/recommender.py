@@ -294,8 +294,9 @@ def score_holdout_pairs(spark: SparkSession, tables_dir: str, seed: int = 42) ->
 def save_reload_model(spark: SparkSession, tables_dir: str, model_dir: str | None = None, seed: int = 42) -> DataFrame:
     """Fit, save with dictionaries, restore, and score the test rows with both models.
 
-    Returns ``user_id, song_id, fitted_score, restored_score``; serving from the stored
-    folder must reproduce the fitted scores exactly.
+    Returns ``user_id, song_id, fitted_score, restored_score`` for each distinct test pair
+    the model can score; serving from the stored folder must reproduce the fitted scores
+    exactly.
     """
     ratings, users, songs = encoded_ratings(spark, tables_dir, "binary", seed)
     model = A.fit(ratings.where(F.col("split") == "train"), DEFAULT_FIT, seed)
@@ -304,7 +305,8 @@ def save_reload_model(spark: SparkSession, tables_dir: str, model_dir: str | Non
     test = ratings.where(F.col("split") == "test").select("user_idx", "song_idx")
     fitted = model.transform(test).withColumnRenamed("prediction", "fitted_score")
     restored = stored.model.transform(test).withColumnRenamed("prediction", "restored_score")
-    both = fitted.join(restored, ["user_idx", "song_idx"]).dropDuplicates(["user_idx", "song_idx"])
+    both = (fitted.join(restored, ["user_idx", "song_idx"]).dropDuplicates(["user_idx", "song_idx"])
+            .where(~F.isnan("fitted_score")))
     named = both.join(stored.users, "user_idx").join(stored.songs, "song_idx")
     return named.select("user_id", "song_id", F.col("fitted_score").cast("double"), F.col("restored_score").cast("double"))
 
