@@ -6,24 +6,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def read_label_folders(spark: SparkSession, root: str) -> DataFrame:
+def read_label_folders(spark: SparkSession, root: str, min_partitions: int | None = None) -> DataFrame:
     """``doc_id, label, text``: the id from the file name, the label from its folder, and
     the whole file decoded as UTF-8 (line breaks and white space kept).
 
-    The binary-file source yields exactly one row per file, empty files included, which a
-    line-oriented text scan would drop.
+    Whole-file records keep empty posts, which the file-based DataFrame sources skip
+    (they do not list zero-length files).
     """
-    files = (
-        spark.read.format("binaryFile")
-        .option("recursiveFileLookup", True)
-        .load(root)
-        .select("path", "content")
-    )
+    files = spark.sparkContext.wholeTextFiles(f"{root.rstrip('/')}/*/*", min_partitions)
+    frame = spark.createDataFrame(files, "path string, text string")
     parts = F.split(F.col("path"), "/")
     name = F.url_decode(F.element_at(parts, -1))
     folder = F.url_decode(F.element_at(parts, -2))
-    return files.select(
+    return frame.select(
         F.regexp_extract(name, r"^(\d+)", 1).cast("long").alias("doc_id"),
         folder.alias("label"),
-        F.decode(F.col("content"), "UTF-8").alias("text"),
+        "text",
     )
