@@ -39,11 +39,15 @@ def tokens(text: Column) -> Column:
 
 
 def without_words(token_array: Column, words: list[str]) -> Column:
-    """Drop every occurrence of the given words, keeping order and repeats of the rest."""
+    """Drop every occurrence of the given words, keeping order and repeats of the rest.
+
+    A long ``isin`` list is planned as a hash-set lookup, so the cost per token does not
+    grow with the length of the stop list.
+    """
     if not words:
         return token_array
-    stop = F.array(*[F.lit(w) for w in sorted(set(words))])
-    return F.filter(token_array, lambda t: ~F.array_contains(stop, t))
+    stop = sorted(set(words))
+    return F.filter(token_array, lambda t: ~t.isin(stop))
 
 
 def clean_title(title: Column) -> Column:

@@ -29,13 +29,29 @@ def content_tokens(docs: DataFrame, stop_words: list[str] | None = None,
     return docs.select(id_col, without_words(tokens(F.col(text_col)), words).alias("tokens"))
 
 
+def spread_by_id(docs: DataFrame, id_col: str = "doc_id") -> DataFrame:
+    """Hash-partition a small document scan over all cores before tokenising.
+
+    A few megabytes of text can arrive as a single scan split although tokenising it is
+    CPU-heavy. When the scan has fewer partitions than the cluster has cores, documents
+    are spread by id, which also lets the per-document aggregations and windows that
+    follow run without another shuffle. Large scans keep their own partitioning.
+    """
+    cores = docs.sparkSession.sparkContext.defaultParallelism
+    if docs.rdd.getNumPartitions() < cores:
+        return docs.repartition(cores, id_col)
+    return docs
+
+
 def term_counts(token_lists: DataFrame, id_col: str = "doc_id") -> DataFrame:
     """``doc_id, term, count`` from ``doc_id, tokens``; documents without tokens have no rows.
 
     Each document's tokens sit in one partition, so the map-side partial aggregation
     already produces its final counts and only distinct terms per document are shuffled.
+    ``explode_outer`` plus a null filter keeps the optimizer from adding a
+    ``size(tokens) > 0`` predicate, which would tokenise every document twice.
     """
-    exploded = token_lists.select(id_col, F.explode("tokens").alias("term"))
+    exploded = token_lists.select(id_col, F.explode_outer("tokens").alias("term")).where(F.col("term").isNotNull())
     return exploded.groupBy(id_col, "term").agg(F.count(F.lit(1)).alias("count"))
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,6 +21,8 @@ from tonearm.plans.corpus import (
 )
 from tonearm.session import materialize, work_path
 
+log = logging.getLogger("tonearm")
+
 FIXED_CENTRES = 8
 
 
@@ -258,18 +262,19 @@ def cluster_corpus(spark: SparkSession, tables_dir: str, labels: list[str] | Non
     result = assigned.join(docs.select("doc_id", "label"), "doc_id").select("doc_id", "label", "cluster")
     if report:
         result = result.cache()
-        print(f"cluster_corpus: {docs.count()} samples, {space.size} features, k = {k}")
+        log.info("cluster_corpus: %d samples, %d features, k = %d", docs.count(), space.size, k)
         scores = M.agreement_scores(M.contingency(result, "label", "cluster"), "label", "cluster").first()
-        print("cluster_corpus scores:", scores.asDict())
+        log.info("cluster_corpus scores: %s", scores.asDict())
         sample = sample_docs(docs, 1000, seed).join(result.select("doc_id", "cluster"), "doc_id")
-        print("cluster_corpus silhouette:", silhouette(cluster_space.weights, sample.select("doc_id", "cluster"), "cluster").first().asDict())
+        log.info("cluster_corpus silhouette: %s",
+                 silhouette(cluster_space.weights, sample.select("doc_id", "cluster"), "cluster").first().asDict())
         if space.terms is not None and not lsa_components:
             rows = [(int(c), int(j), float(centres[c, j])) for c, j in zip(*np.nonzero(centres))]
             centre_long = spark.createDataFrame(rows, "cluster int, feature int, weight double")
             named = centre_long.join(F.broadcast(space.terms), "feature").select(F.col("cluster").alias("doc_id"), "term", "weight")
             groups = spark.createDataFrame([(c, c) for c in range(k)], "doc_id int, cluster int")
             for r in top_terms(named, groups, "cluster", 10).orderBy("cluster", "position").collect():
-                print(f"cluster {r['cluster']} term {r['position']}: {r['term']}")
+                log.info("cluster %d term %d: %s", r["cluster"], r["position"], r["term"])
         if variance is not None:
-            print("cluster_corpus explained variance:", variance.first().asDict())
+            log.info("cluster_corpus explained variance: %s", variance.first().asDict())
     return result

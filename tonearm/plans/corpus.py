@@ -19,6 +19,7 @@ from tonearm.operators import metrics as M
 from tonearm.operators import text as T
 from tonearm.operators.sampling import sample_documents as sample_docs
 from tonearm.operators.similarity import similar_pairs
+from tonearm.session import materialize
 from tonearm.sources.tables import read_table
 
 DEFAULT_CATEGORIES = ["orbit.talk", "belief.misc", "pixel.render", "puck.league"]
@@ -41,7 +42,9 @@ class CorpusFeatures:
 
     @cached_property
     def counts(self) -> DataFrame:
-        return T.term_counts(T.content_tokens(self.docs, self.stop_words))
+        """Term counts, materialised once: the vocabulary, IDF and weights all read them."""
+        docs = T.spread_by_id(self.docs)
+        return materialize(T.term_counts(T.content_tokens(docs, self.stop_words)))
 
     @cached_property
     def vocab(self) -> DataFrame:

@@ -7,6 +7,8 @@ suite runs them in DuckDB and compares.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,8 @@ from tonearm.operators.ids import distinct_keys
 from tonearm.session import work_path
 from tonearm.sources.tables import read_table
 
+log = logging.getLogger("tonearm")
+
 PLAY_COLUMNS = ["user_id", "song_id", "play_count"]
 
 # --- shared SQL fragments -------------------------------------------------------------
@@ -145,7 +149,7 @@ def encode_listen_ids(spark: SparkSession, tables_dir: str, out_dir: str | None
     paths = write_encoded(encoded, users, songs, out_dir)
     written = spark.read.parquet(paths["plays"])
     left_out = plays.count() - written.count()
-    print(f"encode_listen_ids: wrote {paths}; rows left out as not valid: {left_out}")
+    log.info("encode_listen_ids: wrote %s; rows left out as not valid: %d", paths, left_out)
     return written
 
 

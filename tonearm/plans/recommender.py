@@ -11,6 +11,8 @@ MD5-derived factors in place of a trained model, so their results are exact.
 
 from __future__ import annotations
 
+import logging
+
 import hashlib
 from concurrent.futures import ThreadPoolExecutor
 
@@ -29,6 +31,8 @@ from tonearm.session import work_path
 from tonearm.sources.model_store import load_model, model_exists, save_model
 from tonearm.sources.tables import read_table
 
+log = logging.getLogger("tonearm")
+
 DEFAULT_FIT = A.Trial(1, rank=10, reg=0.01, iters=10, alpha=0.1)
 
 
@@ -227,8 +231,8 @@ def train_recommender(spark: SparkSession, tables_dir: str, mode: str = "binary"
             F.count_if(F.col("split") == "validation").alias("validation"),
             F.count_if(F.col("split") == "test").alias("test"),
         ).first()
-        print(f"{mode} ratings: {summary['n']} from {summary['users']} listeners on {summary['songs']} songs; "
-              f"train {summary['train']}, validation {summary['validation']}, test {summary['test']}")
+        log.info("%s ratings: %d from %d listeners on %d songs; train %d, validation %d, test %d", mode,
+                 summary["n"], summary["users"], summary["songs"], summary["train"], summary["validation"], summary["test"])
         train = ratings.where(F.col("split") == "train").select("user_idx", "song_idx", "rating")
         validation = ratings.where(F.col("split") == "validation")
         test = ratings.where(F.col("split") == "test")

@@ -7,6 +7,7 @@ storage; only when it is unset (a laptop, a unit test) is a private folder creat
 
 from __future__ import annotations
 
+import logging
 import os
 import tempfile
 import uuid
@@ -34,9 +35,20 @@ def local_session(cores: int = 8, shuffle_partitions: int | None = None, app: st
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
     ensure_checkpoint_dir(spark)
+    _report_to_stderr()
     return spark
 
 
+def _report_to_stderr() -> None:
+    """Show the jobs' reports (counts, scores, top terms) on stderr at INFO level."""
+    log = logging.getLogger("tonearm")
+    if not log.handlers:
+        handler = logging.StreamHandler()
+        handler.setFormatter(logging.Formatter("%(name)s: %(message)s"))
+        log.addHandler(handler)
+        log.setLevel(logging.INFO)
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Return the session's checkpoint folder, creating a private one only if none is set."""
     sc = spark.sparkContext
