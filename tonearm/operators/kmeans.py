@@ -88,15 +88,63 @@ def kmeans(weights: DataFrame, ids: DataFrame, k: int, size: int, max_iter: int
     return assign_nearest(weights, ids, centres, id_col), centres
 
 
+def kmeans_plus_plus(points: np.ndarray, k: int, seed: int = 42) -> np.ndarray:
+    """Greedy k-means++ seeding (Arthur and Vassilvitskii, 2007) of a small dense sample.
+
+    The first centre is drawn uniformly; each next one is the best of 2 + ln(k) draws
+    proportional to the squared distance to the nearest chosen centre.
+    """
+    rng = np.random.default_rng(seed)
+    n = points.shape[0]
+    if n == 0:
+        return np.zeros((k, points.shape[1]))
+    norms = (points * points).sum(axis=1)
+    centres = [int(rng.integers(n))]
+    closest = np.maximum(norms + norms[centres[0]] - 2 * points @ points[centres[0]], 0)
+    trials = 2 + int(np.log(k))
+    for _ in range(1, min(k, n)):
+        total = closest.sum()
+        if total <= 0:
+            candidates = rng.integers(n, size=trials)
+        else:
+            candidates = np.searchsorted(np.cumsum(closest), rng.random(trials) * total)
+            candidates = np.minimum(candidates, n - 1)
+        dist = np.maximum(norms[None, :] + norms[candidates][:, None] - 2 * points[candidates] @ points.T, 0)
+        best = int(np.argmin(np.minimum(closest[None, :], dist).sum(axis=1)))
+        centres.append(int(candidates[best]))
+        closest = np.minimum(closest, dist[best])
+    chosen = points[centres]
+    if chosen.shape[0] < k:
+        chosen = np.vstack([chosen, np.zeros((k - chosen.shape[0], points.shape[1]))])
+    return chosen
+
+
+def sample_matrix(weights: DataFrame, ids: DataFrame, size: int, id_col: str = "doc_id") -> np.ndarray:
+    """Dense rows of a bounded id sample (ids without entries are zero rows)."""
+    order = [r[0] for r in ids.select(id_col).orderBy(id_col).collect()]
+    position = {v: i for i, v in enumerate(order)}
+    entries = weights.join(F.broadcast(ids.select(id_col)), id_col).select(id_col, "feature", "weight").toPandas()
+    matrix = np.zeros((len(order), size))
+    if len(entries):
+        rows = np.array([position[v] for v in entries[id_col].tolist()], dtype=int)
+        matrix[rows, entries["feature"].to_numpy(dtype=int)] = entries["weight"].to_numpy(dtype=float)
+    return matrix
+
+
 def minibatch_step(batch: DataFrame, batch_ids: DataFrame, centres: np.ndarray, absorbed: np.ndarray,
                    id_col: str = "doc_id") -> tuple[np.ndarray, np.ndarray]:
     """One mini-batch update (Sculley, 2010): a centre with m > 0 new members of sum S
     becomes (N c + S) / (N + m) and N grows by m; the others stay."""
     k, size = centres.shape
-    assigned = assign_nearest(batch, batch_ids, centres, id_col).select(id_col, "cluster")
-    counts = {int(r["cluster"]): int(r["m"]) for r in assigned.groupBy("cluster").agg(F.count(F.lit(1)).alias("m")).collect()}
-    sums_df = batch.join(assigned, id_col).groupBy("cluster", "feature").agg(F.sum("weight").alias("value"))
-    sums = dense_centres(sums_df, k, size)
+    # one batch of assignments (batch_size rows), kept for the two aggregations below
+    assigned = assign_nearest(batch, batch_ids, centres, id_col).select(id_col, "cluster").persist()
+    try:
+        counts = {int(r["cluster"]): int(r["m"])
+                  for r in assigned.groupBy("cluster").agg(F.count(F.lit(1)).alias("m")).collect()}
+        sums_df = batch.join(assigned, id_col).groupBy("cluster", "feature").agg(F.sum("weight").alias("value"))
+        sums = dense_centres(sums_df, k, size)
+    finally:
+        assigned.unpersist()
     new_centres = centres.copy()
     new_absorbed = absorbed.copy()
     for c, m in counts.items():
@@ -121,8 +169,9 @@ def minibatch_kmeans(weights: DataFrame, ids: DataFrame, k: int, size: int, batc
                      init_centres: np.ndarray | None = None) -> tuple[DataFrame, np.ndarray]:
     """Mini-batch k-means, then a final pass assigning every id to its nearest centre.
 
-    Initial centres come from Spark ML k-means on the first ``init_size`` ids in
-    seeded-hash order (unless given). Batches follow the same order; each step reads
+    Initial centres come from greedy k-means++ over the first ``init_size`` ids in
+    seeded-hash order (unless given); that sample is bounded, so it is seeded on the
+    driver. Batches follow the same order; each step reads
     only its batch (the batched table is written sorted by batch, so row-group
     statistics skip the rest). ``max_batches`` bounds the sequential steps.
     """
@@ -133,10 +182,8 @@ def minibatch_kmeans(weights: DataFrame, ids: DataFrame, k: int, size: int, batc
         batched.repartitionByRange("batch").sortWithinPartitions("batch").write.mode("overwrite").parquet(batches_path)
         batched = spark.read.parquet(batches_path)
     if init_centres is None:
-        init_batches = max(1, -(-init_size // batch_size))
-        first = positions.where(F.col("batch") < init_batches).select(id_col)
-        init_w = batched.where(F.col("batch") < init_batches).select(id_col, "feature", "weight")
-        _, init_centres = kmeans(init_w, first, k, size, max_iter=20, seed=seed, id_col=id_col)
+        init_ids = ids.select(id_col, hash_order_key(seed, id_col).alias("_u")).orderBy("_u", id_col).limit(init_size)
+        init_centres = kmeans_plus_plus(sample_matrix(weights, init_ids.select(id_col), size, id_col), k, seed)
     centres = np.array(init_centres, dtype=float)
     if centres.shape[0] < k:
         centres = np.vstack([centres, np.zeros((k - centres.shape[0], size))])

@@ -80,8 +80,16 @@ def materialize(df: DataFrame) -> DataFrame:
     partition-position ids) that must not be recomputed differently after an executor
     is lost.
     """
+    from pyspark import StorageLevel
+
     ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    # persisted first, so the checkpoint write reads the computed rows instead of
+    # recomputing the plan a second time
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return cached.checkpoint(eager=True)
+    finally:
+        cached.unpersist()
 
 
 def frame_from_pandas(spark: SparkSession, pdf, schema: str) -> DataFrame:
