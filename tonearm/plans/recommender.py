@@ -344,3 +344,13 @@ def recommend_unseen_songs(spark: SparkSession, tables_dir: str, model_dir: str
     out_path = out_path or work_path(spark, "recommendations", unique=True)
     named.write.mode("overwrite").parquet(out_path)
     return spark.read.parquet(out_path)
+
+
+def recommendation_report_lines(spark: SparkSession, tables_dir: str, model_dir: str | None = None,
+                                n: int = 20) -> DataFrame:
+    """Each listener's recommendations as ranked report lines, ``' 1: <title>'``.
+
+    The rank is right-aligned in two characters, as in the listening history report.
+    """
+    recs = recommend_unseen_songs(spark, tables_dir, model_dir, n)
+    return recs.select("user_id", "rank", C.recommendation_line(F.col("rank"), F.col("title")).alias("line"))

@@ -50,13 +50,20 @@ def _report_to_stderr() -> None:
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Return the session's checkpoint folder, creating a private one only if none is set."""
+    """Return the session's checkpoint folder.
+
+    The folder comes from ``spark.checkpoint.dir``. Only a local-mode session without
+    that setting gets a private temporary folder; on a cluster the setting must name
+    shared storage, because executors write and read checkpoints there.
+    """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        if not sc.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir must name shared storage for checkpoints and work tables")
         configured = tempfile.mkdtemp(prefix="tonearm-checkpoints-")
         spark.conf.set("spark.checkpoint.dir", configured)
     sc.setCheckpointDir(configured)
