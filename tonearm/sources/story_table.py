@@ -1,15 +1,20 @@
 """A persistent story table keyed by story id, updated by merging newer fetches.
 
-Each merge writes a complete new version as a ``version=<n>`` partition of one Parquet
-folder; readers take the highest version. Writing a new version (instead of rewriting
-files in place) keeps a failed or repeated merge harmless: the last complete version
-stays readable, and a merge of the same fetches yields the same rows.
+The table is log-structured: each merge writes only the newest row per story id of the
+merged fetches, as a new ``part=<name>`` partition of one Parquet folder, and readers
+resolve the newest fetch per story id over all parts with one partially aggregated
+``max_by``. A merge therefore costs the size of its input, not of the table, which
+keeps frequent streaming merges cheap. Newest-wins is associative and idempotent, so
+merging the same fetches again, or in another order, reads back the same table. A
+streaming merge names its part after the stream's checkpoint and batch id, so a
+replayed batch overwrites only its own part.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from tonearm.operators.stories import SNAPSHOT_COLUMNS, latest_snapshots
@@ -25,29 +30,22 @@ class StoryTable:
         self.spark = spark
         self.path = path.rstrip("/")
 
-    def _all_versions(self) -> DataFrame | None:
+    def _log(self) -> DataFrame | None:
         try:
             return self.spark.read.parquet(self.path)
         except AnalysisException:
             return None
 
-    def current_version(self) -> int:
-        versions = self._all_versions()
-        if versions is None:
-            return 0
-        top = versions.agg(F.max("version")).first()[0]
-        return int(top or 0)
-
     def read(self) -> DataFrame:
-        """The latest complete version (empty with the snapshot schema when none exists)."""
-        version = self.current_version()
-        if version == 0:
+        """One row per story id from its newest fetch (empty when nothing was merged)."""
+        log = self._log()
+        if log is None:
             return self.spark.createDataFrame([], SNAPSHOT_SCHEMA)
-        return self.spark.read.parquet(f"{self.path}/version={version}").select(*SNAPSHOT_COLUMNS)
-
-    def merge(self, hits: DataFrame) -> int:
-        """Merge hits (snapshot columns) into the table; a newer fetch wins per story id."""
-        version = self.current_version()
-        merged = latest_snapshots(self.read().unionByName(hits.select(*SNAPSHOT_COLUMNS)))
-        merged.write.mode("overwrite").parquet(f"{self.path}/version={version + 1}")
-        return version + 1
+        return latest_snapshots(log.select(*SNAPSHOT_COLUMNS))
+
+    def merge(self, hits: DataFrame, part: str | None = None) -> str:
+        """Merge hits (snapshot columns) as a new part; returns the part name."""
+        part = part or f"m{uuid.uuid4().hex}"
+        newest = latest_snapshots(hits.select(*SNAPSHOT_COLUMNS))
+        newest.write.mode("overwrite").parquet(f"{self.path}/part={part}")
+        return part

@@ -10,6 +10,8 @@ can be scheduled repeatedly against the same checkpoint.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -131,8 +133,10 @@ def story_upsert_stream(spark: SparkSession, source: str, table_path: str, check
     hits = explode_hits(decode_pages(pages), ["fetch_id", "fetched_at"]).select(*S.SNAPSHOT_COLUMNS)
     table = StoryTable(spark, table_path)
 
+    stream_tag = hashlib.md5(checkpoint.encode("utf-8")).hexdigest()[:12]
+
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        table.merge(batch)
+        table.merge(batch, part=f"s{stream_tag}b{batch_id}")
 
     query = (hits.writeStream.foreachBatch(merge_batch)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
