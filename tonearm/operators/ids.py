@@ -55,10 +55,43 @@ def dense_ids(df: DataFrame, key: str, id_col: str, num_partitions: int | None =
     )
 
 
-def attach_ids(df: DataFrame, dictionary: DataFrame, key: str) -> DataFrame:
-    """Equi-join a dictionary onto rows by key.
+DEFAULT_MAX_HOT_KEYS = 1000
+DEFAULT_HOT_KEY_ROWS = 100_000
 
-    Adaptive execution broadcasts the dictionary when its measured size is small and
-    otherwise splits skewed keys (one listener may hold a large share of all rows).
+
+def hot_keys(df: DataFrame, key: str, max_keys: int = DEFAULT_MAX_HOT_KEYS,
+             min_rows: int = DEFAULT_HOT_KEY_ROWS) -> DataFrame:
+    """The keys holding at least ``min_rows`` rows, at most ``max_keys`` of the heaviest.
+
+    Counting is partially aggregated and the cut is a distributed top-k, so the result
+    is bounded by ``max_keys`` whatever the data.
     """
-    return df.join(dictionary, key)
+    counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
+    return counts.orderBy(F.desc("_rows")).limit(max_keys).where(F.col("_rows") >= min_rows).select(key)
+
+
+DEFAULT_SALTS = 32
+
+
+def attach_ids(df: DataFrame, dictionary: DataFrame, key: str, hot: DataFrame | None = None,
+               salts: int = DEFAULT_SALTS) -> DataFrame:
+    """Equi-join a dictionary (one row per key) onto rows by key, salting hot keys.
+
+    A single key may hold a large share of all rows (an unresolved shared account).
+    Rows of the ``hot`` keys (see :func:`hot_keys`; computed here when not given) are
+    spread over ``salts`` join partitions, and only those keys' dictionary entries are
+    replicated once per salt, so the dictionary grows by at most
+    ``max_hot_keys x salts`` rows. Everything is one join in one pass over ``df``.
+    """
+    hot_set = (hot if hot is not None else hot_keys(df, key)).select(key).withColumn("_hot", F.lit(True))
+    hot_set = F.broadcast(hot_set)
+    # a deterministic salt: the same input partition always salts its rows the same way
+    spread = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns], F.monotonically_increasing_id()), F.lit(salts))
+    rows = df.join(hot_set, key, "left").withColumn(
+        "_salt", F.when(F.col("_hot"), spread).otherwise(F.lit(0)).cast("int")
+    ).drop("_hot")
+    replicas = F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))
+    entries = dictionary.join(hot_set, key, "left").select(
+        *[F.col(c) for c in dictionary.columns], F.explode(replicas).alias("_salt")
+    )
+    return rows.join(entries, [key, "_salt"]).drop("_salt")

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tonearm.functions.keys import unit_hash
-from tonearm.operators.ids import attach_ids, dense_ids
+from tonearm.operators.ids import attach_ids, dense_ids, hot_keys
 
 POSITIVE_THRESHOLD = 3
 SPLITS = ("train", "validation", "test")
@@ -39,10 +39,16 @@ def song_dictionary(valid: DataFrame) -> DataFrame:
 
 
 def encode_plays(valid: DataFrame, users: DataFrame, songs: DataFrame) -> DataFrame:
-    """Attach dense user and song ids to every valid play."""
-    return (
-        attach_ids(attach_ids(valid, users, "user_id"), songs, "song_id")
-        .select("user_idx", "user_id", "song_id", "play_count", "song_idx")
+    """Attach dense user and song ids to every valid play.
+
+    Hot listeners and songs are found once on the plays themselves and salted in the
+    joins (:func:`attach_ids`).
+    """
+    hot_users = hot_keys(valid, "user_id")
+    hot_songs = hot_keys(valid, "song_id")
+    with_users = attach_ids(valid, users, "user_id", hot_users)
+    return attach_ids(with_users, songs, "song_id", hot_songs).select(
+        "user_idx", "user_id", "song_id", "play_count", "song_idx"
     )
 
 
