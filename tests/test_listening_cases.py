@@ -89,7 +89,7 @@ def test_best_trial_skips_nan_and_prefers_earliest(spark):
 
 
 def test_salted_join_equals_plain_join_with_a_hot_key(spark):
-    from tonearm.operators.ids import attach_ids, hot_keys
+    from tonearm.operators.ids import salted_join, hot_keys
 
     # made-up rows: one listener holds most rows, with repeats
     rows = [("hot", f"S{i % 9}", i % 4) for i in range(3000)] + [(f"u{i}", f"S{i % 5}", 1) for i in range(200)]
@@ -97,7 +97,7 @@ def test_salted_join_equals_plain_join_with_a_hot_key(spark):
     users = dense_ids(df, "user_id", "user_idx")
     hot = hot_keys(df, "user_id", max_keys=5, min_rows=100)
     assert [r.user_id for r in hot.collect()] == ["hot"]
-    salted = attach_ids(df, users, "user_id", hot, salts=7)
+    salted = salted_join(df, users, "user_id", hot, salts=7)
     plain = df.join(users, "user_id")
     assert salted.count() == plain.count() == 3200
     assert salted.exceptAll(plain.select(*salted.columns)).count() == 0

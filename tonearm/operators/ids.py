@@ -73,9 +73,11 @@ def hot_keys(df: DataFrame, key: str, max_keys: int = DEFAULT_MAX_HOT_KEYS,
 DEFAULT_SALTS = 32
 
 
-def attach_ids(df: DataFrame, dictionary: DataFrame, key: str, hot: DataFrame | None = None,
-               salts: int = DEFAULT_SALTS) -> DataFrame:
-    """Equi-join a dictionary (one row per key) onto rows by key, salting hot keys.
+def salted_join(df: DataFrame, dictionary: DataFrame, key: str, hot: DataFrame | None = None,
+               salts: int = DEFAULT_SALTS, how: str = "inner") -> DataFrame:
+    """Join a dictionary (one row per key) onto rows by key, salting hot keys.
+
+    ``how`` is ``inner``, ``left`` (rows without an entry keep nulls) or ``left_semi``.
 
     A single key may hold a large share of all rows (an unresolved shared account).
     Rows of the ``hot`` keys (see :func:`hot_keys`; computed here when not given) are
@@ -94,4 +96,4 @@ def attach_ids(df: DataFrame, dictionary: DataFrame, key: str, hot: DataFrame |
     entries = dictionary.join(hot_set, key, "left").select(
         *[F.col(c) for c in dictionary.columns], F.explode(replicas).alias("_salt")
     )
-    return rows.join(entries, [key, "_salt"]).drop("_salt")
+    return rows.join(entries, [key, "_salt"], how).drop("_salt")

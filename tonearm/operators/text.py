@@ -116,15 +116,14 @@ def term_hash_columns(term: Column, n_features: int) -> tuple[Column, Column]:
 def signed_bucket_sums(counts: DataFrame, n_features: int = DEFAULT_N_FEATURES) -> DataFrame:
     """``doc_id, bucket, value``: sum of sign x count per bucket; zero sums dropped.
 
-    Hashing happens once per distinct term (a bounded join back), not once per row.
+    Terms are hashed inline on every row: a join with a table of hashed terms would
+    send all rows of a frequent term to one task.
     """
-    terms = counts.select("term").distinct()
     bucket, sign = term_hash_columns(F.col("term"), n_features)
-    hashed = terms.select("term", bucket.alias("bucket"), sign.alias("sign"))
     sums = (
-        counts.join(hashed, "term")
+        counts.select("doc_id", bucket.alias("bucket"), (sign * F.col("count")).alias("_v"))
         .groupBy("doc_id", "bucket")
-        .agg(F.sum(F.col("sign") * F.col("count")).alias("value"))
+        .agg(F.sum("_v").alias("value"))
     )
     return sums.where(F.col("value") != 0)
 

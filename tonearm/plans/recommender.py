@@ -327,7 +327,7 @@ def recommend_unseen_songs(spark: SparkSession, tables_dir: str, model_dir: str
         train_binary_recommender(spark, tables_dir, model_dir).collect()
     stored = load_model(spark, model_dir)
     valid = _valid(spark, tables_dir)
-    played = valid.select("user_id", "song_id").join(stored.users, "user_id").join(stored.songs, "song_id")
+    played = P.encode_plays(valid, stored.users, stored.songs)
     titles = C.song_titles(_tracks(spark, tables_dir))
     candidates = (
         stored.model.itemFactors.select(F.col("id").alias("song_idx"), "features")
