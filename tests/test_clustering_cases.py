@@ -88,3 +88,16 @@ def test_latent_vectors_match_numpy_svd(spark):
     ratio = L.explained_variance(weights, projected, F.lit(40.0)).first()
     assert 0 <= ratio.explained_variance <= 1
     assert ratio.explained_percent == int(np.floor(100 * ratio.explained_variance))
+
+
+@pytest.mark.parametrize("switches", [{}, {"use_hashing": True, "minibatch": False}, {"lsa_components": 5, "use_idf": False}])
+def test_cluster_corpus_gives_every_selected_post_one_cluster(spark, sf_small, switches):
+    from tonearm.plans.clustering import cluster_corpus
+    from tonearm.plans.corpus import select_categories
+
+    result = cluster_corpus(spark, sf_small, **switches)
+    selected = select_categories(spark, sf_small)
+    k = selected.select(F.count_distinct("label")).first()[0]
+    rows = result.collect()
+    assert sorted(r.doc_id for r in rows) == sorted(r.doc_id for r in selected.collect())
+    assert all(0 <= r.cluster < k for r in rows)

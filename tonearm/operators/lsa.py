@@ -116,3 +116,12 @@ def explained_variance(weights: DataFrame, projected: DataFrame, n_rows: Column)
     ratio = F.col("kept") / base
     return kept.select(ratio.alias("explained_variance"),
                        F.floor(ratio * 100).cast("int").alias("explained_percent"))
+
+
+def centres_to_terms(centres: np.ndarray, v: np.ndarray) -> np.ndarray:
+    """Map centres found in the latent space back to feature space: C V^T (k x features).
+
+    Both factors are small (k x c and features x c, bounded by the feature cap), so the
+    product is formed on the driver.
+    """
+    return centres @ v.T

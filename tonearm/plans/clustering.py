@@ -240,16 +240,18 @@ def cluster_corpus(spark: SparkSession, tables_dir: str, labels: list[str] | Non
     Switches: ``use_idf`` (False gives normalised counts), ``use_hashing`` (hashed
     features instead of a vocabulary), ``lsa_components`` (latent projection first) and
     ``minibatch`` (False for full-batch k-means). Prints sample and feature counts,
-    agreement scores, the sample silhouette, top terms per cluster (vocabulary mode) and
-    explained variance (latent mode). Returns ``doc_id, label, cluster``.
+    agreement scores, the sample silhouette, top terms per cluster (vocabulary mode; in
+    latent mode the centres are first mapped back to term space) and explained variance
+    (latent mode). Returns ``doc_id, label, cluster``.
     """
     docs = select_posts(corpus(spark, tables_dir, ["doc_id", "label", "source", "text"]), labels).cache()
     k = _n_labels(docs)
     space = hashing_space(docs, use_idf, n_features) if use_hashing else vocabulary_space(docs, use_idf)
     cluster_space = space
     variance = None
+    components = None
     if lsa_components:
-        normalised, raw, _ = lsa_space(space, lsa_components)
+        normalised, raw, components = lsa_space(space, lsa_components)
         latent = normalised.select("doc_id", F.col("component").alias("feature"), F.col("value").alias("weight"))
         cluster_space = FeatureSpace(materialize(latent), space.ids, lsa_components, None)
         n_rows = docs.select(F.count(F.lit(1))).scalar()
@@ -268,8 +270,9 @@ def cluster_corpus(spark: SparkSession, tables_dir: str, labels: list[str] | Non
         sample = sample_docs(docs, 1000, seed).join(result.select("doc_id", "cluster"), "doc_id")
         log.info("cluster_corpus silhouette: %s",
                  silhouette(cluster_space.weights, sample.select("doc_id", "cluster"), "cluster").first().asDict())
-        if space.terms is not None and not lsa_components:
-            rows = [(int(c), int(j), float(centres[c, j])) for c, j in zip(*np.nonzero(centres))]
+        if space.terms is not None:
+            term_centres = L.centres_to_terms(centres, components) if components is not None else centres
+            rows = [(int(c), int(j), float(term_centres[c, j])) for c, j in zip(*np.nonzero(term_centres))]
             centre_long = spark.createDataFrame(rows, "cluster int, feature int, weight double")
             named = centre_long.join(F.broadcast(space.terms), "feature").select(F.col("cluster").alias("doc_id"), "term", "weight")
             groups = spark.createDataFrame([(c, c) for c in range(k)], "doc_id int, cluster int")
