@@ -97,7 +97,10 @@ def test_salted_join_equals_plain_join_with_a_hot_key(spark):
     users = dense_ids(df, "user_id", "user_idx")
     hot = hot_keys(df, "user_id", max_keys=5, min_rows=100)
     assert [r.user_id for r in hot.collect()] == ["hot"]
-    salted = salted_join(df, users, "user_id", hot, salts=7)
+    salted = salted_join(df, users, "user_id", hot, rows_per_salt=400)
     plain = df.join(users, "user_id")
     assert salted.count() == plain.count() == 3200
     assert salted.exceptAll(plain.select(*salted.columns)).count() == 0
+    left = salted_join(df.union(spark.createDataFrame([("nobody", "S1", 1)], SCHEMA)), users.where("user_id <> 'u3'"),
+                       "user_id", hot, how="left", rows_per_salt=400)
+    assert left.count() == 3201 and left.where("user_idx IS NULL").count() == 2
