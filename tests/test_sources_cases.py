@@ -138,3 +138,13 @@ def test_story_table_newest_fetch_wins_in_any_order(spark, scratch):
     a = sorted(map(tuple, forward.read().collect()))
     assert a == sorted(map(tuple, backward.read().collect()))
     assert [r[3] for r in a] == [9, 3]
+
+
+def test_delimited_plays_reader_strict_and_permissive(spark, scratch):
+    path = f"{scratch}/plays.tsv"
+    with open(path, "w", encoding="utf-8") as fh:
+        fh.write("u1\tSO1\t3\nu2\tSO2\tmany\nu3\tSO3\t1\n")  # made-up rows, one with a bad count
+    with pytest.raises(Exception):
+        LT.read_delimited_plays(spark, path, "\t", strict=True).select("user_id", "song_id", "play_count").collect()
+    rows = LT.read_delimited_plays(spark, path, "\t", strict=False).collect()
+    assert [tuple(r) for r in rows] == [("u1", "SO1", 3), ("u3", "SO3", 1)]
