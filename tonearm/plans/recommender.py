@@ -354,3 +354,16 @@ def recommendation_report_lines(spark: SparkSession, tables_dir: str, model_dir:
     """
     recs = recommend_unseen_songs(spark, tables_dir, model_dir, n)
     return recs.select("user_id", "rank", C.recommendation_line(F.col("rank"), F.col("title")).alias("line"))
+
+
+SINGLE_FIT_GRID = {"rank": [DEFAULT_FIT.rank], "reg": [DEFAULT_FIT.reg], "iters": [DEFAULT_FIT.iters],
+                   "alpha": [DEFAULT_FIT.alpha]}
+
+
+def quick_recommendations(spark: SparkSession, tables_dir: str, n: int = 20) -> DataFrame:
+    """The shortest end-to-end path: one seeded implicit fit on the binary training split,
+    saved with its dictionaries, then the N best unseen titled songs for every listener."""
+    model_dir = default_model_dir(spark, tables_dir, "binary-single-fit")
+    if not model_exists(spark, model_dir):
+        train_recommender(spark, tables_dir, "binary", SINGLE_FIT_GRID, model_dir=model_dir).collect()
+    return recommend_unseen_songs(spark, tables_dir, model_dir, n)
