@@ -21,37 +21,41 @@ def _pairs(count: Column) -> Column:
 
 
 def agreement_scores(table: DataFrame, class_col: str, cluster_col: str, count_col: str = "n") -> DataFrame:
-    """One row: homogeneity, completeness, v_measure, adjusted_rand (natural logs)."""
+    """One row: homogeneity, completeness, v_measure, adjusted_rand (natural logs).
+
+    The totals (n, the two entropies, the mutual information and the pair sums) are
+    single numbers from distributed aggregations over the contingency table; the scores
+    are then one row of arithmetic.
+    """
     cnt = F.col(count_col).cast("double")
-    n = table.select(F.sum(cnt)).scalar()
     by_class = table.groupBy(class_col).agg(F.sum(cnt).alias("_nc"))
     by_cluster = table.groupBy(cluster_col).agg(F.sum(cnt).alias("_nk"))
-
-    def entropy(frame: DataFrame, col: str) -> Column:
-        p = F.col(col) / n
-        return frame.select(-F.sum(p * F.log(p))).scalar()
-
-    h_class = entropy(by_class, "_nc")
-    h_cluster = entropy(by_cluster, "_nk")
+    totals = table.agg(F.sum(cnt).alias("n"), F.sum(_pairs(F.col(count_col))).alias("s")).first()
+    n = float(totals["n"] or 0.0)
+    if n == 0:
+        return table.sparkSession.createDataFrame(
+            [], "homogeneity double, completeness double, v_measure double, adjusted_rand double")
+    n_lit = F.lit(n)
+
+    def entropy_and_pairs(frame: DataFrame, col: str):
+        p = F.col(col) / n_lit
+        row = frame.agg(-F.sum(p * F.log(p)), F.sum(_pairs(F.col(col)))).first()
+        return float(row[0] or 0.0), float(row[1] or 0.0)
+
+    h_class, sum_class_pairs = entropy_and_pairs(by_class, "_nc")
+    h_cluster, sum_cluster_pairs = entropy_and_pairs(by_cluster, "_nk")
     joined = table.join(by_class, class_col).join(by_cluster, cluster_col)
-    mutual = joined.select(
-        F.sum((cnt / n) * F.log(n * cnt / (F.col("_nc") * F.col("_nk"))))
-    ).scalar()
-    sum_class_pairs = by_class.select(F.sum(_pairs(F.col("_nc")))).scalar()
-    sum_cluster_pairs = by_cluster.select(F.sum(_pairs(F.col("_nk")))).scalar()
-
-    base = table.agg(F.sum(_pairs(F.col(count_col))).alias("_s"))
-    homogeneity = F.when(h_class == 0, F.lit(1.0)).otherwise(mutual / h_class)
-    completeness = F.when(h_cluster == 0, F.lit(1.0)).otherwise(mutual / h_cluster)
-    scored = base.select(
-        "_s",
-        homogeneity.alias("homogeneity"),
-        completeness.alias("completeness"),
-        (sum_class_pairs * sum_cluster_pairs / _pairs(n)).alias("_e"),
-        ((sum_class_pairs + sum_cluster_pairs) / F.lit(2.0)).alias("_m"),
+    mutual = float(joined.agg(
+        F.sum((cnt / n_lit) * F.log(n_lit * cnt / (F.col("_nc") * F.col("_nk"))))
+    ).first()[0] or 0.0)
+    homogeneity = 1.0 if h_class == 0 else mutual / h_class
+    completeness = 1.0 if h_cluster == 0 else mutual / h_cluster
+    v_measure = 0.0 if homogeneity + completeness == 0 else (
+        2.0 * homogeneity * completeness / (homogeneity + completeness))
+    expected = sum_class_pairs * sum_cluster_pairs / (n * (n - 1) / 2.0) if n > 1 else 0.0
+    divisor = (sum_class_pairs + sum_cluster_pairs) / 2.0 - expected
+    adjusted_rand = 1.0 if divisor == 0 else (float(totals["s"]) - expected) / divisor
+    return table.sparkSession.createDataFrame(
+        [(homogeneity, completeness, v_measure, adjusted_rand)],
+        "homogeneity double, completeness double, v_measure double, adjusted_rand double",
     )
-    h, c = F.col("homogeneity"), F.col("completeness")
-    v = F.when((h + c) == 0, F.lit(0.0)).otherwise(F.lit(2.0) * h * c / (h + c))
-    divisor = F.col("_m") - F.col("_e")
-    ari = F.when(divisor == 0, F.lit(1.0)).otherwise((F.col("_s") - F.col("_e")) / divisor)
-    return scored.select("homogeneity", "completeness", v.alias("v_measure"), ari.alias("adjusted_rand"))

@@ -343,8 +343,12 @@ GROUP BY m.mode, m.mean_rating
 
 
 def mean_baseline(split_ratings: DataFrame) -> DataFrame:
-    """Test RMSE of predicting the mean train-plus-validation rating (``split, rating``)."""
-    mean = split_ratings.where(F.col("split") != "test").select(F.avg("rating")).scalar()
+    """Test RMSE of predicting the mean train-plus-validation rating (``split, rating``).
+
+    The mean is one number, computed first and applied to the test rows as a constant.
+    """
+    mean_value = split_ratings.where(F.col("split") != "test").agg(F.avg("rating")).first()[0]
+    mean = F.lit(mean_value).cast("double")
     test = split_ratings.where(F.col("split") == "test")
     return test.agg(
         mean.alias("mean_rating"),
