@@ -1,6 +1,5 @@
 """Streaming jobs survive a stop: a second run over new files loses and repeats nothing."""
 
-from pyspark.sql import functions as F
 
 from tonearm.sources import listening_text as LT
 from tonearm.streaming import jobs as J

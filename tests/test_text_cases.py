@@ -1,7 +1,6 @@
 """Hand-worked text cases, brute-force checks of the similarity join, and agreement scores."""
 
 import itertools
-import math
 
 import pytest
 from pyspark.sql import functions as F

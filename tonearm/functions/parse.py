@@ -23,13 +23,6 @@ def trim_ends(col: Column, chars: str = " \t\r\n") -> Column:
     return F.btrim(col, F.lit(chars))
 
 
-def split_literal(col: Column, sep: str) -> Column:
-    """Split on a literal separator, keeping empty trailing fields."""
-    import re
-
-    return F.split(col, re.escape(sep), -1)
-
-
 def ascii_uint_to_int(text: Column) -> Column:
     """Parse one or more ASCII digits to int; null when not digits or above 2^31 - 1."""
     digits_ok = text.rlike("^[0-9]+$")

@@ -35,10 +35,3 @@ def to_sparse_vectors(weights: DataFrame, ids: DataFrame, size: int, id_col: str
     vec = F.from_json(F.to_json(F.struct(storage.alias("v"))), _VECTOR_SCHEMA)["v"]
     return joined.select(id_col, vec.alias("features"))
 
-
-def vector_entries(vectors: DataFrame, id_col: str = "doc_id", vec_col: str = "features") -> DataFrame:
-    """Inverse of :func:`to_sparse_vectors`: ``id_col, feature, weight`` for non-zero entries."""
-    from pyspark.ml.functions import vector_to_array
-
-    dense = vectors.select(id_col, vector_to_array(vec_col).alias("_a"))
-    return dense.select(id_col, F.posexplode("_a").alias("feature", "weight")).where(F.col("weight") != 0)
