@@ -64,11 +64,13 @@ def test_agreement_scores_hand_values(spark):
     assert swapped.homogeneity == pytest.approx(s.completeness)
 
 
-@pytest.mark.parametrize("threshold", [0.2, 0.5, 0.8])
-def test_prefix_filtered_pairs_equal_brute_force(spark, sf_small, threshold):
+@pytest.mark.parametrize("threshold,block", [(0.2, 2000), (0.5, 2000), (0.8, 2000), (0.2, 3), (0.8, 2)])
+def test_prefix_filtered_pairs_equal_brute_force(spark, sf_small, threshold, block):
     feats = features(spark, sf_small)
     weights = feats.weights().select("doc_id", "term", "weight")
-    got = {(r.doc_a, r.doc_b): r.cosine for r in similar_pairs(weights, feats.vocab, threshold).collect()}
+    found = similar_pairs(weights, feats.vocab, threshold, postings_per_block=block).collect()
+    got = {(r.doc_a, r.doc_b): r.cosine for r in found}
+    assert len(got) == len(found)
     vectors = {}
     for r in weights.collect():
         vectors.setdefault(r.doc_id, {})[r.term] = r.weight
