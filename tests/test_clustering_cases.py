@@ -101,3 +101,11 @@ def test_cluster_corpus_gives_every_selected_post_one_cluster(spark, sf_small, s
     rows = result.collect()
     assert sorted(r.doc_id for r in rows) == sorted(r.doc_id for r in selected.collect())
     assert all(0 <= r.cluster < k for r in rows)
+
+
+def test_kmeans_centres_are_member_means(spark):
+    weights, labels, size = _planted_topics(spark, n_per_topic=15, seed=9)
+    ids = labels.select("doc_id")
+    assigned, centres = KM.kmeans(weights, ids, 4, size, seed=1)
+    means = KM.member_means(weights, assigned.select("doc_id", "cluster"), centres)
+    assert np.allclose(means, centres, atol=1e-9)

@@ -73,18 +73,52 @@ def dense_centres(entries: DataFrame, k: int, size: int, cluster_col: str = "clu
     return centres
 
 
+def member_means(weights: DataFrame, assigned: DataFrame, centres: np.ndarray,
+                 id_col: str = "doc_id") -> np.ndarray:
+    """Mean vector of each cluster's members (members without entries count as zeros);
+    a cluster without members keeps its centre."""
+    k, size = centres.shape
+    counts = {int(r["cluster"]): int(r["m"])
+              for r in assigned.groupBy("cluster").agg(F.count(F.lit(1)).alias("m")).collect()}
+    sums = dense_centres(
+        weights.join(assigned.select(id_col, "cluster"), id_col)
+        .groupBy("cluster", "feature").agg(F.sum("weight").alias("value")), k, size)
+    means = centres.copy()
+    for c, m in counts.items():
+        means[c] = sums[c] / m
+    return means
+
+
 def kmeans(weights: DataFrame, ids: DataFrame, k: int, size: int, max_iter: int = 100, seed: int = 42,
            id_col: str = "doc_id") -> tuple[DataFrame, np.ndarray]:
     """Full-batch Euclidean k-means (Spark ML, seeded k-means|| start, up to ``max_iter``).
 
-    Returns the assignment of every id to its nearest final centre, and the centres.
+    Spark ML stops when centres move less than its tolerance; exact Lloyd steps
+    (nearest-centre assignment, then member means) follow until the means equal the
+    centres or the iteration budget is spent, so each final centre is the mean of its
+    members. Only the k centres come back to the driver. Returns the assignment of every id to its nearest final centre, and
+    the centres.
     """
     vectors = to_sparse_vectors(weights, ids, size, id_col).cache()
     try:
-        model = KMeans(k=k, maxIter=max_iter, seed=seed, featuresCol="features", initMode="k-means||").fit(vectors)
+        model = KMeans(k=k, maxIter=max_iter, seed=seed, featuresCol="features", initMode="k-means||",
+                       tol=1e-12).fit(vectors)
         centres = np.vstack(model.clusterCenters())
+        used = model.summary.numIter
     finally:
         vectors.unpersist()
+    if centres.shape[0] < k:
+        centres = np.vstack([centres, np.zeros((k - centres.shape[0], size))])
+    for _ in range(max(0, max_iter - used)):
+        # a fixed point: the members of each centre average to the centre itself
+        assigned = assign_nearest(weights, ids, centres, id_col).select(id_col, "cluster").persist()
+        try:
+            means = member_means(weights, assigned, centres, id_col)
+        finally:
+            assigned.unpersist()
+        if np.allclose(means, centres, rtol=0, atol=1e-12):
+            break
+        centres = means
     return assign_nearest(weights, ids, centres, id_col), centres
 
 
