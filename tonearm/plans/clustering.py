@@ -217,10 +217,18 @@ def lsa_space(space: FeatureSpace, n_components: int = 100) -> tuple[DataFrame,
 
 
 def lsa_projection(spark: SparkSession, tables_dir: str, n_components: int = 100) -> DataFrame:
-    """TF-IDF vectors projected on the leading right singular directions, unit length."""
+    """TF-IDF vectors projected on the leading right singular directions, unit length.
+
+    One row per post and component; a post without vocabulary terms is a zero row.
+    """
     docs = corpus(spark, tables_dir, ["doc_id", "text"])
-    normalised, _, _ = lsa_space(vocabulary_space(docs), n_components)
-    return normalised.select("doc_id", F.col("component").cast("int").alias("component"), "value")
+    space = vocabulary_space(docs)
+    normalised, _, v = lsa_space(space, n_components)
+    projected = normalised.select("doc_id", F.col("component").cast("int").alias("component"), "value")
+    empty = space.ids.join(space.weights.select("doc_id").distinct(), "doc_id", "left_anti")
+    zeros = empty.select("doc_id", F.explode(F.sequence(F.lit(0), F.lit(v.shape[1] - 1))).alias("component"),
+                         F.lit(0.0).alias("value"))
+    return projected.unionByName(zeros)
 
 
 def lsa_explained_variance(spark: SparkSession, tables_dir: str, n_components: int = 100) -> DataFrame:
