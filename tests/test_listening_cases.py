@@ -9,6 +9,7 @@ from tonearm.operators import plays as P
 from tonearm.operators.factors import best_trial, error_summary
 from tonearm.operators.ids import dense_ids
 
+# made-up listening rows with shortened ids, for a hand-worked encoding
 SIX_PLAYS = [
     ("b8", "SOC", 1), ("b8", "SODA", 1), ("b8", "SODD", 5),
     ("89", "SOF", 5), ("89", "SOJC", 5), ("89", "SOJQ", 5),

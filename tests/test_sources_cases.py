@@ -44,6 +44,7 @@ def test_line_classification(spark):
 
 
 def test_tuple_lines_round_trip(spark):
+    # made-up encoded plays, one id with a space and one with a quote
     rows = [(0, "u1", "S1", 5, 7), (3, "u 2", "S'2", 1, 0)]
     enc = spark.createDataFrame(rows, "user_idx int, user_id string, song_id string, play_count int, song_idx int")
     for sep in [",", "\\t"]:
@@ -66,6 +67,7 @@ def test_song_mapping_lines(spark):
 
 
 def test_catalogue_line_keeps_quotes_and_commas(spark):
+    # made-up catalogue lines with quotes, commas and trailing spaces
     df = spark.createDataFrame([('T1<SEP>S1<SEP>"A" b<SEP>x, "y  ',), ("T2<SEP>S2<SEP><SEP>",)], "value string")
     rows = df.select(*parse_catalogue_line(F.col("value"))).collect()
     assert tuple(rows[0]) == ("T1", "S1", '"A" b', 'x, "y')
@@ -84,6 +86,7 @@ def test_label_folders_keep_whole_files(spark, scratch):
 
 
 def test_story_pages_skip_failures_and_decode_escapes(spark):
+    # made-up stored responses: a good page, a cut-off body, an error page, an empty page
     pages = spark.createDataFrame([
         (1, 1, 0, 200, '{"nbHits": 2000, "hits": [{"title": "caf\\u00e9 \\u2013 x", "objectID": "7", "created_at_i": 5},'
                        ' {"title": "café – y", "objectID": "8", "points": null}]}'),
@@ -115,6 +118,7 @@ def test_cursor_pages_cover_a_shared_second(spark):
 
 
 def test_csv_export_quotes_and_round_trips(spark, scratch):
+    # made-up export rows with quotes, commas, nulls and padding
     rows = [('a "q", b', None, 1, None, "x", "2016-01-01 00:00:00", "1"), ("  padded ", "u", 2, 3, "y", "t", "2")]
     df = spark.createDataFrame(rows, "title string, url string, points long, num_comments long, author string, created_at string, objectID string")
     path = write_stories_csv(df, f"{scratch}/csv", single_file=True)
@@ -125,6 +129,7 @@ def test_csv_export_quotes_and_round_trips(spark, scratch):
 
 
 def test_story_table_newest_fetch_wins_in_any_order(spark, scratch):
+    # made-up fetches of two stories at different times
     import datetime as dt
 
     def hits(rows):

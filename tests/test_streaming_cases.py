@@ -43,6 +43,7 @@ def test_line_validation_resumes_without_loss_or_repeats(spark, scratch):
 def test_story_upsert_stream_resumes(spark, scratch):
     import datetime as dt
 
+    # made-up responses for one story fetched three times
     def page(fetch_id, points, when):
         body = '{"nbHits": 5, "hits": [{"objectID": "1", "title": "t", "points": %d, "created_at_i": 3}]}' % points
         return (fetch_id, 1, 0, 0, when, 200, body)

@@ -20,6 +20,7 @@ def test_stop_list_is_the_engine_default(spark):
 
 
 def test_tokens_keep_order_repeats_and_unicode(spark):
+    # made-up posts mixing scripts, digits, underscores and punctuation
     df = spark.createDataFrame([(1, "Ünïcode_x a b2 ñ,  The the! ДА да 42"), (2, "   "), (3, None)], "doc_id long, text string")
     got = {r.doc_id: r.tokens for r in T.tokenize(df).collect()}
     assert got[1] == ["ünïcode_x", "b2", "the", "the", "да", "да", "42"]
@@ -46,6 +47,7 @@ def test_pair_cosine_hand_value(spark):
 
 
 def test_clean_title_hand_value(spark):
+    # a made-up title full of typographic marks
     df = spark.createDataFrame([("“Don’t”, re‑do – it…",), (None,)], "t string")
     got = [r[0] for r in df.select(clean_title(F.col("t"))).collect()]
     assert got == ["Dont redo  it", None]
