@@ -86,3 +86,14 @@ def test_saved_model_scores_identically(spark, sf_small, scratch):
 
     rows = save_reload_model(spark, sf_small, model_dir=f"{scratch}/saved").collect()
     assert rows and all(r.fitted_score == r.restored_score for r in rows)
+
+
+def test_top_unseen_edge_cases(spark):
+    users = spark.createDataFrame([("u1", [1.0, 2.0]), ("u2", [0.0, 0.0])], "user_id string, features array<double>")
+    played = spark.createDataFrame([("u1", "s1")], "user_id string, song_id string")
+    none = spark.createDataFrame([], "song_id string, features array<double>")
+    songs = spark.createDataFrame([("s1", [1.0, 0.0]), ("s2", [0.0, 1.0])], "song_id string, features array<double>")
+    assert top_unseen(users, none, played).collect() == []
+    assert top_unseen(users.where("user_id = 'u1'"), songs.where("song_id = 's1'"), played).collect() == []
+    got = sorted(tuple(r) for r in top_unseen(users, songs, played).collect())
+    assert got == [("u1", 1, "s2", 2.0), ("u2", 1, "s1", 0.0), ("u2", 2, "s2", 0.0)]
