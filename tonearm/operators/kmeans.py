@@ -99,6 +99,12 @@ def kmeans(weights: DataFrame, ids: DataFrame, k: int, size: int, max_iter: int
     members. Only the k centres come back to the driver. Returns the assignment of every id to its nearest final centre, and
     the centres.
     """
+    if k < 1:
+        raise ValueError("k-means needs at least one cluster")
+    if k == 1:
+        everyone = ids.select(id_col, F.lit(0).alias("cluster"))
+        centres = member_means(weights, everyone, np.zeros((1, size)), id_col)
+        return assign_nearest(weights, ids, centres, id_col), centres
     vectors = to_sparse_vectors(weights, ids, size, id_col).cache()
     try:
         model = KMeans(k=k, maxIter=max_iter, seed=seed, featuresCol="features", initMode="k-means||",
