@@ -105,3 +105,14 @@ def test_salted_join_equals_plain_join_with_a_hot_key(spark):
     left = salted_join(df.union(spark.createDataFrame([("nobody", "S1", 1)], SCHEMA)), users.where("user_id <> 'u3'"),
                        "user_id", hot, how="left", rows_per_salt=400)
     assert left.count() == 3201 and left.where("user_idx IS NULL").count() == 2
+
+
+def test_hot_key_set_is_bounded(spark):
+    from tonearm.operators.ids import hot_keys
+
+    # made-up rows: twelve keys of decreasing weight
+    rows = [(f"k{i:02d}", "S", 1) for i in range(12) for _ in range(120 - i * 10)]
+    df = spark.createDataFrame(rows, SCHEMA)
+    hot = hot_keys(df, "user_id", max_keys=3, min_rows=50).collect()
+    assert [(r.user_id, r._rows) for r in hot] == [("k00", 120), ("k01", 110), ("k02", 100)]
+    assert hot_keys(df, "user_id", max_keys=20, min_rows=95).count() == 3
