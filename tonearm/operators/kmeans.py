@@ -204,16 +204,16 @@ def batch_positions(ids: DataFrame, batch_size: int, seed: int = 42, id_col: str
 
 
 def minibatch_kmeans(weights: DataFrame, ids: DataFrame, k: int, size: int, batch_size: int = 1000,
-                     init_size: int = 1000, max_batches: int | None = 100, seed: int = 42,
+                     init_size: int = 1000, max_batches: int | None = None, seed: int = 42,
                      batches_path: str | None = None, id_col: str = "doc_id",
                      init_centres: np.ndarray | None = None) -> tuple[DataFrame, np.ndarray]:
     """Mini-batch k-means, then a final pass assigning every id to its nearest centre.
 
     Initial centres come from greedy k-means++ over the first ``init_size`` ids in
     seeded-hash order (unless given); that sample is bounded, so it is seeded on the
-    driver. Batches follow the same order; each step reads
-    only its batch (the batched table is written sorted by batch, so row-group
-    statistics skip the rest). ``max_batches`` bounds the sequential steps.
+    driver. Batches follow the same order and by default every post is used once; each
+    step reads only its batch (the batched table is written sorted by batch, so
+    row-group statistics skip the rest). ``max_batches`` can bound the sequential steps.
     """
     spark = weights.sparkSession
     positions = batch_positions(ids, batch_size, seed, id_col)

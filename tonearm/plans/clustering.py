@@ -69,8 +69,9 @@ def kmeans_clusters(spark: SparkSession, tables_dir: str, seed: int = 42, max_it
 
 
 def minibatch_kmeans_clusters(spark: SparkSession, tables_dir: str, seed: int = 42, batch_size: int = 1000,
-                              max_batches: int | None = 100) -> DataFrame:
-    """Mini-batch k-means (batches of 1000 in seeded-hash order), then every post labelled."""
+                              max_batches: int | None = None) -> DataFrame:
+    """Mini-batch k-means (batches of 1000 in seeded-hash order, one pass over all posts),
+    then every post labelled."""
     docs = corpus(spark, tables_dir, ["doc_id", "label", "text"])
     space = vocabulary_space(docs)
     assigned, _ = KM.minibatch_kmeans(space.weights, space.ids, _n_labels(docs), space.size, batch_size,
