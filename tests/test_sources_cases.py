@@ -153,3 +153,28 @@ def test_delimited_plays_reader_strict_and_permissive(spark, scratch):
         LT.read_delimited_plays(spark, path, "\t", strict=True).select("user_id", "song_id", "play_count").collect()
     rows = LT.read_delimited_plays(spark, path, "\t", strict=False).collect()
     assert [tuple(r) for r in rows] == [("u1", "SO1", 3), ("u3", "SO3", 1)]
+
+
+def test_crawl_resume_points_by_hand(spark):
+    import datetime as dt
+
+    def at(h):
+        return dt.datetime(2018, 1, 2, h)
+
+    # made-up fetch log: crawl 1 retries page 1 and ends on a short page; crawl 2 never succeeds
+    rows = [
+        (1, 1, 0, at(1), 200, '{"nbHits": 5000, "hits": [{"created_at_i": 50}, {"created_at_i": 40}]}'),
+        (2, 1, 1, at(2), 200, '{"nbHits": 3000, "hits": [{"created_at_i": 30}]}'),
+        (3, 1, 1, at(3), 200, '{"nbHits": 900, "hits": [{"created_at_i": 20}, {"created_at_i": 25}]}'),
+        (4, 1, 2, at(4), 502, "<html>bad gateway</html>"),
+        (5, 2, 0, at(5), 429, '{"message": "Too many requests"}'),
+        (6, 3, 0, at(6), 200, '{"nbHits": 0, "hits": []}'),
+    ]
+    pages = spark.createDataFrame(rows, "fetch_id long, crawl_id long, page_no int, fetched_at timestamp, "
+                                        "http_status int, body string")
+    decoded = decode_pages(pages, ["created_at_i"])
+    cursors = S.page_cursors(decoded).join(decoded.select("fetch_id", "fetched_at"), "fetch_id")
+    got = {r.crawl_id: tuple(r)[1:] for r in S.resume_points(pages.select("crawl_id"), cursors).collect()}
+    assert got[1] == (4, 3, 1, 20, True)
+    assert got[2] == (1, 0, None, None, False)
+    assert got[3] == (1, 1, 0, None, True)
