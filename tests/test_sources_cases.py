@@ -178,3 +178,27 @@ def test_crawl_resume_points_by_hand(spark):
     assert got[1] == (4, 3, 1, 20, True)
     assert got[2] == (1, 0, None, None, False)
     assert got[3] == (1, 1, 0, None, True)
+
+
+def test_cursor_paging_visits_every_story_once(spark, sf_small):
+    from tonearm.plans.stories import _hits
+
+    stories = S.distinct_stories(_hits(spark, sf_small, ["objectID", "created_at_i"], keep=())).cache()
+    expected = stories.where("created_at_i IS NOT NULL").count()
+    seen, cursor_time, cursor_id = [], 2 ** 40, None
+    while True:
+        page = S.page_before(stories, cursor_time, cursor_id, 37).collect()
+        if not page:
+            break
+        seen += [r.objectID for r in page]
+        cursor_time, cursor_id = page[-1].created_at_i, int(page[-1].objectID)
+    assert len(seen) == len(set(seen)) == expected
+
+
+def test_story_export_round_trips_through_csv(spark, sf_small, scratch):
+    from tonearm.plans.stories import backfill_story_feed
+
+    rows = backfill_story_feed(spark, sf_small, out_path=f"{scratch}/feed")
+    back = read_stories_csv(spark, f"{scratch}/feed")
+    assert back.count() == rows.count()
+    assert back.exceptAll(rows).count() == 0
