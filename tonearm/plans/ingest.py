@@ -46,7 +46,7 @@ def ingest_triplet_lines(spark: SparkSession, tables_dir: str, out_dir: str | No
     if strict:
         classified = LT.fail_on_rejects(classified)
     out_dir = out_dir or work_path(spark, "ingested_lines", unique=True)
-    paths = LT.write_classified(classified, out_dir)
+    LT.write_classified(classified, out_dir)
     written = spark.read.parquet(out_dir)
     return written.where(F.col("outcome") == "valid").select(*LT.VALID_COLUMNS)
 
