@@ -143,6 +143,10 @@ def test_story_table_newest_fetch_wins_in_any_order(spark, scratch):
     a = sorted(map(tuple, forward.read().collect()))
     assert a == sorted(map(tuple, backward.read().collect()))
     assert [r[3] for r in a] == [9, 3]
+    compacted = forward.compact_to(f"{scratch}/c")
+    assert sorted(map(tuple, compacted.read().collect())) == a
+    compacted.merge(old)
+    assert sorted(map(tuple, compacted.read().collect())) == a
 
 
 def test_delimited_plays_reader_strict_and_permissive(spark, scratch):

@@ -49,3 +49,11 @@ class StoryTable:
         newest = latest_snapshots(hits.select(*SNAPSHOT_COLUMNS))
         newest.write.mode("overwrite").parquet(f"{self.path}/part={part}")
         return part
+
+    def compact_to(self, path: str) -> "StoryTable":
+        """Write the resolved table (one row per story id) as the single part of a new
+        table at ``path`` and return it; later merges go to the new table, and reads
+        scan one part plus whatever is merged afterwards."""
+        target = StoryTable(self.spark, path)
+        self.read().write.mode("overwrite").parquet(f"{target.path}/part=c{uuid.uuid4().hex}")
+        return target
