@@ -12,4 +12,5 @@ from pyspark import cloudpickle
 
 
 def ship_by_value(module: ModuleType) -> None:
+    """Pickle a module's functions by value when they are sent to executors."""
     cloudpickle.register_pickle_by_value(module)

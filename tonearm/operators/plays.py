@@ -31,10 +31,12 @@ def binary_rating(count: Column, threshold: int = POSITIVE_THRESHOLD) -> Column:
 
 
 def user_dictionary(valid: DataFrame) -> DataFrame:
+    """``user_id, user_idx``: dense listener ids in key order."""
     return dense_ids(valid, "user_id", "user_idx")
 
 
 def song_dictionary(valid: DataFrame) -> DataFrame:
+    """``song_id, song_idx``: dense song ids in key order."""
     return dense_ids(valid, "song_id", "song_idx")
 
 
@@ -61,10 +63,12 @@ def encoded_valid_plays(plays: DataFrame) -> tuple[DataFrame, DataFrame, DataFra
 
 
 def binary_feedback(encoded: DataFrame, threshold: int = POSITIVE_THRESHOLD) -> DataFrame:
+    """``user_idx, song_idx, rating``: 1 when the count reaches the threshold, else 0."""
     return encoded.select("user_idx", "song_idx", binary_rating(F.col("play_count"), threshold).alias("rating"))
 
 
 def count_feedback(encoded: DataFrame) -> DataFrame:
+    """``user_idx, song_idx, rating``: the raw play count as a double."""
     return encoded.select("user_idx", "song_idx", F.col("play_count").cast("double").alias("rating"))
 
 
@@ -94,6 +98,7 @@ def split_column(seed: int = 42, user: str = "user_id", song: str = "song_id",
 
 
 def holdout_split(valid: DataFrame, seed: int = 42) -> DataFrame:
+    """The rows with their hash split (train, validation or test)."""
     return valid.withColumn("split", split_column(seed))
 
 
@@ -116,6 +121,7 @@ def random_split_sizes(valid: DataFrame, seed: int = 42,
 
 
 def split_names(spark) -> DataFrame:
+    """The three split names as a small frame."""
     return spark.createDataFrame([(s,) for s in SPLITS], "split string")
 
 

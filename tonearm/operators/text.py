@@ -85,6 +85,7 @@ def smoothed_idf(df: Column, n_docs: Column) -> Column:
 
 
 def idf_weights(vocab: DataFrame, n_docs: Column) -> DataFrame:
+    """``term, term_index, df, idf`` for the vocabulary."""
     return vocab.select("term", "term_index", "df", smoothed_idf(F.col("df"), n_docs).alias("idf"))
 
 

@@ -49,6 +49,7 @@ def vocabulary_space(docs: DataFrame, use_idf: bool = True) -> FeatureSpace:
 
 
 def hashing_space(docs: DataFrame, use_idf: bool = True, n_features: int = T.DEFAULT_N_FEATURES) -> FeatureSpace:
+    """Hashed feature vectors (with or without IDF), materialised once."""
     feats = CorpusFeatures(docs.select("doc_id", "text"))
     weights = (T.hashed_tfidf(feats.counts, feats.n_docs, n_features) if use_idf
                else T.hashed_tf(feats.counts, n_features))
@@ -233,6 +234,7 @@ def lsa_projection(spark: SparkSession, tables_dir: str, n_components: int = 100
 
 
 def lsa_explained_variance(spark: SparkSession, tables_dir: str, n_components: int = 100) -> DataFrame:
+    """Share of the TF-IDF variance kept by the latent projection, and as a whole percent."""
     docs = corpus(spark, tables_dir, ["doc_id", "text"])
     space = vocabulary_space(docs)
     _, raw, _ = lsa_space(space, n_components)

@@ -64,6 +64,7 @@ def corpus(spark: SparkSession, tables_dir: str, columns: list[str] | None = Non
 
 
 def features(spark: SparkSession, tables_dir: str) -> CorpusFeatures:
+    """The feature tables of every post of the corpus."""
     return CorpusFeatures(corpus(spark, tables_dir, ["doc_id", "text"]))
 
 
@@ -136,41 +137,50 @@ CONTENT_TOKENS_QUERY_SQL = f"SELECT doc_id, {CONTENT_TOKENS_SQL} AS tokens FROM
 
 
 def tokenize_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every post's lower-cased word tokens, in order."""
     return T.tokenize(corpus(spark, tables_dir, ["doc_id", "text"]))
 
 
 def content_tokens(spark: SparkSession, tables_dir: str, stop_words: list[str] | None = None) -> DataFrame:
+    """Every post's tokens without stop words, in order with repeats."""
     return T.content_tokens(corpus(spark, tables_dir, ["doc_id", "text"]), stop_words)
 
 
 def term_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Occurrences of each non-stop-word term in each post."""
     return features(spark, tables_dir).counts
 
 
 def corpus_vocabulary(spark: SparkSession, tables_dir: str, max_features: int = T.DEFAULT_MAX_FEATURES) -> DataFrame:
+    """The clustering vocabulary with its document frequencies and totals."""
     feats = features(spark, tables_dir)
     feats.max_features = max_features
     return feats.vocab
 
 
 def idf_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Smoothed IDF of every vocabulary term."""
     return features(spark, tables_dir).idf.select("term", "df", "idf")
 
 
 def tfidf_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Unit-length TF-IDF vectors of the posts over the vocabulary."""
     return features(spark, tables_dir).weights().select("doc_id", "term", "weight")
 
 
 def normalized_count_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Unit-length vocabulary count vectors, without IDF."""
     return features(spark, tables_dir).weights(use_idf=False).select("doc_id", "term", "weight")
 
 
 def hashed_tfidf_vectors(spark: SparkSession, tables_dir: str, n_features: int = T.DEFAULT_N_FEATURES) -> DataFrame:
+    """Unit-length hashed TF-IDF vectors (absolute signed bucket sums x IDF)."""
     feats = features(spark, tables_dir)
     return T.hashed_tfidf(feats.counts, feats.n_docs, n_features)
 
 
 def signed_hashed_tf(spark: SparkSession, tables_dir: str, n_features: int = T.DEFAULT_N_FEATURES) -> DataFrame:
+    """Unit-length signed hashed term frequencies."""
     return T.hashed_tf(features(spark, tables_dir).counts, n_features)
 
 
@@ -201,6 +211,7 @@ FROM corpus_docs
 
 
 def corpus_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Posts, labels (the default cluster count), unlabelled posts and posts without tokens."""
     docs = corpus(spark, tables_dir, ["doc_id", "label", "text"])
     no_tokens = F.size(T.tokens(F.col("text"))) == 0
     return docs.agg(
@@ -227,6 +238,7 @@ def select_posts(docs: DataFrame, labels: list[str] | None = DEFAULT_CATEGORIES)
 
 def select_categories(spark: SparkSession, tables_dir: str,
                       labels: list[str] | None = DEFAULT_CATEGORIES) -> DataFrame:
+    """The posts of the listed categories (all labelled posts when None)."""
     return select_posts(corpus(spark, tables_dir, ["doc_id", "label", "text"]), labels)
 
 
@@ -240,6 +252,7 @@ WHERE sample_rank <= 1000
 
 
 def sample_documents(spark: SparkSession, tables_dir: str, n: int = 1000, seed: int = 42) -> DataFrame:
+    """A repeatable sample of ``n`` posts in seeded-hash order."""
     return sample_docs(corpus(spark, tables_dir, ["doc_id"]), n, seed)
 
 
@@ -249,6 +262,7 @@ SELECT label, source, count(*) AS n_docs FROM corpus_docs WHERE label IS NOT NUL
 
 
 def label_source_contingency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Posts per (label, source) pair."""
     docs = corpus(spark, tables_dir, ["label", "source"]).where(F.col("label").isNotNull())
     return M.contingency(docs, "label", "source").withColumnRenamed("n", "n_docs")
 
@@ -318,6 +332,7 @@ def top_terms(weights: DataFrame, groups: DataFrame, group_col: str, n: int = 10
 
 
 def label_top_terms(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
+    """The ``n`` heaviest terms of each label's mean TF-IDF vector."""
     docs = corpus(spark, tables_dir, ["doc_id", "label", "text"])
     feats = CorpusFeatures(docs.select("doc_id", "text"))
     labels = docs.where(F.col("label").isNotNull()).select("doc_id", "label")
@@ -340,6 +355,7 @@ FROM text_pairs p LEFT JOIN s ON s.pair_id = p.pair_id
 
 
 def pair_tfidf_similarity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cosine of the two texts of every pair, with IDF fitted on the pair."""
     pairs = read_table(spark, tables_dir, "text_pairs", ["pair_id", "text_a", "text_b"])
     return T.pair_cosine(pairs)
 

@@ -93,6 +93,7 @@ SELECT DISTINCT 'song' AS kind, song_id AS id FROM ({VALID_PLAYS_SQL})
 
 
 def distinct_listen_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct listener and song ids of the valid plays, tagged by kind."""
     valid = _valid(spark, tables_dir)
     users = distinct_keys(valid, "user_id").select(F.lit("user").alias("kind"), F.col("user_id").alias("id"))
     songs = distinct_keys(valid, "song_id").select(F.lit("song").alias("kind"), F.col("song_id").alias("id"))
@@ -113,10 +114,12 @@ FROM (SELECT DISTINCT song_id FROM ({VALID_PLAYS_SQL}))
 
 
 def dense_user_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every listener of the valid plays with its dense id."""
     return P.user_dictionary(_valid(spark, tables_dir))
 
 
 def dense_song_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every song of the valid plays with its dense id."""
     return P.song_dictionary(_valid(spark, tables_dir))
 
 
@@ -171,14 +174,17 @@ def _encoded(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def binary_feedback(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Binary ratings of every valid play on dense ids, zeros kept."""
     return P.binary_feedback(_encoded(spark, tables_dir))
 
 
 def count_feedback(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw-count ratings of every valid play on dense ids."""
     return P.count_feedback(_encoded(spark, tables_dir))
 
 
 def positive_feedback(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Only the positive binary ratings; fails when there are none."""
     return P.positive_feedback(P.binary_feedback(_encoded(spark, tables_dir)))
 
 
@@ -221,20 +227,24 @@ GROUP BY k.split
 
 
 def holdout_split(spark: SparkSession, tables_dir: str, seed: int = 42) -> DataFrame:
+    """Every valid play with its seeded hash split."""
     return P.holdout_split(_valid(spark, tables_dir), seed)
 
 
 def holdout_split_sizes(spark: SparkSession, tables_dir: str, seed: int = 42) -> DataFrame:
+    """Valid plays per split, all three splits present."""
     split = P.holdout_split(_valid(spark, tables_dir), seed)
     return P.complete_splits(split.groupBy("split").agg(F.count(F.lit(1)).alias("n_rows")))
 
 
 def random_split_sizes(spark: SparkSession, tables_dir: str, seed: int = 42) -> DataFrame:
+    """Sizes of a seeded random 0.6 / 0.2 / 0.2 split of the valid plays."""
     return P.random_split_sizes(_valid(spark, tables_dir), seed)
 
 
 def split_threshold_profile(spark: SparkSession, tables_dir: str, seed: int = 42,
                             thresholds: tuple[int, ...] = (3, 5, 10)) -> DataFrame:
+    """Valid plays per split at or above each play-count threshold."""
     split = P.holdout_split(_valid(spark, tables_dir), seed)
     aggs = [F.count(F.lit(1)).alias("n_rows")]
     aggs += [F.count_if(F.col("play_count") >= t).alias(f"n_at_least_{t}") for t in thresholds]
@@ -358,6 +368,7 @@ def mean_baseline(split_ratings: DataFrame) -> DataFrame:
 
 
 def mean_baseline_rmse(spark: SparkSession, tables_dir: str, seed: int = 42) -> DataFrame:
+    """Test RMSE of the mean-rating baseline for raw-count and binary ratings."""
     split = P.holdout_split(_valid(spark, tables_dir), seed)
     counts = split.select("split", F.col("play_count").cast("double").alias("rating"))
     binary = split.select("split", P.binary_rating(F.col("play_count")).cast("double").alias("rating"))

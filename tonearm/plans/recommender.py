@@ -206,6 +206,7 @@ def encoded_ratings(spark: SparkSession, tables_dir: str, mode: str = "binary",
 
 
 def default_model_dir(spark: SparkSession, tables_dir: str, mode: str) -> str:
+    """Where the model trained on a table folder is kept, under the work folder."""
     tag = hashlib.md5(tables_dir.rstrip("/").encode("utf-8")).hexdigest()[:12]
     return work_path(spark, "models", f"{mode}-{tag}")
 
@@ -272,10 +273,12 @@ def train_recommender(spark: SparkSession, tables_dir: str, mode: str = "binary"
 
 
 def train_binary_recommender(spark: SparkSession, tables_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Grid search on binary ratings; saves the winner with its dictionaries."""
     return train_recommender(spark, tables_dir, "binary", model_dir=model_dir)
 
 
 def train_count_recommender(spark: SparkSession, tables_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Grid search on raw play counts, compared with the mean baseline; saves the winner."""
     return train_recommender(spark, tables_dir, "counts", model_dir=model_dir, with_baseline=True)
 
 

@@ -65,6 +65,7 @@ SELECT DISTINCT title, {_CLEAN_TITLE_SQL} AS clean_title FROM ({STORY_HITS_SQL})
 
 
 def clean_story_titles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every distinct story title with its cleaned form."""
     titles = _hits(spark, tables_dir, ["title"], keep=()).where(F.col("title").isNotNull()).select("title").distinct()
     return titles.select("title", clean_title(F.col("title")).alias("clean_title"))
 
@@ -76,6 +77,7 @@ FROM ({STORY_HITS_SQL}) WHERE created_at_i IS NOT NULL
 
 
 def story_local_times(spark: SparkSession, tables_dir: str, tz: str = "America/New_York") -> DataFrame:
+    """Every distinct creation time as wall-clock text in ``tz``."""
     times = _hits(spark, tables_dir, ["created_at_i"], keep=()).where(F.col("created_at_i").isNotNull())
     times = times.select("created_at_i").distinct()
     return times.select("created_at_i", local_time(F.col("created_at_i"), tz).alias("created_at"))
@@ -110,6 +112,7 @@ FROM ({USABLE_FETCHES_SQL})
 
 
 def page_cursors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per usable fetch: hits, nbHits, oldest story time and last-page flag."""
     decoded = decode_pages(_pages(spark, tables_dir), ["created_at_i"])
     return S.page_cursors(decoded)
 
@@ -150,6 +153,7 @@ ORDER BY created_at_i DESC, objectID::DECIMAL(38,0) DESC LIMIT 1000
 
 def story_page_at_cursor(spark: SparkSession, tables_dir: str, cursor_time: int = 1483228800,
                          cursor_id: int | None = None, page_size: int = S.PAGE_SIZE) -> DataFrame:
+    """One page of the newest stories before a (time, id) cursor."""
     stories = S.distinct_stories(_hits(spark, tables_dir, ["objectID", "created_at_i"], keep=()))
     return S.page_before(stories, cursor_time, cursor_id, page_size)
 
@@ -165,6 +169,7 @@ FROM ({_HITS_WITH_FETCH_SQL}) WHERE objectID IS NOT NULL GROUP BY objectID
 
 
 def snapshot_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every hit of every usable fetch with the fetch's time and id."""
     hits = _hits(spark, tables_dir, keep=("fetch_id", "fetched_at"))
     return hits.select(*S.SNAPSHOT_COLUMNS)
 

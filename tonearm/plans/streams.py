@@ -23,6 +23,7 @@ STREAM_TRIPLET_VALIDATION_SQL = INGEST_TRIPLET_LINES_SQL
 
 def stream_triplet_validation(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
                               checkpoint: str | None = None) -> DataFrame:
+    """Validate the listening lines as a stream; returns the valid rows written."""
     run = work_path(spark, "streams", "triplet_validation", unique=True)
     out_dir = out_dir or f"{run}/out"
     J.validate_line_stream(spark, table_stream_source(tables_dir, "triplet_lines"), out_dir,
@@ -42,6 +43,7 @@ GROUP BY t.source_file
 
 def stream_play_threshold_counts(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
                                  checkpoint: str | None = None) -> DataFrame:
+    """Running per-file line counts over a stream; returns the latest counts."""
     run = work_path(spark, "streams", "play_threshold_counts", unique=True)
     out_dir = out_dir or f"{run}/out"
     J.count_line_stream(spark, table_stream_source(tables_dir, "triplet_lines"), out_dir,
@@ -58,6 +60,7 @@ FROM ({STORY_HITS_SQL})
 
 def stream_story_hits(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
                       checkpoint: str | None = None) -> DataFrame:
+    """Decode and clean story responses as a stream; returns the rows written."""
     run = work_path(spark, "streams", "story_hits", unique=True)
     out_dir = out_dir or f"{run}/out"
     J.story_hit_stream(spark, table_stream_source(tables_dir, "story_pages"), out_dir,
@@ -70,6 +73,7 @@ STREAM_STORY_UPSERT_SQL = UPSERT_STORY_SNAPSHOTS_SQL
 
 def stream_story_upsert(spark: SparkSession, tables_dir: str, table_path: str | None = None,
                         checkpoint: str | None = None) -> DataFrame:
+    """Keep the story table up to date from a stream; returns the resolved table."""
     run = work_path(spark, "streams", "story_upsert", unique=True)
     table_path = table_path or f"{run}/table"
     J.story_upsert_stream(spark, table_stream_source(tables_dir, "story_pages"), table_path,

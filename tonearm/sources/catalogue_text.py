@@ -18,4 +18,5 @@ def parse_catalogue_line(line: Column) -> list[Column]:
 
 
 def read_track_catalogue(spark: SparkSession, path: str) -> DataFrame:
+    """Read ``<SEP>`` catalogue text files into track, song, artist and title."""
     return spark.read.text(path).select(*parse_catalogue_line(F.col("value")))

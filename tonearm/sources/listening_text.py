@@ -56,10 +56,12 @@ def classify_lines(lines: DataFrame) -> DataFrame:
 
 
 def valid_lines(classified: DataFrame) -> DataFrame:
+    """The typed rows of the valid lines."""
     return classified.where(F.col("reason").isNull()).select(*VALID_COLUMNS)
 
 
 def rejected_lines(classified: DataFrame) -> DataFrame:
+    """The rejected lines with their reasons."""
     return classified.where(F.col("reason").isNotNull()).select(*REJECT_COLUMNS)
 
 
@@ -116,6 +118,7 @@ def song_mapping_line() -> Column:
 
 
 def parse_song_mapping(line: Column) -> tuple[Column, Column]:
+    """(song_id, song_idx) from a ``('SONG', IDX)`` line."""
     fields = F.split(strip_tuple_text(line), ",", -1)
     return F.get(fields, 0), F.get(fields, 1).cast("long")
 
@@ -128,4 +131,5 @@ def write_lines(lines: DataFrame, path: str, single_file: bool = False) -> str:
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """A text folder as one ``line`` column."""
     return spark.read.text(path).withColumnRenamed("value", "line")

@@ -65,6 +65,7 @@ def validate_line_stream(spark: SparkSession, source: str, out_dir: str, checkpo
 
 
 def read_validated(spark: SparkSession, out_dir: str, outcome: str = "valid") -> DataFrame:
+    """The rows a validation stream wrote (``valid`` or ``rejected``)."""
     columns = LT.VALID_COLUMNS if outcome == "valid" else LT.REJECT_COLUMNS
     try:
         return spark.read.parquet(f"{out_dir}/{outcome}").select(*columns)
@@ -99,6 +100,7 @@ def count_line_stream(spark: SparkSession, source: str, out_dir: str, checkpoint
 
 
 def read_counts(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The latest counts per file from a counting stream's change log."""
     changes = spark.read.parquet(out_dir)
     latest = Window.partitionBy("source_file").orderBy(F.desc("batch_id"))
     return (changes.withColumn("_r", F.row_number().over(latest)).where(F.col("_r") == 1)
