@@ -64,7 +64,7 @@ def sainte_lague(claims: Sequence[float], blocks: int) -> list[int]:
 
 
 def mix_sources(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), share: float = 1.5, most_passes: int = 2,
-                blocks: int = 1 << 20, words_per_shard: int = 50_000_000, seed: int = 42) -> DataFrame:
+                blocks: int = 1 << 20, words_per_shard: int = 1_000_000, seed: int = 42) -> DataFrame:
     """How many words the mix takes of each document.
 
     ``docs`` has ``doc_id``, ``source`` and ``size`` (words); all columns stay, and

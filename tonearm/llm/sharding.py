@@ -75,7 +75,8 @@ def shuffle_into_shards(docs: DataFrame, shards: int, seed: int = 42, bucket_byt
     counts = written.groupBy(BUCKET).agg(F.count(F.lit(1)).alias("_rows"))
     before = counts.select(BUCKET, (F.sum("_rows").over(Window.orderBy(BUCKET)) - F.col("_rows")).alias("_before"))
     position = F.col("_before") + F.col(PLACE)
-    return (written.join(before, BUCKET)
+    # broadcast, so the texts aren't shuffled again: a row of a few bytes for each bucket_bytes of text
+    return (written.join(F.broadcast(before), BUCKET)
             .select(*[F.col(f"`{c}`") for c in docs.columns],
                     (position % shards).cast("int").alias("shard"),
                     F.floor(position / shards).alias("slot")))
