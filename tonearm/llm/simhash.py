@@ -176,6 +176,15 @@ def simhash_groups(docs: DataFrame, shingle: int = 3, most_bits: int = 2) -> Dat
             .select("doc_id", "fingerprint", F.when(F.col("doc_id").isNotNull(), F.col("component_id")).alias("component_id")))
 
 
+def without_near_duplicates(docs: DataFrame, shingle: int = 3, most_bits: int = 2) -> DataFrame:
+    """``docs`` with one document of each group, the one with the least ``doc_id``.
+
+    Rows without an id are in no group and stay.
+    """
+    copies = simhash_groups(docs, shingle, most_bits).where("doc_id != component_id").select("doc_id")
+    return docs.join(copies, "doc_id", "left_anti")
+
+
 def group_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fingerprint and near-duplicate group of every document."""
     return simhash_groups(read_table(spark, tables_dir, "documents", ["doc_id", "text"])).select(
