@@ -74,18 +74,18 @@ def test_planted_topics_are_recovered(spark, minibatch, scratch):
 
 def test_latent_vectors_match_numpy_svd(spark):
     rng = np.random.default_rng(11)
-    x = rng.random((40, 12)) * (rng.random((40, 12)) < 0.5)
-    rows = [(i, j, float(x[i, j])) for i in range(40) for j in range(12) if x[i, j] != 0]
+    x = rng.random((400, 300)) * (rng.random((400, 300)) < 0.05) * np.linspace(2, 0.5, 300)
+    rows = [(int(i), int(j), float(x[i, j])) for i, j in zip(*np.nonzero(x))]
     weights = spark.createDataFrame(rows, "doc_id long, feature int, weight double")
-    v, s = L.right_singular_vectors(weights, 12, 4, iterations=8)
+    v, s = L.right_singular_vectors(weights, 300, 20)
     _, s_np, vt = np.linalg.svd(x, full_matrices=False)
-    assert s == pytest.approx(s_np[:4], rel=1e-6)
-    assert np.allclose(v.T @ v, np.eye(4), atol=1e-8)
-    for j in range(4):
+    assert s == pytest.approx(s_np[:20], rel=1e-6)
+    assert np.allclose(v.T @ v, np.eye(20), atol=1e-8)
+    for j in range(20):
         assert abs(float(np.dot(v[:, j], vt[j]))) == pytest.approx(1.0, abs=1e-6)
         assert v[np.argmax(np.abs(v[:, j])), j] > 0
     projected = L.project(weights, v)
-    ratio = L.explained_variance(weights, projected, F.lit(40.0)).first()
+    ratio = L.explained_variance(weights, projected, F.lit(400.0)).first()
     assert 0 <= ratio.explained_variance <= 1
     assert ratio.explained_percent == int(np.floor(100 * ratio.explained_variance))
 
@@ -109,3 +109,16 @@ def test_kmeans_centres_are_member_means(spark):
     assigned, centres = KM.kmeans(weights, ids, 4, size, seed=1)
     means = KM.member_means(weights, assigned.select("doc_id", "cluster"), centres)
     assert np.allclose(means, centres, atol=1e-9)
+
+
+def test_scores_and_terms_of_a_run_are_tables(spark, sf_small):
+    from tonearm.plans.clustering import cluster_posts, clustering_scores, clustering_terms
+
+    run = cluster_posts(spark, sf_small)
+    scores = clustering_scores(run).first()
+    h, c = scores.homogeneity, scores.completeness
+    assert scores.n_posts == run.docs.count() and scores.n_clusters == len(run.centres)
+    assert scores.v_measure == pytest.approx(2 * h * c / (h + c) if h + c else 0) and -1 <= scores.silhouette <= 1
+    terms = clustering_terms(run).orderBy("cluster", "position").collect()
+    assert [(r.cluster, r.position) for r in terms] == [(k, p) for k in range(len(run.centres)) for p in range(1, 11)]
+    assert all(a.weight >= b.weight >= 0 for a, b in zip(terms, terms[1:]) if a.cluster == b.cluster)

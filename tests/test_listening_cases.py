@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tonearm.operators import plays as P
 from tonearm.operators.factors import best_trial, error_summary
 from tonearm.operators.ids import dense_ids
+from tonearm.session import materialize
 
 # made-up listening rows with shortened ids, for a hand-worked encoding
 SIX_PLAYS = [
@@ -89,30 +90,21 @@ def test_best_trial_skips_nan_and_prefers_earliest(spark):
     assert best == [2]
 
 
-def test_salted_join_equals_plain_join_with_a_hot_key(spark):
-    from tonearm.operators.ids import salted_join, hot_keys
-
-    # made-up rows: one listener holds most rows, with repeats
-    rows = [("hot", f"S{i % 9}", i % 4) for i in range(3000)] + [(f"u{i}", f"S{i % 5}", 1) for i in range(200)]
-    df = spark.createDataFrame(rows, SCHEMA)
-    users = dense_ids(df, "user_id", "user_idx")
-    hot = hot_keys(df, "user_id", max_keys=5, min_rows=100)
-    assert [r.user_id for r in hot.collect()] == ["hot"]
-    salted = salted_join(df, users, "user_id", hot, rows_per_salt=400)
-    plain = df.join(users, "user_id")
-    assert salted.count() == plain.count() == 3200
-    assert salted.exceptAll(plain.select(*salted.columns)).count() == 0
-    left = salted_join(df.union(spark.createDataFrame([("nobody", "S1", 1)], SCHEMA)), users.where("user_id <> 'u3'"),
-                       "user_id", hot, how="left", rows_per_salt=400)
-    assert left.count() == 3201 and left.where("user_idx IS NULL").count() == 2
-
-
-def test_hot_key_set_is_bounded(spark):
-    from tonearm.operators.ids import hot_keys
-
-    # made-up rows: twelve keys of decreasing weight
-    rows = [(f"k{i:02d}", "S", 1) for i in range(12) for _ in range(120 - i * 10)]
-    df = spark.createDataFrame(rows, SCHEMA)
-    hot = hot_keys(df, "user_id", max_keys=3, min_rows=50).collect()
-    assert [(r.user_id, r._rows) for r in hot] == [("k00", 120), ("k01", 110), ("k02", 100)]
-    assert hot_keys(df, "user_id", max_keys=20, min_rows=95).count() == 3
+def test_a_dominant_listener_is_split_over_join_tasks(spark):
+    # made-up rows: one listener holds nearly all of them
+    rows = [("hot", f"S{i}", i % 4) for i in range(60_000)] + [(f"u{i}", f"S{i % 5}", 1) for i in range(2000)]
+    df = spark.createDataFrame(rows, SCHEMA).repartition(8)
+    users = materialize(df.select("user_id").distinct())
+    lowered = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+               "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k",
+               "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2"}
+    before = {key: spark.conf.get(key, None) for key in lowered}
+    try:
+        for key, value in lowered.items():
+            spark.conf.set(key, value)
+        joined = df.join(users.withColumnRenamed("user_id", "u"), df.user_id == F.col("u"))
+        assert len(joined.collect()) == 62_000
+        assert "skew=true" in joined._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)

@@ -37,7 +37,7 @@ def test_top_unseen_matches_brute_force(spark, slice_size):
     sdf = spark.createDataFrame(songs, "song_id string, features array<double>")
     pdf = spark.createDataFrame(sorted(played), "user_id string, song_id string")
     got = {}
-    for r in top_unseen(udf, sdf, pdf, n=5, round_decimals=9, max_songs_per_slice=slice_size).collect():
+    for r in top_unseen(udf, sdf, pdf, n=5, round_decimals=9, listeners_per_block=7, songs_per_block=slice_size).collect():
         got.setdefault(r.user_id, []).append((r.rank, r.song_id, r.score))
     expected = _brute_force(users, songs, played, 5, 9)
     for u, rows in expected.items():

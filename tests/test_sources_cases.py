@@ -206,3 +206,37 @@ def test_story_export_round_trips_through_csv(spark, sf_small, scratch):
     back = read_stories_csv(spark, f"{scratch}/feed")
     assert back.count() == rows.count()
     assert back.exceptAll(rows).count() == 0
+
+
+def test_only_whole_json_pages_are_usable(spark):
+    from tonearm.sources.stories import decode_pages
+
+    # made-up responses
+    good = '{"nbHits": 1, "hits": [{"title": "a"}]}'
+    bodies = [good, f" {good}\n", good + " upstream reset", good.replace('"', "'"), good[:-3], good + "," + good, "", None, "[]", "{}"]
+    pages = spark.createDataFrame([(i, 200, b) for i, b in enumerate(bodies)], "fetch_id int, http_status int, body string")
+    assert sorted(r.fetch_id for r in decode_pages(pages).collect()) == [0, 1]
+
+
+def test_counts_that_end_in_odd_line_ends_are_rejected(spark, tmp_path):
+    from tonearm.plans.ingest import ingest_triplet_lines
+    from tonearm.sources.listening_text import classify_lines
+
+    schema = "line_no long, source_file string, line string"
+    # made-up lines
+    lines = [(i, "a.tsv", f"u\ts\t{count}") for i, count in enumerate(["7", "7\u0085", "7\u2028", "7\u2029"])]
+    found = classify_lines(spark.createDataFrame(lines, schema)).orderBy("line_no").collect()
+    assert [r.play_count for r in found] == [7, None, None, None]
+    assert [r.reason for r in found] == [None] + ["count not ascii digits"] * 3
+    spark.createDataFrame([], schema).write.parquet(f"{tmp_path}/triplet_lines.parquet")
+    assert ingest_triplet_lines(spark, str(tmp_path)).collect() == []
+
+
+def test_a_damaged_story_table_raises_and_a_missing_one_is_empty(spark, tmp_path):
+    from tonearm.sources.story_table import StoryTable
+
+    assert StoryTable(spark, f"{tmp_path}/none").read().count() == 0
+    (tmp_path / "bad").mkdir()
+    (tmp_path / "bad" / "part-0.parquet").write_text("not parquet")
+    with pytest.raises(Exception, match="(?i)parquet"):
+        StoryTable(spark, f"{tmp_path}/bad").read().count()

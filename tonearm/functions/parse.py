@@ -25,7 +25,7 @@ def trim_ends(col: Column, chars: str = " \t\r\n") -> Column:
 
 def ascii_uint_to_int(text: Column) -> Column:
     """Parse one or more ASCII digits to int; null when not digits or above 2^31 - 1."""
-    digits_ok = text.rlike("^[0-9]+$")
+    digits_ok = text.rlike(r"\A[0-9]+\z")
     significant = F.regexp_replace(text, "^0+(?=[0-9])", "")
     fits = (F.length(significant) < 10) | (
         (F.length(significant) == 10) & (significant <= F.lit(str(INT_MAX)))

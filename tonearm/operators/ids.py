@@ -53,49 +53,3 @@ def dense_ids(df: DataFrame, key: str, id_col: str, num_partitions: int | None =
     return ranged.join(F.broadcast(offsets), "_part").select(
         key, (F.col("_offset") + local_pos).cast("int").alias(id_col)
     )
-
-
-DEFAULT_MAX_HOT_KEYS = 1000
-DEFAULT_HOT_KEY_ROWS = 100_000
-DEFAULT_ROWS_PER_SALT = 1_000_000
-DEFAULT_MAX_SALTS = 4096
-
-
-def hot_keys(df: DataFrame, key: str, max_keys: int = DEFAULT_MAX_HOT_KEYS,
-             min_rows: int = DEFAULT_HOT_KEY_ROWS) -> DataFrame:
-    """``key, _rows``: keys holding at least ``min_rows`` rows, at most ``max_keys`` of
-    the heaviest.
-
-    Counting is partially aggregated and the cut is a distributed top-k, so the result
-    is bounded by ``max_keys`` whatever the data.
-    """
-    counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
-    return counts.orderBy(F.desc("_rows")).limit(max_keys).where(F.col("_rows") >= min_rows)
-
-
-def salted_join(df: DataFrame, dictionary: DataFrame, key: str, hot: DataFrame | None = None,
-                how: str = "inner", rows_per_salt: int = DEFAULT_ROWS_PER_SALT,
-                max_salts: int = DEFAULT_MAX_SALTS) -> DataFrame:
-    """Join a dictionary (one row per key) onto rows by key, salting hot keys.
-
-    ``how`` is ``inner``, ``left`` (rows without an entry keep nulls) or ``left_semi``.
-    A single key may hold a large share of all rows (an unresolved shared account).
-    Each ``hot`` key (see :func:`hot_keys`; computed here when not given) gets one salt
-    per ``rows_per_salt`` of its rows, up to ``max_salts``; its rows are spread over that
-    many join partitions and only its dictionary entry is replicated once per salt, so
-    the dictionary grows by at most ``max_hot_keys x max_salts`` rows. Everything is one
-    join in one pass over ``df``.
-    """
-    hot = hot if hot is not None else hot_keys(df, key)
-    n_salts = F.least(F.lit(max_salts), F.ceil(F.col("_rows") / F.lit(rows_per_salt))).cast("int")
-    hot_set = F.broadcast(hot.select(key, F.greatest(F.lit(1), n_salts).alias("_salts")))
-    # a deterministic salt: the same input partition always salts its rows the same way
-    spread = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns], F.monotonically_increasing_id()), F.col("_salts"))
-    rows = df.join(hot_set, key, "left").withColumn(
-        "_salt", F.coalesce(spread, F.lit(0)).cast("int")
-    ).drop("_salts")
-    replicas = F.when(F.col("_salts").isNotNull(), F.sequence(F.lit(0), F.col("_salts") - 1)).otherwise(F.array(F.lit(0)))
-    entries = dictionary.join(hot_set, key, "left").select(
-        *[F.col(c) for c in dictionary.columns], F.explode(replicas).alias("_salt")
-    )
-    return rows.join(entries, [key, "_salt"], how).drop("_salt")

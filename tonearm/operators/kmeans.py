@@ -128,49 +128,6 @@ def kmeans(weights: DataFrame, ids: DataFrame, k: int, size: int, max_iter: int
     return assign_nearest(weights, ids, centres, id_col), centres
 
 
-def kmeans_plus_plus(points: np.ndarray, k: int, seed: int = 42) -> np.ndarray:
-    """Greedy k-means++ seeding (Arthur and Vassilvitskii, 2007) of a small dense sample.
-
-    The first centre is drawn uniformly; each next one is the best of 2 + ln(k) draws
-    proportional to the squared distance to the nearest chosen centre.
-    """
-    rng = np.random.default_rng(seed)
-    n = points.shape[0]
-    if n == 0:
-        return np.zeros((k, points.shape[1]))
-    norms = (points * points).sum(axis=1)
-    centres = [int(rng.integers(n))]
-    closest = np.maximum(norms + norms[centres[0]] - 2 * points @ points[centres[0]], 0)
-    trials = 2 + int(np.log(k))
-    for _ in range(1, min(k, n)):
-        total = closest.sum()
-        if total <= 0:
-            candidates = rng.integers(n, size=trials)
-        else:
-            candidates = np.searchsorted(np.cumsum(closest), rng.random(trials) * total)
-            candidates = np.minimum(candidates, n - 1)
-        dist = np.maximum(norms[None, :] + norms[candidates][:, None] - 2 * points[candidates] @ points.T, 0)
-        best = int(np.argmin(np.minimum(closest[None, :], dist).sum(axis=1)))
-        centres.append(int(candidates[best]))
-        closest = np.minimum(closest, dist[best])
-    chosen = points[centres]
-    if chosen.shape[0] < k:
-        chosen = np.vstack([chosen, np.zeros((k - chosen.shape[0], points.shape[1]))])
-    return chosen
-
-
-def sample_matrix(weights: DataFrame, ids: DataFrame, size: int, id_col: str = "doc_id") -> np.ndarray:
-    """Dense rows of a bounded id sample (ids without entries are zero rows)."""
-    order = [r[0] for r in ids.select(id_col).orderBy(id_col).collect()]
-    position = {v: i for i, v in enumerate(order)}
-    entries = weights.join(F.broadcast(ids.select(id_col)), id_col).select(id_col, "feature", "weight").toPandas()
-    matrix = np.zeros((len(order), size))
-    if len(entries):
-        rows = np.array([position[v] for v in entries[id_col].tolist()], dtype=int)
-        matrix[rows, entries["feature"].to_numpy(dtype=int)] = entries["weight"].to_numpy(dtype=float)
-    return matrix
-
-
 def minibatch_step(batch: DataFrame, batch_ids: DataFrame, centres: np.ndarray, absorbed: np.ndarray,
                    id_col: str = "doc_id") -> tuple[np.ndarray, np.ndarray]:
     """One mini-batch update (Sculley, 2010): a centre with m > 0 new members of sum S
@@ -204,35 +161,37 @@ def batch_positions(ids: DataFrame, batch_size: int, seed: int = 42, id_col: str
 
 
 def minibatch_kmeans(weights: DataFrame, ids: DataFrame, k: int, size: int, batch_size: int = 1000,
-                     init_size: int = 1000, max_batches: int | None = None, seed: int = 42,
-                     batches_path: str | None = None, id_col: str = "doc_id",
-                     init_centres: np.ndarray | None = None) -> tuple[DataFrame, np.ndarray]:
+                     init_size: int = 1000, seed: int = 42, batches_path: str | None = None,
+                     id_col: str = "doc_id", settled: float = 0.01, calm_steps: int = 3) -> tuple[DataFrame, np.ndarray]:
     """Mini-batch k-means, then a final pass assigning every id to its nearest centre.
 
-    Initial centres come from greedy k-means++ over the first ``init_size`` ids in
-    seeded-hash order (unless given); that sample is bounded, so it is seeded on the
-    driver. Batches follow the same order and by default every post is used once; each
-    step reads only its batch (the batched table is written sorted by batch, so
-    row-group statistics skip the rest). ``max_batches`` can bound the sequential steps.
+    Spark ML's k-means over the first ``init_size`` ids in seeded-hash order gives the first
+    centres. Batches follow the same order until no centre has moved by more than
+    ``settled`` for ``calm_steps`` steps in a row, or all ids were used. A centre moves less
+    the more members it has absorbed, so the number of steps doesn't grow with the corpus.
+    Each step reads only its batch: the batched table, which also holds the ids without
+    entries, is written sorted by batch, and row-group statistics skip the rest.
     """
     spark = weights.sparkSession
     positions = batch_positions(ids, batch_size, seed, id_col)
-    batched = weights.join(positions, id_col)
+    batched = positions.join(weights, id_col, "left").select(id_col, "batch", "feature", "weight")
     if batches_path is not None:
         batched.repartitionByRange("batch").sortWithinPartitions("batch").write.mode("overwrite").parquet(batches_path)
         batched = spark.read.parquet(batches_path)
-    if init_centres is None:
-        init_ids = ids.select(id_col, hash_order_key(seed, id_col).alias("_u")).orderBy("_u", id_col).limit(init_size)
-        init_centres = kmeans_plus_plus(sample_matrix(weights, init_ids.select(id_col), size, id_col), k, seed)
-    centres = np.array(init_centres, dtype=float)
-    if centres.shape[0] < k:
-        centres = np.vstack([centres, np.zeros((k - centres.shape[0], size))])
-    absorbed = np.zeros(k)
-    n_batches = positions.agg(F.max("batch")).first()[0]
-    n_batches = 0 if n_batches is None else int(n_batches) + 1
-    steps = n_batches if max_batches is None else min(n_batches, max_batches)
-    for b in range(steps):
-        batch = batched.where(F.col("batch") == b).select(id_col, "feature", "weight")
-        batch_ids = positions.where(F.col("batch") == b).select(id_col)
-        centres, absorbed = minibatch_step(batch, batch_ids, centres, absorbed, id_col)
+    first = ids.select(id_col, hash_order_key(seed, id_col).alias("_u")).orderBy("_u", id_col).limit(init_size).select(id_col)
+    centres, absorbed, calm = np.zeros((k, size)), np.zeros(k), 0
+    sample = to_sparse_vectors(weights.join(first, id_col, "left_semi"), first, size, id_col).cache()
+    if k > 1 and not sample.isEmpty():
+        found = np.vstack(KMeans(k=k, seed=seed, featuresCol="features").fit(sample).clusterCenters())
+        centres[:len(found)] = found
+    sample.unpersist()
+    last = positions.agg(F.max("batch")).first()[0]
+    for b in range(0 if last is None else last + 1):
+        batch = batched.where(F.col("batch") == b)
+        before = centres
+        centres, absorbed = minibatch_step(batch.where("feature is not null").select(id_col, "feature", "weight"),
+                                           batch.select(id_col).distinct(), centres, absorbed, id_col)
+        calm = calm + 1 if np.linalg.norm(centres - before, axis=1).max(initial=0) <= settled else 0
+        if calm == calm_steps:
+            break
     return assign_nearest(weights, ids, centres, id_col), centres

@@ -1,86 +1,49 @@
 """Latent semantic analysis: uncentred truncated SVD of a document-feature matrix.
 
-The leading right singular vectors are found by randomized subspace iteration on
-X^T X (Halko, Martinsson and Tropp, 2011): starting from a seeded Gaussian basis Q
-(features x l, l = components + oversampling), each iteration computes Y = X Q
-(aggregated per document) and Z = X^T Y (aggregated per feature) as distributed
-joins, then re-orthonormalises Z on the driver. A final Rayleigh-Ritz step on the small
-l x l matrix Q^T X^T X Q gives the vectors and singular values. Only features x l and
-l x l matrices live on the driver, both bounded by the feature cap, and the number of
-passes over the data is fixed (2 per iteration) rather than growing with convergence.
-
-Each component is signed so that its entry of largest magnitude is positive, which
-makes results repeatable. The projection X V and its normalisation are DataFrame jobs.
+The leading right singular vectors come from MLlib's ``RowMatrix.computeSVD``, which works on
+distributed sparse rows and returns only the features x components matrix. Each component is
+signed so that its entry of largest magnitude is positive, which makes results repeatable. The
+projection X V and its normalisation are DataFrame jobs.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pandas as pd
+from pyspark.mllib.linalg.distributed import RowMatrix
+from pyspark.mllib.util import MLUtils
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tonearm.operators.vectors import to_sparse_vectors
 from tonearm.session import frame_from_pandas
 
-DEFAULT_OVERSAMPLING = 10
-DEFAULT_ITERATIONS = 5
-
-
-def basis_frame(spark: SparkSession, q: np.ndarray) -> DataFrame:
-    """``feature, q array<double>`` for the rows of a features x l basis."""
-    pdf = pd.DataFrame({"feature": np.arange(q.shape[0], dtype=np.int32), "q": list(q)})
-    return frame_from_pandas(spark, pdf, "feature int, q array<double>")
-
 
 def _array_sums(values: Column, width: int) -> list[Column]:
     return [F.sum(values[j]).alias(f"_s{j}") for j in range(width)]
 
 
-def times_basis(weights: DataFrame, q: np.ndarray, id_col: str = "doc_id") -> DataFrame:
-    """``id_col, y array<double>``: the rows of X Q (documents without entries omitted)."""
-    width = q.shape[1]
-    basis = F.broadcast(basis_frame(weights.sparkSession, q))
-    scaled = weights.join(basis, "feature").select(id_col, F.transform("q", lambda v: v * F.col("weight")).alias("_p"))
-    sums = scaled.groupBy(id_col).agg(*_array_sums(F.col("_p"), width))
-    return sums.select(id_col, F.array(*[F.col(f"_s{j}") for j in range(width)]).alias("y"))
-
-
-def transpose_times(weights: DataFrame, y: DataFrame, size: int, width: int, id_col: str = "doc_id") -> np.ndarray:
-    """X^T Y as a dense features x l array (bounded by the feature cap)."""
-    scaled = weights.join(y, id_col).select("feature", F.transform("y", lambda v: v * F.col("weight")).alias("_p"))
-    sums = scaled.groupBy("feature").agg(*_array_sums(F.col("_p"), width)).toPandas()
-    out = np.zeros((size, width))
-    if len(sums):
-        out[sums["feature"].to_numpy(dtype=int)] = sums[[f"_s{j}" for j in range(width)]].to_numpy(dtype=float)
-    return out
-
-
-def right_singular_vectors(weights: DataFrame, size: int, n_components: int, seed: int = 42,
-                           oversampling: int = DEFAULT_OVERSAMPLING, iterations: int = DEFAULT_ITERATIONS,
+def right_singular_vectors(weights: DataFrame, size: int, n_components: int,
                            id_col: str = "doc_id") -> tuple[np.ndarray, np.ndarray]:
     """(V, s): the leading right singular vectors (``size`` x c, sign-fixed) and values.
 
-    ``weights`` should be materialised by the caller; it is scanned twice per iteration.
+    Where the matrix's rank is below c, the missing vectors and values are zeros.
     """
     c = max(1, min(n_components, size))
-    width = min(size, c + oversampling)
-    rng = np.random.default_rng(seed)
-    q, _ = np.linalg.qr(rng.standard_normal((size, width)))
-    for _ in range(iterations):
-        z = transpose_times(weights, times_basis(weights, q, id_col), size, width, id_col)
-        q, _ = np.linalg.qr(z)
-    z = transpose_times(weights, times_basis(weights, q, id_col), size, width, id_col)
-    gram = q.T @ z
-    gram = (gram + gram.T) / 2.0
-    eigenvalues, vectors = np.linalg.eigh(gram)
-    order = np.argsort(-eigenvalues, kind="stable")[:c]
-    v = q @ vectors[:, order]
-    s = np.sqrt(np.maximum(eigenvalues[order], 0.0))
-    for j in range(v.shape[1]):
-        col = v[:, j]
-        top = np.flatnonzero(np.abs(col) == np.abs(col).max())[0]
-        if col[top] < 0:
-            v[:, j] = -col
+    v, s = np.zeros((size, c)), np.zeros(c)
+    rows = to_sparse_vectors(weights, weights.select(id_col).distinct(), size, id_col).select("features")
+    rows = MLUtils.convertVectorColumnsFromML(rows, "features").persist()
+    try:
+        if not rows.isEmpty():
+            found = RowMatrix(rows).computeSVD(c, computeU=False)
+            values = found.s.toArray()
+            v[:, :len(values)], s[:len(values)] = found.V.toArray(), values
+    finally:
+        rows.unpersist()
+    for j in range(c):
+        top = np.argmax(np.abs(v[:, j]))
+        if v[top, j] < 0:
+            v[:, j] = -v[:, j]
     return v, s
 
 

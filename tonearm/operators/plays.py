@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tonearm.functions.keys import unit_hash
-from tonearm.operators.ids import salted_join, dense_ids, hot_keys
+from tonearm.operators.ids import dense_ids
 
 POSITIVE_THRESHOLD = 3
 SPLITS = ("train", "validation", "test")
@@ -43,13 +43,9 @@ def song_dictionary(valid: DataFrame) -> DataFrame:
 def encode_plays(valid: DataFrame, users: DataFrame, songs: DataFrame) -> DataFrame:
     """Attach dense user and song ids to every valid play.
 
-    Hot listeners and songs are found once on the plays themselves and salted in the
-    joins (:func:`salted_join`).
+    Plain joins: adaptive execution splits the partitions of a dominant listener or song.
     """
-    hot_users = hot_keys(valid, "user_id")
-    hot_songs = hot_keys(valid, "song_id")
-    with_users = salted_join(valid, users, "user_id", hot_users)
-    return salted_join(with_users, songs, "song_id", hot_songs).select(
+    return valid.join(users, "user_id").join(songs, "song_id").select(
         "user_idx", "user_id", "song_id", "play_count", "song_idx"
     )
 

@@ -7,6 +7,7 @@ import logging
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -17,9 +18,9 @@ from tonearm.operators import text as T
 from tonearm.operators.sampling import sample_documents as sample_docs
 from tonearm.operators.silhouette import silhouette
 from tonearm.plans.corpus import (
-    DEFAULT_CATEGORIES, SAMPLE_DOCUMENTS_SQL, TFIDF_VECTORS_SQL, CorpusFeatures, corpus, select_posts, top_terms,
+    DEFAULT_CATEGORIES, SAMPLE_DOCUMENTS_SQL, TFIDF_VECTORS_SQL, CorpusFeatures, corpus, select_posts,
 )
-from tonearm.session import materialize, work_path
+from tonearm.session import frame_from_pandas, materialize, report_to_stderr, work_path
 
 log = logging.getLogger("tonearm")
 
@@ -69,14 +70,13 @@ def kmeans_clusters(spark: SparkSession, tables_dir: str, seed: int = 42, max_it
     return assigned
 
 
-def minibatch_kmeans_clusters(spark: SparkSession, tables_dir: str, seed: int = 42, batch_size: int = 1000,
-                              max_batches: int | None = None) -> DataFrame:
-    """Mini-batch k-means (batches of 1000 in seeded-hash order, one pass over all posts),
+def minibatch_kmeans_clusters(spark: SparkSession, tables_dir: str, seed: int = 42, batch_size: int = 1000) -> DataFrame:
+    """Mini-batch k-means (batches of 1000 in seeded-hash order until the centres settle),
     then every post labelled."""
     docs = corpus(spark, tables_dir, ["doc_id", "label", "text"])
     space = vocabulary_space(docs)
     assigned, _ = KM.minibatch_kmeans(space.weights, space.ids, _n_labels(docs), space.size, batch_size,
-                                      max_batches=max_batches, seed=seed,
+                                      seed=seed,
                                       batches_path=work_path(spark, "minibatches", unique=True))
     return assigned
 
@@ -242,6 +242,64 @@ def lsa_explained_variance(spark: SparkSession, tables_dir: str, n_components: i
     return L.explained_variance(space.weights, raw, n_rows)
 
 
+@dataclass
+class Clustering:
+    """A clustered corpus: its posts (``doc_id, label, cluster``), features and centres."""
+
+    docs: DataFrame
+    posts: DataFrame
+    space: FeatureSpace  # the posts' own features
+    clustered: FeatureSpace  # what was clustered: the same, or their latent projection
+    centres: np.ndarray
+    components: np.ndarray | None
+    explained: DataFrame | None
+
+
+def cluster_posts(spark: SparkSession, tables_dir: str, labels: list[str] | None = DEFAULT_CATEGORIES,
+                  use_idf: bool = True, use_hashing: bool = False, n_features: int = T.DEFAULT_N_FEATURES,
+                  lsa_components: int | None = None, minibatch: bool = True, seed: int = 42) -> Clustering:
+    """Cluster the posts of the chosen labels into as many clusters as labels (see :func:`cluster_corpus`)."""
+    docs = materialize(select_posts(corpus(spark, tables_dir, ["doc_id", "label", "source", "text"]), labels))
+    space = hashing_space(docs, use_idf, n_features) if use_hashing else vocabulary_space(docs, use_idf)
+    clustered, components, explained = space, None, None
+    if lsa_components:
+        normalised, raw, components = lsa_space(space, lsa_components)
+        latent = normalised.select("doc_id", F.col("component").alias("feature"), F.col("value").alias("weight"))
+        clustered = FeatureSpace(materialize(latent), space.ids, components.shape[1], None)
+        explained = L.explained_variance(space.weights, raw, docs.select(F.count(F.lit(1))).scalar())
+    k = _n_labels(docs)
+    if minibatch:
+        assigned, centres = KM.minibatch_kmeans(clustered.weights, clustered.ids, k, clustered.size, seed=seed,
+                                                batches_path=work_path(spark, "minibatches", unique=True))
+    else:
+        assigned, centres = KM.kmeans(clustered.weights, clustered.ids, k, clustered.size, seed=seed)
+    posts = materialize(assigned.join(docs.select("doc_id", "label"), "doc_id").select("doc_id", "label", "cluster"))
+    return Clustering(docs, posts, space, clustered, centres, components, explained)
+
+
+def clustering_scores(run: Clustering, seed: int = 42) -> DataFrame:
+    """One row: posts, clusters, agreement with the labels and the silhouette of a 1000-post sample."""
+    agreement = M.agreement_scores(M.contingency(run.posts, "label", "cluster"), "label", "cluster")
+    sample = sample_docs(run.docs, 1000, seed).join(run.posts.select("doc_id", "cluster"), "doc_id")
+    apart = silhouette(run.clustered.weights, sample.select("doc_id", "cluster"), "cluster").select("silhouette")
+    counts = run.posts.agg(F.count(F.lit(1)).alias("n_posts"), F.lit(len(run.centres)).alias("n_clusters"))
+    # three tables of one row each
+    return counts.join(agreement).join(apart).select(
+        "n_posts", "n_clusters", "homogeneity", "completeness", "v_measure", "adjusted_rand", "silhouette")
+
+
+def clustering_terms(run: Clustering, n: int = 10) -> DataFrame:
+    """``cluster, position, term, weight``: the heaviest vocabulary terms of each centre."""
+    centres = run.centres if run.components is None else L.centres_to_terms(run.centres, run.components)
+    by_term = frame_from_pandas(run.posts.sparkSession, pd.DataFrame(
+        {"feature": np.arange(centres.shape[1], dtype=np.int32), "weights": list(np.maximum(centres, 0).T.copy())}),
+        "feature int, weights array<double>")
+    order = Window.partitionBy("cluster").orderBy(F.desc("weight"), "term")
+    return (run.space.terms.join(by_term, "feature").select("term", F.posexplode("weights").alias("cluster", "weight"))
+            .withColumn("position", F.row_number().over(order)).where(F.col("position") <= n)
+            .select("cluster", "position", "term", "weight"))
+
+
 def cluster_corpus(spark: SparkSession, tables_dir: str, labels: list[str] | None = DEFAULT_CATEGORIES,
                    use_idf: bool = True, use_hashing: bool = False, n_features: int = T.DEFAULT_N_FEATURES,
                    lsa_components: int | None = None, minibatch: bool = True, seed: int = 42,
@@ -250,45 +308,33 @@ def cluster_corpus(spark: SparkSession, tables_dir: str, labels: list[str] | Non
 
     Switches: ``use_idf`` (False gives normalised counts), ``use_hashing`` (hashed
     features instead of a vocabulary), ``lsa_components`` (latent projection first) and
-    ``minibatch`` (False for full-batch k-means). Prints sample and feature counts,
-    agreement scores, the sample silhouette, top terms per cluster (vocabulary mode; in
-    latent mode the centres are first mapped back to term space) and explained variance
-    (latent mode). Returns ``doc_id, label, cluster``.
+    ``minibatch`` (False for full-batch k-means). Reports sample and feature counts, the
+    scores, top terms per cluster (vocabulary mode) and explained variance (latent mode) on
+    stderr; :func:`clustering_scores` and :func:`clustering_terms` give them as tables.
+    Returns ``doc_id, label, cluster``.
     """
-    docs = select_posts(corpus(spark, tables_dir, ["doc_id", "label", "source", "text"]), labels).cache()
-    k = _n_labels(docs)
-    space = hashing_space(docs, use_idf, n_features) if use_hashing else vocabulary_space(docs, use_idf)
-    cluster_space = space
-    variance = None
-    components = None
-    if lsa_components:
-        normalised, raw, components = lsa_space(space, lsa_components)
-        latent = normalised.select("doc_id", F.col("component").alias("feature"), F.col("value").alias("weight"))
-        cluster_space = FeatureSpace(materialize(latent), space.ids, lsa_components, None)
-        n_rows = docs.select(F.count(F.lit(1))).scalar()
-        variance = L.explained_variance(space.weights, raw, n_rows)
-    if minibatch:
-        assigned, centres = KM.minibatch_kmeans(cluster_space.weights, cluster_space.ids, k, cluster_space.size,
-                                                seed=seed, batches_path=work_path(spark, "minibatches", unique=True))
-    else:
-        assigned, centres = KM.kmeans(cluster_space.weights, cluster_space.ids, k, cluster_space.size, seed=seed)
-    result = assigned.join(docs.select("doc_id", "label"), "doc_id").select("doc_id", "label", "cluster")
+    run = cluster_posts(spark, tables_dir, labels, use_idf, use_hashing, n_features, lsa_components, minibatch, seed)
     if report:
-        result = result.cache()
-        log.info("cluster_corpus: %d samples, %d features, k = %d", docs.count(), space.size, k)
-        scores = M.agreement_scores(M.contingency(result, "label", "cluster"), "label", "cluster").first()
-        log.info("cluster_corpus scores: %s", scores.asDict())
-        sample = sample_docs(docs, 1000, seed).join(result.select("doc_id", "cluster"), "doc_id")
-        log.info("cluster_corpus silhouette: %s",
-                 silhouette(cluster_space.weights, sample.select("doc_id", "cluster"), "cluster").first().asDict())
-        if space.terms is not None:
-            term_centres = L.centres_to_terms(centres, components) if components is not None else centres
-            rows = [(int(c), int(j), float(term_centres[c, j])) for c, j in zip(*np.nonzero(term_centres))]
-            centre_long = spark.createDataFrame(rows, "cluster int, feature int, weight double")
-            named = centre_long.join(F.broadcast(space.terms), "feature").select(F.col("cluster").alias("doc_id"), "term", "weight")
-            groups = spark.createDataFrame([(c, c) for c in range(k)], "doc_id int, cluster int")
-            for r in top_terms(named, groups, "cluster", 10).orderBy("cluster", "position").collect():
-                log.info("cluster %d term %d: %s", r["cluster"], r["position"], r["term"])
-        if variance is not None:
-            log.info("cluster_corpus explained variance: %s", variance.first().asDict())
-    return result
+        report_to_stderr()
+        log.info("clustered on %d features: %s", run.space.size, clustering_scores(run, seed).first().asDict())
+        if run.space.terms is not None:
+            for row in clustering_terms(run).orderBy("cluster", "position").collect():
+                log.info("cluster %d term %d: %s", row.cluster, row.position, row.term)
+        if run.explained is not None:
+            log.info("explained variance: %s", run.explained.first().asDict())
+    return run.posts
+
+
+def cluster_corpus_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How well the clusters of the chosen categories agree with their labels."""
+    return clustering_scores(cluster_posts(spark, tables_dir))
+
+
+def cluster_top_terms(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
+    """The ten heaviest vocabulary terms of each cluster of the chosen categories."""
+    return clustering_terms(cluster_posts(spark, tables_dir), n)
+
+
+def hashed_cluster_corpus(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clusters of the chosen categories by hashed features after a latent projection."""
+    return cluster_corpus(spark, tables_dir, use_hashing=True, lsa_components=100)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tonearm.functions.parse import INT_MAX
 from tonearm.operators import plays as P
@@ -47,7 +48,8 @@ def ingest_triplet_lines(spark: SparkSession, tables_dir: str, out_dir: str | No
         classified = LT.fail_on_rejects(classified)
     out_dir = out_dir or work_path(spark, "ingested_lines", unique=True)
     LT.write_classified(classified, out_dir)
-    written = spark.read.parquet(out_dir)
+    # with its schema, so that an empty delivery reads back as an empty table
+    written = spark.read.schema(T.StructType([*classified.schema, T.StructField("outcome", T.StringType())])).parquet(out_dir)
     return written.where(F.col("outcome") == "valid").select(*LT.VALID_COLUMNS)
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tonearm.operators import plays as P
-from tonearm.operators.ids import distinct_keys, hot_keys, salted_join
+from tonearm.operators.ids import distinct_keys
 from tonearm.session import work_path
 from tonearm.sources.tables import read_table
 
@@ -258,10 +258,8 @@ def cold_holdout_rows(spark: SparkSession, tables_dir: str, seed: int = 42) -> D
     train_users = distinct_keys(train, "user_id").withColumn("_warm_user", F.lit(True))
     train_songs = distinct_keys(train, "song_id").withColumn("_warm_song", F.lit(True))
     held_out = split.where(F.col("split") != "train")
-    hot_users, hot_songs = hot_keys(held_out, "user_id"), hot_keys(held_out, "song_id")
-    with_users = salted_join(held_out, train_users, "user_id", hot_users, how="left")
     held = (
-        salted_join(with_users, train_songs, "song_id", hot_songs, how="left")
+        held_out.join(train_users, "user_id", "left").join(train_songs, "song_id", "left")
         .select(
             "split",
             F.col("_warm_user").isNull().alias("cold_user"),

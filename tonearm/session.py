@@ -37,11 +37,11 @@ def local_session(cores: int = 8, shuffle_partitions: int | None = None, app: st
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
     ensure_checkpoint_dir(spark)
-    _report_to_stderr()
+    report_to_stderr()
     return spark
 
 
-def _report_to_stderr() -> None:
+def report_to_stderr() -> None:
     """Show the jobs' reports (counts, scores, top terms) on stderr at INFO level."""
     log = logging.getLogger("tonearm")
     if not log.handlers:

@@ -41,7 +41,7 @@ def classify_lines(lines: DataFrame) -> DataFrame:
         .when(trimmed == "", F.lit("blank line"))
         .when(F.size(fields) != 3, F.lit("wrong number of fields"))
         .when((F.get(fields, 0) == "") | (F.get(fields, 1) == ""), F.lit("empty id"))
-        .when(~F.get(fields, 2).rlike("^[0-9]+$"), F.lit("count not ascii digits"))
+        .when(~F.get(fields, 2).rlike(r"\A[0-9]+\z"), F.lit("count not ascii digits"))
         .when(count.isNull(), F.lit("count out of range"))
     )
     return lines.select(
@@ -125,7 +125,7 @@ def parse_song_mapping(line: Column) -> tuple[Column, Column]:
 
 def write_lines(lines: DataFrame, path: str, single_file: bool = False) -> str:
     """Write a one-column frame as a text folder (one part file when ``single_file``)."""
-    out = lines.coalesce(1) if single_file else lines
+    out = lines.repartition(1) if single_file else lines
     out.write.mode("overwrite").text(path)
     return path
 

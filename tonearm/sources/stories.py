@@ -36,8 +36,12 @@ def page_schema(hit_fields: list[str] | None = None) -> T.StructType:
 
 def decode_pages(pages: DataFrame, hit_fields: list[str] | None = None) -> DataFrame:
     """Usable fetches with their decoded page in column ``page`` (``nbHits``, ``hits``)."""
-    parsed = pages.withColumn("page", F.from_json(F.col("body"), page_schema(hit_fields), {"mode": "PERMISSIVE"}))
-    return parsed.where((F.col("http_status") == 200) & F.col("page.hits").isNotNull()).drop("body")
+    # read as the only element of an array: text after the object, or a second one, is then an error
+    one = F.from_json(F.concat(F.lit("["), "body", F.lit("]")), T.ArrayType(page_schema(hit_fields)),
+                      {"mode": "PERMISSIVE", "allowSingleQuotes": "false"})
+    parsed = pages.withColumn("_pages", one).withColumn("page", F.get("_pages", F.lit(0)))
+    usable = (F.col("http_status") == 200) & (F.size("_pages") == 1) & F.col("page.hits").isNotNull()
+    return parsed.where(usable).drop("body", "_pages")
 
 
 def explode_hits(decoded: DataFrame, keep: list[str]) -> DataFrame:
@@ -49,7 +53,7 @@ def explode_hits(decoded: DataFrame, keep: list[str]) -> DataFrame:
 def write_stories_csv(stories: DataFrame, path: str, single_file: bool = False) -> str:
     """UTF-8 CSV with a header; fields with commas, quotes or line breaks are quoted and
     inner quotes doubled. Surrounding white space is kept as it is."""
-    out = stories.coalesce(1) if single_file else stories
+    out = stories.repartition(1) if single_file else stories
     (
         out.write.mode("overwrite")
         .option("header", True)

@@ -15,9 +15,9 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.utils import AnalysisException
 
 from tonearm.operators.stories import SNAPSHOT_COLUMNS, latest_snapshots
+from tonearm.sources.tables import path_exists
 
 SNAPSHOT_SCHEMA = (
     "objectID string, title string, url string, points long, num_comments long, author string, "
@@ -31,10 +31,7 @@ class StoryTable:
         self.path = path.rstrip("/")
 
     def _log(self) -> DataFrame | None:
-        try:
-            return self.spark.read.parquet(self.path)
-        except AnalysisException:
-            return None
+        return self.spark.read.parquet(self.path) if path_exists(self.spark, self.path) else None
 
     def read(self) -> DataFrame:
         """One row per story id from its newest fetch (empty when nothing was merged)."""

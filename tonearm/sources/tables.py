@@ -14,3 +14,9 @@ def read_table(spark: SparkSession, tables_dir: str, name: str, columns: list[st
     """Scan ``<tables_dir>/<name>.parquet``; selecting columns here keeps the scan pruned."""
     df = spark.read.parquet(table_path(tables_dir, name))
     return df.select(*columns) if columns else df
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder is there, in any file system that Spark reads; other failures raise."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark._jsc.hadoopConfiguration()).exists(place)

@@ -22,6 +22,7 @@ from tonearm.operators import stories as S
 from tonearm.sources import listening_text as LT
 from tonearm.sources.stories import decode_pages, explode_hits
 from tonearm.sources.story_table import StoryTable
+from tonearm.sources.tables import path_exists
 
 LINE_SCHEMA = "line_no long, source_file string, line string"
 PAGE_SCHEMA = ("fetch_id long, crawl_id long, page_no int, cursor_before long, fetched_at timestamp, "
@@ -67,12 +68,11 @@ def validate_line_stream(spark: SparkSession, source: str, out_dir: str, checkpo
 def read_validated(spark: SparkSession, out_dir: str, outcome: str = "valid") -> DataFrame:
     """The rows a validation stream wrote (``valid`` or ``rejected``)."""
     columns = LT.VALID_COLUMNS if outcome == "valid" else LT.REJECT_COLUMNS
-    try:
+    if path_exists(spark, f"{out_dir}/{outcome}"):
         return spark.read.parquet(f"{out_dir}/{outcome}").select(*columns)
-    except Exception:
-        schema = "line_no long, user_id string, song_id string, play_count int" if outcome == "valid" else \
-            "line_no long, source_file string, line string, reason string"
-        return spark.createDataFrame([], schema)
+    schema = "line_no long, user_id string, song_id string, play_count int" if outcome == "valid" else \
+        "line_no long, source_file string, line string, reason string"
+    return spark.createDataFrame([], schema)
 
 
 def count_line_stream(spark: SparkSession, source: str, out_dir: str, checkpoint: str,
