@@ -4,7 +4,7 @@ import xxhash
 
 from tonearm.llm import simhash
 from tonearm.llm.components import connected_components
-from tonearm.llm.simhash import BKTree, block_masks, fingerprint, shard_links, simhash_groups
+from tonearm.llm.simhash import BKTree, block_masks, fingerprint, shard_links, simhash_groups, without_near_duplicates
 
 DOCS = "doc_id long, text string, fingerprint string"
 
@@ -73,6 +73,16 @@ def test_groups_match_brute_force(frame):
     assert all(r.component_id == (None if r.doc_id is None else roots[r.doc_id]) for r in rows)
 
 
+def test_one_document_of_each_group_stays(frame):
+    one, two, three = (" ".join(random.Random(seed).choices("abcdefghijklmnop", k=60)) for seed in (4, 5, 6))
+    docs = [(1, one, "x"), (2, one, "x"), (2, two, "x"), (3, two, "x"), (4, three, "x"), (4, three, "x"), (5, None, None),
+            (6, "", "x"), (None, one, "x"), (None, "", "x")]
+    kept = without_near_duplicates(frame(docs, "doc_id long, text string, fingerprint string"))
+    assert kept.columns == ["doc_id", "text", "fingerprint"]
+    expected = [(1, one), (2, two), (4, three), (5, None), (None, one), (None, "")]
+    assert sorted((r[:2] for r in kept.collect()), key=str) == sorted(expected, key=str)
+
+
 def test_components_of_a_long_chain_and_a_star(spark):
     links = [(i, i + 1) for i in range(100)] + [(500, i) for i in range(501, 540)] + [(7, 7), (None, 3), (3, 2), (2, 3)]
     rows = connected_components(spark.createDataFrame(links, "a long, b long")).collect()

@@ -16,13 +16,15 @@ bits that no shard can exceed 256 fingerprints. Nothing is capped or left out.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from itertools import combinations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tonearm.llm.components import connected_components
+from tonearm.llm.schemas import extended
 from tonearm.session import materialize
 from tonearm.sources.tables import read_table
 
@@ -51,18 +53,20 @@ def fingerprint(text: str | None, shingle: int, seed: int = 42) -> int:
     return int(np.packbits(2 * votes > len(hashes), bitorder="little").view("<i8")[0])
 
 
-def fingerprints(docs: DataFrame, shingle: int) -> DataFrame:
-    """``doc_id`` and ``fingerprint`` (long) of every row."""
+def fingerprints(docs: DataFrame, shingle: int, *also: str) -> DataFrame:
+    """``doc_id``, the columns named in ``also`` and ``fingerprint`` (long) of every row."""
+    names = ["doc_id", *also]
 
     def of(batches: Iterator) -> Iterator:
         import pyarrow as pa
 
         for batch in batches:
             values = [fingerprint(text.as_py(), shingle) for text in batch.column(1)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(values, pa.int64())], names=["doc_id", "fingerprint"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), *batch.columns[2:], pa.array(values, pa.int64())],
+                                             names=[*names, "fingerprint"])
 
-    return docs.select("doc_id", "text").mapInArrow(
-        of, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, fingerprint bigint")
+    return docs.select("doc_id", "text", *also).mapInArrow(
+        of, extended(docs.select(*names).schema, fingerprint=T.LongType()))
 
 
 class BKTree:
@@ -157,14 +161,14 @@ def shard_links(values: DataFrame, masks: list[int], most_bits: int, most: int)
             .mapInArrow(search, "doc_id bigint, other bigint, fingerprint bigint"))
 
 
-def simhash_groups(docs: DataFrame, shingle: int = 3, most_bits: int = 2) -> DataFrame:
+def simhash_groups(docs: DataFrame, shingle: int = 3, most_bits: int = 2, also: Sequence[str] = ()) -> DataFrame:
     """``doc_id, fingerprint`` (long) and ``component_id``, the least ``doc_id`` of the group.
 
     ``doc_id`` is a whole number; rows without one are in no group (a null ``component_id``).
     Null and empty texts have fingerprint 0 and link like any other; repeated rows come back
-    repeated; other columns are ignored; an empty table gives an empty result.
+    repeated; an empty table gives an empty result. Of other columns, those in ``also`` come back.
     """
-    prints = materialize(fingerprints(docs, shingle))
+    prints = materialize(fingerprints(docs, shingle, *also))
     first = prints.where("doc_id is not null").groupBy("fingerprint").agg(F.min("doc_id").cast("long").alias("doc_id"))
     found = materialize(shard_links(first, block_masks(most_bits + 3, most_bits), most_bits, MOST_IN_A_SHARD))
     crowded = found.where("other is null").select("doc_id", "fingerprint").distinct()
@@ -173,16 +177,22 @@ def simhash_groups(docs: DataFrame, shingle: int = 3, most_bits: int = 2) -> Dat
     roots = (first.withColumnRenamed("doc_id", "node").join(groups, "node", "left")
              .select("fingerprint", F.coalesce("root", "node").alias("component_id")))
     return (prints.join(roots, "fingerprint", "left")
-            .select("doc_id", "fingerprint", F.when(F.col("doc_id").isNotNull(), F.col("component_id")).alias("component_id")))
+            .select("doc_id", "fingerprint", F.when(F.col("doc_id").isNotNull(), F.col("component_id")).alias("component_id"), *also))
 
 
 def without_near_duplicates(docs: DataFrame, shingle: int = 3, most_bits: int = 2) -> DataFrame:
     """``docs`` with one document of each group, the one with the least ``doc_id``.
 
-    Rows without an id are in no group and stay.
+    Where an id comes with several texts, each is judged by its own group. Rows that repeat both
+    id and text count as one document. Rows without an id are in no group and stay. Other
+    columns stay as they are; the column name ``_row`` is reserved.
     """
-    copies = simhash_groups(docs, shingle, most_bits).where("doc_id != component_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti")
+    docs = docs.withColumn("_row", F.xxhash64("doc_id", "text"))
+    groups = simhash_groups(docs, shingle, most_bits, also=["_row"])
+    alone = F.when(F.col("doc_id").isNull(), F.col("_row"))
+    kept = groups.groupBy("component_id", alone).agg(F.min(F.struct("doc_id", "_row")).alias("first")).select("first._row")
+    # repeats meet in the partition where the join left them
+    return docs.join(kept, "_row", "left_semi").dropDuplicates(["doc_id", "_row"]).drop("_row")
 
 
 def group_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
