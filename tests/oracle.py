@@ -8,7 +8,7 @@ import os
 
 import duckdb
 
-TABLES = ["taste_triplets", "triplet_lines", "song_tracks", "story_pages", "corpus_docs", "text_pairs"]
+TABLES = ["taste_triplets", "listener_history", "triplet_lines", "song_tracks", "story_pages", "corpus_docs", "text_pairs"]
 
 
 def duckdb_rows(tables_dir: str, sql: str) -> tuple[list[str], list[tuple]]:

@@ -53,3 +53,9 @@ def dense_ids(df: DataFrame, key: str, id_col: str, num_partitions: int | None =
     return ranged.join(F.broadcast(offsets), "_part").select(
         key, (F.col("_offset") + local_pos).cast("int").alias(id_col)
     )
+
+
+def further_ids(known: DataFrame, df: DataFrame, key: str, id_col: str) -> DataFrame:
+    """Ids for the keys of ``df`` that ``known`` (``key, id_col``) lacks, numbered on from its size."""
+    new = dense_ids(df.join(known, key, "left_anti"), key, id_col)
+    return new.withColumn(id_col, (F.col(id_col) + known.count()).cast("int"))

@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tonearm.operators import plays as P
-from tonearm.operators.ids import distinct_keys
-from tonearm.session import work_path
+from tonearm.operators.ids import distinct_keys, further_ids
+from tonearm.session import materialize, work_path
 from tonearm.sources.tables import read_table
 
 log = logging.getLogger("tonearm")
@@ -156,6 +156,44 @@ def encode_listen_ids(spark: SparkSession, tables_dir: str, out_dir: str | None
     return written
 
 
+def _all_ids_sql(key: str) -> str:
+    return f"""
+SELECT {key}, (row_number() OVER (ORDER BY known DESC, {key}) - 1)::INTEGER AS idx
+FROM (SELECT {key}, max(known) AS known
+      FROM (SELECT {key}, 1 AS known FROM ({VALID_PLAYS_SQL}) UNION ALL SELECT {key}, 0 FROM new_plays) GROUP BY {key})"""
+
+
+ENCODE_NEW_HISTORIES_SQL = f"""
+WITH new_plays AS (SELECT * FROM listener_history WHERE song_id IS NOT NULL AND play_count >= 0),
+u AS ({_all_ids_sql('user_id')}), s AS ({_all_ids_sql('song_id')})
+SELECT u.idx AS user_idx, user_id, song_id, play_count, s.idx AS song_idx
+FROM new_plays JOIN u USING (user_id) JOIN s USING (song_id)
+"""
+
+
+def encode_new_histories(spark: SparkSession, tables_dir: str, encoded_dir: str | None = None) -> DataFrame:
+    """Add newly reported histories to the encoded plays; existing ids keep their numbers.
+
+    ``encoded_dir`` is a folder written by :func:`encode_listen_ids`, which runs first where
+    none is given. New plays and the ids of new listeners and songs are appended to its three
+    tables; nothing in them is rewritten. Returns the new plays.
+    """
+    if encoded_dir is None:
+        encoded_dir = work_path(spark, "encoded", unique=True)
+        encode_listen_ids(spark, tables_dir, encoded_dir)
+    history = read_table(spark, tables_dir, "listener_history", PLAY_COLUMNS)
+    new = P.valid_plays(history)
+    known = {key: spark.read.parquet(f"{encoded_dir}/{key}s") for key in ("user_id", "song_id")}
+    added = {key: materialize(further_ids(ids, new, key, key.replace("_id", "_idx"))) for key, ids in known.items()}
+    users, songs = (known[key].unionByName(added[key]) for key in known)
+    encoded = materialize(P.encode_plays(new, users, songs))
+    for key, ids in added.items():
+        ids.write.mode("append").parquet(f"{encoded_dir}/{key}s")
+    encoded.write.mode("append").parquet(f"{encoded_dir}/plays")
+    log.info("encode_new_histories: added to %s; rows left out as not valid: %d", encoded_dir, history.count() - encoded.count())
+    return encoded
+
+
 BINARY_FEEDBACK_SQL = f"""
 SELECT user_idx, song_idx, CASE WHEN play_count >= 3 THEN 1 ELSE 0 END AS rating
 FROM ({ENCODED_PLAYS_SQL})

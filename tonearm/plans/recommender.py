@@ -28,7 +28,7 @@ from tonearm.operators.ranking import top_unseen
 from tonearm.plans.catalogue import SONG_TITLES_SQL, TRACK_COLUMNS
 from tonearm.plans.listening import PLAY_COLUMNS, SPLIT_PLAYS_SQL, VALID_PLAYS_SQL, mean_baseline
 from tonearm.session import work_path
-from tonearm.sources.model_store import load_model, model_exists, save_model
+from tonearm.sources.model_store import StoredModel, load_model, model_exists, save_model
 from tonearm.sources.tables import read_table
 
 log = logging.getLogger("tonearm")
@@ -309,41 +309,51 @@ def save_reload_model(spark: SparkSession, tables_dir: str, model_dir: str | Non
     model = A.fit(ratings.where(F.col("split") == "train"), DEFAULT_FIT, seed)
     path = save_model(model, users, songs, model_dir or work_path(spark, "models", "saved", unique=True))
     stored = load_model(spark, path)
-    test = ratings.where(F.col("split") == "test").select("user_idx", "song_idx")
+    test = ratings.where(F.col("split") == "test").select("user_idx", "song_idx").distinct()
     fitted = model.transform(test).withColumnRenamed("prediction", "fitted_score")
     restored = stored.model.transform(test).withColumnRenamed("prediction", "restored_score")
-    both = (fitted.join(restored, ["user_idx", "song_idx"]).dropDuplicates(["user_idx", "song_idx"])
-            .where(~F.isnan("fitted_score")))
+    both = fitted.join(restored, ["user_idx", "song_idx"]).where(~F.isnan("fitted_score"))
     named = both.join(stored.users, "user_idx").join(stored.songs, "song_idx")
     return named.select("user_id", "song_id", F.col("fitted_score").cast("double"), F.col("restored_score").cast("double"))
 
 
-def recommend_unseen_songs(spark: SparkSession, tables_dir: str, model_dir: str | None = None, n: int = 20,
-                           out_path: str | None = None) -> DataFrame:
-    """For every listener in the saved model, the N best titled songs never played.
-
-    Loads the model saved by the binary training job (training it first when the folder
-    holds none), ranks with :func:`top_unseen`, writes the table and returns it.
-    """
+def saved_model(spark: SparkSession, tables_dir: str, model_dir: str | None = None) -> StoredModel:
+    """The model saved by the binary training job, which runs first when the folder holds none."""
     model_dir = model_dir or default_model_dir(spark, tables_dir, "binary")
     if not model_exists(spark, model_dir):
-        train_binary_recommender(spark, tables_dir, model_dir).collect()
-    stored = load_model(spark, model_dir)
-    valid = _valid(spark, tables_dir)
-    played = P.encode_plays(valid, stored.users, stored.songs)
-    titles = C.song_titles(_tracks(spark, tables_dir))
+        train_binary_recommender(spark, tables_dir, model_dir)
+    return load_model(spark, model_dir)
+
+
+def rank_titled_songs(stored: StoredModel, tracks: DataFrame, played: DataFrame, n: int,
+                      listeners: DataFrame | None = None) -> DataFrame:
+    """``user_id, rank, song_id, title, score``: the N best titled songs of the model not in
+    ``played`` (``user_idx, song_idx``), for all its listeners or those in ``listeners`` (``user_idx``)."""
     candidates = (
         stored.model.itemFactors.select(F.col("id").alias("song_idx"), "features")
-        .join(stored.songs, "song_idx").join(titles, "song_id")
+        .join(stored.songs, "song_idx").join(C.song_titles(tracks), "song_id")
     )
     users = stored.model.userFactors.select(F.col("id").alias("user_idx"), "features")
-    ranked = top_unseen(users, candidates.select("song_idx", "features"), played.select("user_idx", "song_idx"), n,
-                        user_key="user_idx", song_key="song_idx")
-    named = (
+    if listeners is not None:
+        users = users.join(listeners, "user_idx", "left_semi")
+    ranked = top_unseen(users, candidates.select("song_idx", "features"), played, n, user_key="user_idx", song_key="song_idx")
+    return (
         ranked.join(stored.users, "user_idx")
         .join(candidates.select("song_idx", "song_id", "title"), "song_idx")
         .select("user_id", "rank", "song_id", "title", "score")
     )
+
+
+def recommend_unseen_songs(spark: SparkSession, tables_dir: str, model_dir: str | None = None, n: int = 20,
+                           out_path: str | None = None) -> DataFrame:
+    """For every listener in the saved model, the N best titled songs never played.
+
+    Loads the model saved by the binary training job (training it first when the folder
+    holds none), ranks with :func:`top_unseen`, writes the table and returns it.
+    """
+    stored = saved_model(spark, tables_dir, model_dir)
+    played = P.encode_plays(_valid(spark, tables_dir), stored.users, stored.songs).select("user_idx", "song_idx")
+    named = rank_titled_songs(stored, _tracks(spark, tables_dir), played, n)
     out_path = out_path or work_path(spark, "recommendations", unique=True)
     named.write.mode("overwrite").parquet(out_path)
     return spark.read.parquet(out_path)
