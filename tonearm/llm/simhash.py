@@ -16,7 +16,7 @@ bits that no shard can exceed 256 fingerprints. Nothing is capped or left out.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from itertools import combinations
 
 from pyspark.sql import DataFrame, SparkSession
@@ -161,23 +161,28 @@ def shard_links(values: DataFrame, masks: list[int], most_bits: int, most: int)
             .mapInArrow(search, "doc_id bigint, other bigint, fingerprint bigint"))
 
 
-def simhash_groups(docs: DataFrame, shingle: int = 3, most_bits: int = 2, also: Sequence[str] = ()) -> DataFrame:
-    """``doc_id, fingerprint`` (long) and ``component_id``, the least ``doc_id`` of the group.
-
-    ``doc_id`` is a whole number; rows without one are in no group (a null ``component_id``).
-    Null and empty texts have fingerprint 0 and link like any other; repeated rows come back
-    repeated; an empty table gives an empty result. Of other columns, those in ``also`` come back.
-    """
-    prints = materialize(fingerprints(docs, shingle, *also))
+def fingerprint_groups(prints: DataFrame, most_bits: int) -> DataFrame:
+    """``fingerprint`` and ``component_id``, the least ``doc_id`` of its group, for each distinct
+    fingerprint of ``doc_id, fingerprint`` rows that have an id."""
     first = prints.where("doc_id is not null").groupBy("fingerprint").agg(F.min("doc_id").cast("long").alias("doc_id"))
     found = materialize(shard_links(first, block_masks(most_bits + 3, most_bits), most_bits, MOST_IN_A_SHARD))
     crowded = found.where("other is null").select("doc_id", "fingerprint").distinct()
     narrow = shard_links(crowded, block_masks(64 * most_bits // NARROW_BITS, most_bits), most_bits, MOST_IN_A_SHARD)
     groups = connected_components(found.union(narrow).where("other is not null").select("doc_id", "other"))
-    roots = (first.withColumnRenamed("doc_id", "node").join(groups, "node", "left")
-             .select("fingerprint", F.coalesce("root", "node").alias("component_id")))
-    return (prints.join(roots, "fingerprint", "left")
-            .select("doc_id", "fingerprint", F.when(F.col("doc_id").isNotNull(), F.col("component_id")).alias("component_id"), *also))
+    return (first.withColumnRenamed("doc_id", "node").join(groups, "node", "left")
+            .select("fingerprint", F.coalesce("root", "node").alias("component_id")))
+
+
+def simhash_groups(docs: DataFrame, shingle: int = 3, most_bits: int = 2) -> DataFrame:
+    """``doc_id, fingerprint`` (long) and ``component_id``, the least ``doc_id`` of the group.
+
+    ``doc_id`` is a whole number; rows without one are in no group (a null ``component_id``).
+    Null and empty texts have fingerprint 0 and link like any other; repeated rows come back
+    repeated; other columns are ignored; an empty table gives an empty result.
+    """
+    prints = materialize(fingerprints(docs, shingle))
+    return (prints.join(fingerprint_groups(prints, most_bits), "fingerprint", "left")
+            .select("doc_id", "fingerprint", F.when(F.col("doc_id").isNotNull(), F.col("component_id")).alias("component_id")))
 
 
 def without_near_duplicates(docs: DataFrame, shingle: int = 3, most_bits: int = 2) -> DataFrame:
@@ -188,9 +193,12 @@ def without_near_duplicates(docs: DataFrame, shingle: int = 3, most_bits: int =
     columns stay as they are; the column name ``_row`` is reserved.
     """
     docs = docs.withColumn("_row", F.xxhash64("doc_id", "text"))
-    groups = simhash_groups(docs, shingle, most_bits, also=["_row"])
-    alone = F.when(F.col("doc_id").isNull(), F.col("_row"))
-    kept = groups.groupBy("component_id", alone).agg(F.min(F.struct("doc_id", "_row")).alias("first")).select("first._row")
+    prints = materialize(fingerprints(docs, shingle, "_row"))
+    # one row a fingerprint before the join, so a text with many copies makes no large partition
+    first = prints.where("doc_id is not null").groupBy("fingerprint").agg(F.min(F.struct("doc_id", "_row")).alias("first"))
+    kept = (first.join(fingerprint_groups(prints, most_bits), "fingerprint")
+            .groupBy("component_id").agg(F.min("first").alias("first")).select("first._row")
+            .union(prints.where("doc_id is null").select("_row")))
     # repeats meet in the partition where the join left them
     return docs.join(kept, "_row", "left_semi").dropDuplicates(["doc_id", "_row"]).drop("_row")
 
