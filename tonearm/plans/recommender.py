@@ -244,15 +244,15 @@ def train_recommender(spark: SparkSession, tables_dir: str, mode: str = "binary"
             model = A.fit(train, trial, seed)
             return model, A.evaluate(model, validation)
 
-        with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(trials)))) as pool:
-            outcomes = list(pool.map(run, trials))
         rows, best_model, best_rmse, best_idx = [], None, None, None
-        for i, (trial, (model, result)) in enumerate(zip(trials, outcomes)):
-            rmse = result["rmse"]
-            rows.append((trial.trial, trial.rank, trial.reg, trial.iters, trial.alpha,
-                         int(result["n_rows"]), int(result["n_scored"]), rmse))
-            if rmse is not None and rmse == rmse and (best_rmse is None or rmse < best_rmse):
-                best_model, best_rmse, best_idx = model, rmse, i
+        with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(trials)))) as pool:
+            # read as they end, so that only the best model so far is kept
+            for i, (model, result) in enumerate(pool.map(run, trials)):
+                trial, rmse = trials[i], result["rmse"]
+                rows.append((trial.trial, trial.rank, trial.reg, trial.iters, trial.alpha,
+                             int(result["n_rows"]), int(result["n_scored"]), rmse))
+                if rmse is not None and rmse == rmse and (best_rmse is None or rmse < best_rmse):
+                    best_model, best_rmse, best_idx = model, rmse, i
         test_rmse = A.evaluate(best_model, test)["rmse"] if best_model is not None else None
         trial_rows = [r + (i == best_idx, test_rmse if i == best_idx else None) for i, r in enumerate(rows)]
         schema = ("trial int, rank int, reg double, iters int, alpha double, n_validation long, "
