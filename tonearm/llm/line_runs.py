@@ -5,7 +5,7 @@ prefix doubling. A round sorts the positions by the rank of their next 2^k lines
 2^k lines after those, which ranks them by 2^(k+1) lines. Positions of equal rank form an
 interval of the suffix array with that longest common prefix: a repeated run. The first copy
 of a run in corpus order stays; lines of later copies go. Two overlapping runs of 2^k lines
-cover any longer one, so together the rounds remove maximal runs.
+cover any longer one, so copies that share a line are joined, which gives the maximal runs.
 
 Positions whose run occurs once drop out of the sort, so only repeated text is carried on.
 Everything runs as DataFrame operations; frequent lines are counted before they are shuffled,
@@ -42,30 +42,31 @@ def repeated_runs(docs: DataFrame, least_words: int) -> DataFrame:
         "doc_id", "row", "line", F.xxhash64("content").alias("a"), F.length("content").cast("long").alias("b"),
         F.regexp_count("content", F.lit(WORD)).alias("words"))
     level = repeated(positions).dropDuplicates(["row", "line"])
-    seen, span, copies = level, 1, None
+    empty, span, copies = level.select("row", F.col("line").alias("start"), F.col("line").alias("end")), 1, None
     while not level.isEmpty():
-        found = level.where(F.col("later") & (F.col("words") >= least_words)).select(
-            "row", "line", (F.col("line") + span).alias("end"))
+        found = level.where("later").select("row", "line", "words", (F.col("line") + span).alias("end"))
         copies = found if copies is None else copies.union(found)
         after = level.select("row", (F.col("line") - span).alias("line"), F.col("rank").alias("b"), F.col("words").alias("more"))
         level = repeated(level.join(after, ["row", "line"]).select(
             "doc_id", "row", "line", F.col("rank").alias("a"), "b", (F.col("words") + F.col("more")).alias("words")))
         span *= 2
     if copies is None:
-        return seen.select("row", F.col("line").alias("start"), F.col("line").alias("end"))
+        return empty
     in_order = Window.partitionBy("row").orderBy("line")
-    ends = copies.groupBy("row", "line").agg(F.max("end").alias("end"))
-    gone = (seen.select("row", "line").join(ends, ["row", "line"], "left")
-            .withColumn("reach", F.max("end").over(in_order)).where("reach > line")
-            .withColumn("run", F.col("line") - F.row_number().over(in_order)))
-    return gone.groupBy("row", "run").agg(F.min("line").alias("start"), (F.max("line") + 1).alias("end")).drop("run")
+    reach = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    # every line of a copy is a copy itself; the shortest one from a line on is that line
+    lines = (copies.groupBy("row", "line").agg(F.max("end").alias("end"), F.min("words").alias("words"))
+             .withColumn("begins", F.when(reach > F.col("line"), 0).otherwise(1))
+             .withColumn("run", F.sum("begins").over(in_order)))
+    return (lines.groupBy("row", "run").agg(F.min("line").alias("start"), (F.max("line") + 1).alias("end"), F.sum("words").alias("words"))
+            .where(F.col("words") >= least_words).select("row", "start", "end"))
 
 
 def without_repeated_lines(docs: DataFrame, least_words: int = 10) -> DataFrame:
     """``docs`` without later copies of line runs, and ``removed_lines``, their number.
 
-    A run is a repeated stretch of 1, 2, 4 ... lines with at least ``least_words`` words; shorter
-    ones, such as blank lines and headings, stay. Copies are told by ``doc_id`` (nulls first) and
+    A run is a repeated stretch of lines, as long as it can be, with at least ``least_words``
+    words; shorter ones, such as lone blank lines and headings, stay. Copies are told by ``doc_id`` (nulls first) and
     line order. Every row comes back: a document made up of copies keeps an empty text, a null
     text stays null. Rows that repeat both ``doc_id`` and ``text`` count as one document. Other
     columns stay; one called ``removed_lines`` is replaced.
