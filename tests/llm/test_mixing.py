@@ -47,6 +47,15 @@ def test_sources_come_near_their_targets(frame):
     assert {s: n for s, n in words} == {s: n for s, n in taken.items() if n}
 
 
+def test_a_large_shard_is_lined_up_alike_in_many_parts(frame):
+    docs = [(i % 390 or None, "ab"[i % 3 > 0], "w " * (i % 17), None) for i in range(400)]
+    sized = frame(docs, DOCS).withColumn("size", word_count())
+    whole, parted = (mix_sources(sized, blocks=900, most_shards=1, words_per_shard=words).select("doc_id", "source", "size", "taken").collect()
+                     for words in (10_000, 20))
+    assert len(whole) == len(docs)
+    assert sorted(whole, key=str) == sorted(parted, key=str)
+
+
 def test_a_part_keeps_the_text_before_its_end(frame):
     rows = frame([(1, "  one\ttwo  three ", 3, 5), (2, "x", 1, 0)], "doc_id long, text string, size long, taken long")
     assert sorted(r.text for r in mixed_texts(rows).collect()) == ["  one\ttwo", "  one\ttwo  three "]

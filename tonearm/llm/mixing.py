@@ -6,8 +6,9 @@ highest quotient, so every shard gets an integer quota. A shard's documents then
 seeded order and the quota is filled from the front: whole passes first, then the blocks that
 come first in that order. A document at the end of the last block is taken in part.
 
-A source is spread over shards by a hash of its documents, so a source that holds most of the
-corpus is never lined up in one task.
+A source is spread over shards by a hash of its documents, and a shard's line is cut into parts
+of about equal size. A task lines up one part, knowing how many words lie before it; so neither a
+large source nor a large shard is ever held by one task.
 """
 
 from __future__ import annotations
@@ -21,7 +22,6 @@ from pyspark.sql import functions as F
 from tonearm.sources.tables import read_table
 
 WORD = r"[^\x20\x09-\x0D]+"
-SLICES = 1024
 
 
 def word_count(text: str = "text") -> F.Column:
@@ -64,7 +64,8 @@ def sainte_lague(claims: Sequence[float], blocks: int) -> list[int]:
 
 
 def mix_sources(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), share: float = 1.5, most_passes: int = 2,
-                blocks: int = 1 << 20, words_per_shard: int = 1_000_000, seed: int = 42) -> DataFrame:
+                blocks: int = 1 << 20, words_per_shard: int = 1_000_000, most_shards: int = 1024,
+                seed: int = 42) -> DataFrame:
     """How many words the mix takes of each document.
 
     ``docs`` has ``doc_id``, ``source`` and ``size`` (words); all columns stay, and
@@ -72,16 +73,18 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), share: fl
     a document's first words come once more than its last ones where a block ends inside it.
     Sources take the weights in code-point order, a null source last, repeating them as
     needed. Documents without words take no part (``taken`` is 0); an empty table gives an
-    empty result. The driver holds one number for each source and slice of the corpus.
+    empty result. The driver holds at most ``most_shards`` numbers for each source; shards that
+    grow beyond ``words_per_shard`` are lined up in more parts.
     """
     docs = docs.drop("source_size", "target", "taken")
     spark = docs.sparkSession
     place = F.xxhash64(F.lit(seed), "doc_id")
-    a_slice = F.pmod(F.xxhash64(F.lit(seed + 1), "doc_id"), F.lit(SLICES))
+    a_slice = F.pmod(F.xxhash64(F.lit(seed + 1), "doc_id"), F.lit(most_shards))
     found = docs.groupBy("source", a_slice.alias("slice")).agg(F.sum("size").alias("words")).collect()
 
     total = sum(row.words for row in found)
-    shards = min(SLICES, 1 << (total // words_per_shard).bit_length())
+    shards = min(most_shards, 1 << (total // words_per_shard).bit_length())
+    parts = 1 << (total // (shards * words_per_shard)).bit_length()
     cells: dict[tuple, int] = {}
     for row in found:
         cell = row.source, row.slice % shards
@@ -101,15 +104,20 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), share: fl
         [(s, k, cells[s, k], sizes[s], float(targets[s]), quota * block) for (s, k), quota in zip(order, quotas, strict=True)],
         "_source string, _shard long, _words long, source_size long, target double, _quota long")
 
-    before = F.sum("size").over(Window.partitionBy("source", "_of").orderBy(place, "doc_id")
+    docs = docs.withColumn("_of", a_slice % shards).withColumn("_part", F.floor(place * (parts / 2.0 ** 64)))
+    earlier = F.sum("_sum").over(Window.partitionBy("source", "_of").orderBy("_part")) - F.col("_sum")
+    lines = (docs.groupBy("source", "_of", "_part").agg(F.sum("size").alias("_sum"))
+             .select(F.col("source").alias("_from"), F.col("_of").alias("_in"), F.col("_part").alias("_at"), earlier.alias("_earlier"))
+             .join(plan, F.col("_from").eqNullSafe(F.col("_source")) & (F.col("_in") == F.col("_shard"))))
+    before = F.sum("size").over(Window.partitionBy("source", "_of", "_part").orderBy(place, "doc_id", "size")
                                 .rowsBetween(Window.unboundedPreceding, 0)) - F.col("size")
     passes = F.least(F.floor(F.col("_quota") / F.greatest("_words", F.lit(1))), F.lit(most_passes))
     rest = F.when(passes < most_passes, F.col("_quota") - passes * F.col("_words")).otherwise(0)
-    part = F.least(F.greatest(rest - F.col("_before"), F.lit(0)), F.col("size"))
-    return (docs.withColumn("_of", a_slice % shards).withColumn("_before", before)
-            .join(plan, F.col("source").eqNullSafe(F.col("_source")) & (F.col("_of") == F.col("_shard")))
+    part = F.least(F.greatest(rest - F.col("_earlier") - F.col("_before"), F.lit(0)), F.col("size"))
+    same_line = F.col("source").eqNullSafe(F.col("_from")) & (F.col("_of") == F.col("_in")) & (F.col("_part") == F.col("_at"))
+    return (docs.withColumn("_before", before).join(lines, same_line)
             .withColumn("taken", (passes * F.col("size") + part).cast("long"))
-            .drop("_of", "_before", "_source", "_shard", "_words", "_quota"))
+            .drop("_of", "_part", "_before", *lines.columns[:4], "_source", "_shard", "_words", "_quota"))
 
 
 def mixed_texts(mixed: DataFrame) -> DataFrame:
