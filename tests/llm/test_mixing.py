@@ -47,6 +47,18 @@ def test_sources_come_near_their_targets(frame):
     assert {s: n for s, n in words} == {s: n for s, n in taken.items() if n}
 
 
+def test_small_sources_keep_their_share_beside_a_very_large_one(frame):
+    sizes = {"large": (4_000_000, 1200), "middle": (400, 2500), "small": (400, 500), "tiny": (400, 50), "word": (1, 1)}
+    docs = [(f"{source} {i}", source, size) for source, (size, count) in sizes.items() for i in range(count)]
+    taken, targets = defaultdict(int), {}
+    for row in mix_sources(frame(docs, "doc_id string, source string, size long")).collect():
+        assert 0 <= row.taken <= 2 * row.size
+        taken[row.source] += row.taken
+        targets[row.source] = row.target
+    assert targets["tiny"] == 40_000
+    assert taken == {source: pytest.approx(target, rel=0.01) for source, target in targets.items()}
+
+
 def test_a_large_shard_is_lined_up_alike_in_many_parts(frame):
     docs = [(i % 390 or None, "ab"[i % 3 > 0], "w " * (i % 17), None) for i in range(400)]
     sized = frame(docs, DOCS).withColumn("size", word_count())

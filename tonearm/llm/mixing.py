@@ -1,14 +1,15 @@
 """Mixing sources to target weights.
 
-Each source has a target number of words. The mix is cut into equal blocks of words, and
-Sainte-Lague apportionment hands the blocks to the sources' shards one by one, always to the
-highest quotient, so every shard gets an integer quota. A shard's documents then line up in a
-seeded order and the quota is filled from the front: whole passes first, then the blocks that
-come first in that order. A document at the end of the last block is taken in part.
-
-A source is spread over shards by a hash of its documents, and a shard's line is cut into parts
-of about equal size. A task lines up one part, knowing how many words lie before it; so neither a
-large source nor a large shard is ever held by one task.
+Each source has a target number of words. The mix is cut into equal blocks of words, small
+beside even the smallest target, and Sainte-Lague apportionment hands the blocks to the sources
+one by one, always to the highest quotient. A source is spread over shards by a hash of its
+documents, as many as its size asks for, and its quota is split by their words to the last word,
+so small sources keep their share however large the others are. A shard's documents then line up
+in a seeded order and its quota is filled from the front: whole passes first, then the words that
+come first in that order. A document at the end of the quota is taken in part.
+
+A shard's line is cut into parts of about equal size. A task lines up one part, knowing how many
+words lie before it; so neither a large source nor a large shard is ever held by one task.
 """
 
 from __future__ import annotations
@@ -70,54 +71,55 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), share: fl
 
     ``docs`` has ``doc_id``, ``source`` and ``size`` (words); all columns stay, and
     ``source_size``, ``target`` and ``taken`` are added or replaced. ``taken`` counts repeats:
-    a document's first words come once more than its last ones where a block ends inside it.
+    a document's first words come once more than its last ones where a quota ends inside it.
     Sources take the weights in code-point order, a null source last, repeating them as
     needed. Documents without words take no part (``taken`` is 0); an empty table gives an
-    empty result. The driver holds at most ``most_shards`` numbers for each source; shards that
-    grow beyond ``words_per_shard`` are lined up in more parts.
+    empty result. There are at least ``blocks`` blocks, and more where the smallest target is
+    under a hundred of them. The driver holds one row for each source; shards that grow beyond
+    ``words_per_shard`` are lined up in more parts.
     """
     docs = docs.drop("source_size", "target", "taken")
     spark = docs.sparkSession
     place = F.xxhash64(F.lit(seed), "doc_id")
-    a_slice = F.pmod(F.xxhash64(F.lit(seed + 1), "doc_id"), F.lit(most_shards))
-    found = docs.groupBy("source", a_slice.alias("slice")).agg(F.sum("size").alias("words")).collect()
-
-    total = sum(row.words for row in found)
-    shards = min(most_shards, 1 << (total // words_per_shard).bit_length())
-    parts = 1 << (total // (shards * words_per_shard)).bit_length()
-    cells: dict[tuple, int] = {}
-    for row in found:
-        cell = row.source, row.slice % shards
-        cells[cell] = cells.get(cell, 0) + row.words
-    sources = sorted({source for source, _ in cells}, key=lambda s: (s is None, s or ""))
-    sizes = dict.fromkeys(sources, 0)
-    for (source, _), words in cells.items():
-        sizes[source] += words
-    targets = dict(zip(sources, mix_targets(
-        list(sizes.values()), [weights[i % len(weights)] for i in range(len(sources))], share, most_passes), strict=True))
-
-    block = max(1, round(share * total / blocks))
-    order = sorted(cells, key=lambda c: (sources.index(c[0]), c[1]))
-    claims = [targets[s] * cells[s, k] / max(sizes[s], 1) for s, k in order]
-    quotas = sainte_lague(claims, round(sum(claims) / block))
-    plan = spark.createDataFrame(
-        [(s, k, cells[s, k], sizes[s], float(targets[s]), quota * block) for (s, k), quota in zip(order, quotas, strict=True)],
-        "_source string, _shard long, _words long, source_size long, target double, _quota long")
-
-    docs = docs.withColumn("_of", a_slice % shards).withColumn("_part", F.floor(place * (parts / 2.0 ** 64)))
-    earlier = F.sum("_sum").over(Window.partitionBy("source", "_of").orderBy("_part")) - F.col("_sum")
+    found = docs.groupBy("source").agg(F.sum("size").alias("words")).collect()
+    found.sort(key=lambda row: (row.source is None, row.source or ""))
+    sizes = [row.words for row in found]
+    targets = mix_targets(sizes, [weights[i % len(weights)] for i in range(len(sizes))], share, most_passes)
+
+    smallest = min((t for t in targets if t), default=0)
+    block = max(1, min(round(share * sum(sizes) / blocks), int(smallest / 100)))
+    plan, spread = [], []
+    for row, target, quota in zip(found, targets, sainte_lague(targets, round(sum(targets) / block)), strict=True):
+        passes, rest = divmod(min(quota * block, most_passes * row.words), max(row.words, 1))
+        plan.append((row.source, row.words, float(target), passes, rest))
+        if row.words >= words_per_shard:
+            shards = min(most_shards, 1 << (row.words // words_per_shard).bit_length())
+            spread.append((row.source, shards, 1 << (row.words // (shards * words_per_shard)).bit_length()))
+    plan = spark.createDataFrame(plan, "_source string, source_size long, target double, _passes long, _rest long")
+    spread = spark.createDataFrame(spread, "_large string, _shards long, _parts long")
+
+    docs = (docs.join(F.broadcast(spread), F.col("source").eqNullSafe(F.col("_large")), "left")
+            .withColumn("_of", F.pmod(F.xxhash64(F.lit(seed + 1), "doc_id"), F.coalesce("_shards", F.lit(1))))
+            .withColumn("_part", F.floor(place * (F.coalesce("_parts", F.lit(1)) / 2.0 ** 64)))
+            .drop(*spread.columns))
+    shard = Window.partitionBy("source", "_of")
     lines = (docs.groupBy("source", "_of", "_part").agg(F.sum("size").alias("_sum"))
-             .select(F.col("source").alias("_from"), F.col("_of").alias("_in"), F.col("_part").alias("_at"), earlier.alias("_earlier"))
-             .join(plan, F.col("_from").eqNullSafe(F.col("_source")) & (F.col("_in") == F.col("_shard"))))
+             .select(F.col("source").alias("_from"), F.col("_of").alias("_in"), F.col("_part").alias("_at"),
+                     (F.sum("_sum").over(shard.orderBy("_part")) - F.col("_sum")).alias("_earlier"),
+                     F.sum("_sum").over(shard).alias("_words"),
+                     F.sum("_sum").over(Window.partitionBy("source").orderBy("_of")).alias("_until"))  # whole shards
+             .join(plan, F.col("_from").eqNullSafe(F.col("_source"))))
+    up_to, before_it = (F.expr(f"cast(_rest as decimal(19)) * cast({words} as decimal(19)) div greatest(source_size, 1)")
+                        for words in ("_until", "_until - _words"))
+    lines = lines.select("_from", "_in", "_at", "source_size", "target", "_passes", (up_to - before_it - F.col("_earlier")).alias("_left"))
+
     before = F.sum("size").over(Window.partitionBy("source", "_of", "_part").orderBy(place, "doc_id", "size")
                                 .rowsBetween(Window.unboundedPreceding, 0)) - F.col("size")
-    passes = F.least(F.floor(F.col("_quota") / F.greatest("_words", F.lit(1))), F.lit(most_passes))
-    rest = F.when(passes < most_passes, F.col("_quota") - passes * F.col("_words")).otherwise(0)
-    part = F.least(F.greatest(rest - F.col("_earlier") - F.col("_before"), F.lit(0)), F.col("size"))
+    part = F.least(F.greatest(F.col("_left") - F.col("_before"), F.lit(0)), F.col("size"))
     same_line = F.col("source").eqNullSafe(F.col("_from")) & (F.col("_of") == F.col("_in")) & (F.col("_part") == F.col("_at"))
     return (docs.withColumn("_before", before).join(lines, same_line)
-            .withColumn("taken", (passes * F.col("size") + part).cast("long"))
-            .drop("_of", "_part", "_before", *lines.columns[:4], "_source", "_shard", "_words", "_quota"))
+            .withColumn("taken", (F.col("_passes") * F.col("size") + part).cast("long"))
+            .drop("_of", "_part", "_before", "_from", "_in", "_at", "_passes", "_left"))
 
 
 def mixed_texts(mixed: DataFrame) -> DataFrame:
