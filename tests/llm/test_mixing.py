@@ -59,6 +59,14 @@ def test_small_sources_keep_their_share_beside_a_very_large_one(frame):
     assert taken == {source: pytest.approx(target, rel=0.01) for source, target in targets.items()}
 
 
+def test_the_driver_gets_one_row_for_each_source(frame, monkeypatch):
+    docs = frame([(i, f"host {i % 40}", 1000) for i in range(4000)], "doc_id long, source string, size long")
+    collect, got = type(docs).collect, []
+    monkeypatch.setattr(type(docs), "collect", lambda self: got.append(collect(self)) or got[-1])
+    mix_sources(docs, words_per_shard=10_000)
+    assert [len(rows) for rows in got] == [40]
+
+
 def test_a_large_shard_is_lined_up_alike_in_many_parts(frame):
     docs = [(i % 390 or None, "ab"[i % 3 > 0], "w " * (i % 17), None) for i in range(400)]
     sized = frame(docs, DOCS).withColumn("size", word_count())

@@ -17,6 +17,7 @@ from __future__ import annotations
 import heapq
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -41,7 +42,8 @@ def mix_targets(sizes: Sequence[int], weights: Sequence[float], share: float, mo
         for i in full or open_:
             targets[i] = most_passes * sizes[i] if full else weights[i] * each
             left -= targets[i]
-        open_ = [i for i in open_ if i not in set(full)] if full else []
+        given = set(full or open_)
+        open_ = [i for i in open_ if i not in given]
     return targets
 
 
@@ -49,12 +51,13 @@ def sainte_lague(claims: Sequence[float], blocks: int) -> list[int]:
     """Blocks for each claim by the highest quotients claim / (2 * quota + 1), ties to the first."""
     if not sum(claims):
         return [0] * len(claims)
+    sizes = np.array(claims, float)
     low, high = 0.0, 2 * sum(claims) / max(blocks, 1) + 2 * max(claims)
     for _ in range(200):  # the least divisor whose rounded quotas don't exceed the blocks
         middle = (low + high) / 2
-        fits = middle and sum(int(c / middle + 0.5) for c in claims) <= blocks
+        fits = middle and np.floor(sizes / middle + 0.5).sum() <= blocks
         low, high = (low, middle) if fits else (middle, high)
-    quotas = [int(c / high + 0.5) for c in claims]
+    quotas = np.floor(sizes / high + 0.5).astype(int).tolist()
     queue = [(-c / (2 * q + 1), i) for i, (c, q) in enumerate(zip(claims, quotas, strict=True)) if c]
     heapq.heapify(queue)
     for _ in range(blocks - sum(quotas)):
