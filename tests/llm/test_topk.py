@@ -38,6 +38,20 @@ def test_results_match_brute_force_over_several_blocks(frame):
     assert got == {q[0]: b for q in queries if (b := best(rows, q, 5))}
 
 
+def test_repeated_ids_take_one_rank(frame):
+    rng = np.random.default_rng(2)
+    rows = [(i, rng.integers(-200, 200, 12).tolist(), "") for i in range(300)]
+    rows += [rows[0]] * 3 + rows[100:200] * 2 + [(i, rng.integers(-200, 200, 12).tolist(), "") for i in (0, *range(150, 250))]
+    vectors = frame(rows, VECTORS)
+    queries, scores = [v for i, v, _ in rows if i == 0], {}
+    for i, v, _ in rows:
+        if i:
+            scores[i] = max(scores.get(i, -10 ** 9), *(int(np.dot(v, q)) for q in queries))
+    found = top_k(vectors.where("vec_id = 0"), vectors, 5, vectors_per_block=200).collect()
+    expected = sorted(scores.items(), key=lambda x: (-x[1], x[0]))[:5]
+    assert [(r.vec_id, r.score) for r in sorted(found, key=lambda r: r["rank"])] == expected
+
+
 def test_few_rows_and_an_empty_table(spark, frame):
     rows = frame([(0, [1, 1], ""), (1, [2, 0], "")], VECTORS)
     assert [tuple(r) for r in top_k(rows.where("vec_id = 0"), rows, 5).collect()] == [(0, 1, 1, 2)]

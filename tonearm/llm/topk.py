@@ -70,16 +70,24 @@ class ImpactIndex:
         return possible if len(order) else np.arange(rows)
 
 
+def distinct_rows(rows: pd.DataFrame) -> pd.DataFrame:
+    """The rows without repeats of both id and vector."""
+    return rows[~pd.DataFrame({"id": rows["vec_id"], "vector": rows["impacts"].map(bytes)}).duplicated()]
+
+
 def search_block(queries: pd.DataFrame, vectors: pd.DataFrame, k: int) -> pd.DataFrame:
     """The best k vectors of one block for each query of one block, the query's own id left out."""
     found = []
     if len(queries) and len(vectors):
+        queries, vectors = distinct_rows(queries), distinct_rows(vectors)
+        most_of_an_id = int(vectors["vec_id"].value_counts().max())
         index, ids = ImpactIndex(np.stack(vectors["impacts"])), vectors["vec_id"].to_numpy()
         for query_id, impacts in zip(queries["vec_id"], queries["impacts"], strict=True):
-            rows = index.search(impacts, k + 1)
+            rows = index.search(impacts, (k + 1) * most_of_an_id)
             rows = rows[ids[rows] != query_id]
             scores = index.values[rows] @ impacts
-            best = np.lexsort((ids[rows], -scores))[:k]
+            best = np.lexsort((ids[rows], -scores))
+            best = best[np.sort(np.unique(ids[rows][best], return_index=True)[1])][:k]
             found += zip([query_id] * len(best), ids[rows][best], scores[best], strict=True)
     return pd.DataFrame(found, columns=["query_id", "vec_id", "score"]).astype("int64")
 
@@ -90,7 +98,8 @@ def top_k(queries: DataFrame, vectors: DataFrame, k: int, queries_per_block: int
 
     Both tables have ``vec_id`` and ``impacts`` (array of long). Returns ``query_id, rank,
     vec_id, score``. Rows without an id take no part; only vectors as long as the query are
-    compared; a query with fewer than k others gets all of them.
+    compared; a query with fewer than k others gets all of them. Where a ``vec_id`` is repeated, its
+    rows count as one query or neighbour, scored by the best pair of their vectors.
     """
     query_blocks, vector_blocks = blocks_of(queries, queries_per_block), blocks_of(vectors, vectors_per_block)
 
@@ -104,6 +113,7 @@ def top_k(queries: DataFrame, vectors: DataFrame, k: int, queries_per_block: int
              .cogroup(met(vectors, "vector_block", vector_blocks, "query_block", query_blocks))
              .applyInPandas(lambda q, v: search_block(q, v, k), "query_id long, vec_id long, score long"))
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    found = found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
     return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select(
         "query_id", "rank", "vec_id", "score")
 
