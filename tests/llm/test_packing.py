@@ -6,30 +6,30 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
-from tonearm.llm.packing import OpenSequences, pack, packed_digest, read_ranks, token_pieces
+from tonearm.llm.packing import OpenSequences, pack, packed_digest, token_pieces
+from tonearm.llm.tokens import read_vocabulary
 
 DOCS = "doc_id long, text string, offset string"
 
 
 @pytest.fixture(scope="module")
-def ranks():
-    return read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+def vocabulary():
+    return read_vocabulary()
 
 
 def expected_ids(text):
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
     return [*tokenizer.encode(text or "", add_special_tokens=False).ids, 2]
 
 
 ODD = [None, "", " ", "a  b\t\n c ", "it's  we'll  x", "<|endoftext|>", "Ünï " * 40, "123 4  5",
-       "word " * 300, "\x1c \x85x", "same", "same"]
+       "word " * 300, "a<|endoftext|>  b\n<|endoftext|>", " " * 5_000_000 + "x", "\n" * 20_000, "y" * 300_000, "\x1c \x85x", "same", "same"]
 
 
-def test_pieces_hold_the_tokenizers_ids(frame, ranks):
-    pieces = token_pieces(frame([(i, t, "x") for i, t in enumerate(ODD)], DOCS), ranks, length=64).collect()
+def test_pieces_hold_the_tokenizers_ids(frame, vocabulary):
+    pieces = token_pieces(frame([(i, t, "x") for i, t in enumerate(ODD)], DOCS), vocabulary, length=64).collect()
     got = defaultdict(list)
     for row in sorted(pieces, key=lambda r: (r.doc_id, r.piece)):
         ids = np.frombuffer(row.ids, "<u4").tolist()

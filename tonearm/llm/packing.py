@@ -12,9 +12,6 @@ and loses at most the room in the sequences that are open when a task ends.
 
 from __future__ import annotations
 
-import base64
-import os
-import re
 from array import array
 from collections.abc import Iterator
 
@@ -23,22 +20,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tonearm.llm.schemas import extended
+from tonearm.llm.tokens import Vocabulary, read_vocabulary
 from tonearm.sources.tables import read_table
 
-#: How the vocabulary splits a text before it merges bytes.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: The same splits where no two white-space characters meet; without the look-ahead it runs half as fast again.
-PLAIN_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s"""
 DOCUMENTS_PER_BLOCK = 500
 
 
-def read_ranks(path: str) -> dict[bytes, int]:
-    """Byte strings and ids of a byte-level BPE vocabulary, one base64 token and id a line."""
-    with open(path, "rb") as lines:
-        return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-
-
-def token_pieces(docs: DataFrame, ranks: dict[bytes, int], length: int = 1024, end_id: int = 2) -> DataFrame:
+def token_pieces(docs: DataFrame, vocabulary: Vocabulary, length: int = 1024, end_id: int = 2) -> DataFrame:
     """Token ids of each document, cut into pieces of at most ``length`` ids.
 
     Returns ``doc_id, piece, start, length, ids``: ``ids`` holds little-endian unsigned
@@ -49,19 +37,14 @@ def token_pieces(docs: DataFrame, ranks: dict[bytes, int], length: int = 1024, e
 
     def cut(batches: Iterator) -> Iterator:
         import pyarrow as pa
-        import tiktoken
 
-        full, plain = (tiktoken.Encoding("documents", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
-                       for pattern in (SPLIT_PATTERN, PLAIN_PATTERN))
-        meet = re.compile(r"\s\s").search
+        encode = vocabulary.encoder()
         for batch in batches:
             for at in range(0, batch.num_rows, DOCUMENTS_PER_BLOCK):
                 block = batch.slice(at, DOCUMENTS_PER_BLOCK)
                 source, piece, start, size, ids = [], [], [], [], []
                 for row, text in enumerate(block.column(1).to_pylist()):
-                    text = text or ""
-                    tokens = (full if meet(text) else plain).encode_ordinary(text)
-                    tokens.append(end_id)
+                    tokens = [*encode(text), end_id]
                     packed = array("I", tokens).tobytes()
                     cuts = [0, *range(len(tokens) % length or length, len(tokens) + 1, length)]
                     for k, (a, b) in enumerate(zip(cuts, cuts[1:], strict=False)):
@@ -144,8 +127,7 @@ def pack(pieces: DataFrame, capacity: int = 1024, most_open: int = 4096) -> Data
 
 def packed_digest(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Where each piece of each document lies, with a checksum in place of its ids."""
-    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
-    pieces = token_pieces(docs, read_ranks(os.path.join(folder, "byte_bpe_50k.tiktoken")))
+    pieces = token_pieces(docs, read_vocabulary(tokenizer_dir))
     return pack(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")))
 
 
