@@ -16,12 +16,12 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from tonearm.llm.schemas import as_batches, extended, rows_of
 from tonearm.llm.tokens import Vocabulary, read_vocabulary
 from tonearm.sources.tables import read_table
 
-ROWS_PER_BATCH = 2000
-
 
 @dataclass
 class Piece:
@@ -107,44 +107,30 @@ def pack_tokens(docs: DataFrame, vocabulary: Vocabulary, capacity: int = 2048, e
     as often as they occur; an empty table gives no rows; other columns are ignored.
     """
 
+    number = T.LongType()
+    schema = extended(docs.select("doc_id").schema, start=number, length=number, ids=T.BinaryType(), doc_tokens=number,
+                      sequence_id=number, offset=number)
+
     def pack(batches: Iterator) -> Iterator:
-        import pyarrow as pa
         from pyspark import TaskContext
 
         encode = vocabulary.encoder()
-        first = TaskContext.get().partitionId() << 36
 
         def documents() -> Iterator[Piece]:
-            for batch in batches:
-                for doc_id, text in zip(batch.column(0), batch.column(1), strict=True):
-                    ids = array("I", [*encode(text.as_py()), end_id])
-                    yield Piece(doc_id.as_py(), 0, ids, len(ids))
-
-        def as_batch(rows: list[tuple]):
-            return pa.RecordBatch.from_arrays(
-                [pa.array(column, kind) for column, kind in zip(zip(*rows, strict=True), kinds, strict=True)], names=names)
-
-        names = ["doc_id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset"]
-        kinds = [arrow_id, pa.int64(), pa.int64(), pa.binary(), pa.int64(), pa.int64(), pa.int64()]
-        rows = []
-        for number, sequence in enumerate(packed(documents(), capacity), start=first):
-            offset = 0
-            for piece in sequence.pieces:
-                rows.append((piece.doc_id, piece.start, len(piece.ids), piece.ids.tobytes(), piece.doc_tokens, number, offset))
-                offset += len(piece.ids)
-            if len(rows) >= ROWS_PER_BATCH:
-                yield as_batch(rows)
-                rows = []
-        if rows:
-            yield as_batch(rows)
-
-    from pyspark.sql.pandas.types import to_arrow_type
-
-    id_type = docs.schema["doc_id"].dataType
-    arrow_id = to_arrow_type(id_type)
-    return docs.select("doc_id", "text").mapInArrow(
-        pack, f"doc_id {id_type.simpleString()}, start bigint, length bigint, ids binary, doc_tokens bigint, "
-              "sequence_id bigint, offset bigint")
+            for doc_id, text in rows_of(batches):
+                ids = array("I", [*encode(text), end_id])
+                yield Piece(doc_id, 0, ids, len(ids))
+
+        def placed() -> Iterator[tuple]:
+            for number, sequence in enumerate(packed(documents(), capacity), start=TaskContext.get().partitionId() << 36):
+                offset = 0
+                for piece in sequence.pieces:
+                    yield piece.doc_id, piece.start, len(piece.ids), piece.ids.tobytes(), piece.doc_tokens, number, offset
+                    offset += len(piece.ids)
+
+        yield from as_batches(placed(), schema)
+
+    return docs.select("doc_id", "text").mapInArrow(pack, schema)
 
 
 def pack_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
