@@ -6,6 +6,8 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+from tonearm.operators import plays as P
+from tonearm.operators.fold_in import fold_in
 from tonearm.plans import listening, serving
 from tonearm.plans.recommender import train_recommender
 from tonearm.sources.model_store import load_model, model_exists, save_model
@@ -125,3 +127,45 @@ def test_new_histories_extend_the_encoded_tables(spark, sf_small, scratch):
     songs = spark.read.parquet(f"{scratch}/plays/song_ids")
     assert songs.agg(F.max("song_idx") + 1, F.count_distinct("song_id")).first() == (songs.count(), songs.count())
     assert spark.read.parquet(f"{scratch}/plays/plays").count() == before + new.count()
+
+
+def test_a_known_listeners_training_ratings_give_back_their_factors(spark, sf_small, model_dir):
+    stored = load_model(spark, model_dir)
+    train = listening.holdout_split(spark, sf_small).where("split = 'train'")
+    ratings = P.encode_plays(train, stored.users, stored.songs).select(
+        "user_idx", "song_idx", P.binary_rating(F.col("play_count")).alias("rating"))
+    solved = {r.user_idx: r.features for r in fold_in(ratings, stored.model, 0.1, 1.0, "user_idx").collect()}
+    saved = {r.id: r.features for r in stored.model.userFactors.collect()}
+    assert set(solved) == set(saved)
+    assert all(solved[i] == pytest.approx(saved[i], abs=2e-4) for i in saved)
+
+
+def test_lists_for_listeners_the_model_does_not_know(spark, sf_small, model_dir, factors, titled):
+    users, songs = factors
+    history = spark.read.parquet(f"{sf_small}/listener_history.parquet").collect()
+    played, liked = defaultdict(set), set()
+    for r in history:
+        if r.user_id not in users:
+            played[r.user_id].add(r.song_id)
+            if r.song_id in songs and (r.play_count or 0) >= 3:
+                liked.add(r.user_id)
+    found = lists(serving.recommend_for_new_listeners(spark, sf_small, model_dir, n=6).collect(), "user_id", "song_id", "score")
+    assert set(found) == set(played) and liked
+    for user, best in found.items():
+        open_songs = sorted(set(songs) & titled - played[user])
+        assert len(best) == min(6, len(open_songs)) and {song for song, _ in best} <= set(open_songs)
+        assert [score for _, score in best] == sorted((score for _, score in best), reverse=True)
+        if user not in liked:
+            assert best == [(song, 0.0) for song in open_songs[:6]]
+
+
+def test_retraining_keeps_the_better_model_and_every_id(spark, sf_small, model_dir, scratch):
+    before = load_model(spark, model_dir)
+    save_model(before.model, before.users, before.songs, scratch, before.trials)
+    saved, retrained = serving.retrain_recommender(spark, sf_small, scratch).collect()
+    assert (saved.model, retrained.model) == ("saved", "retrained") and saved.is_kept != retrained.is_kept
+    assert retrained.is_kept == (retrained.test_rmse < saved.test_rmse) and retrained.n_train > saved.n_train
+    assert (saved.n_test, saved.n_scored) == (retrained.n_test, retrained.n_scored) and 0 < saved.n_scored <= saved.n_test
+    after = load_model(spark, scratch)
+    assert before.users.exceptAll(after.users).isEmpty() and before.songs.exceptAll(after.songs).isEmpty()
+    assert (after.users.count() > before.users.count()) == retrained.is_kept

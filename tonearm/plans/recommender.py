@@ -299,18 +299,19 @@ def score_holdout_pairs(spark: SparkSession, tables_dir: str, seed: int = 42) ->
 
 
 def save_reload_model(spark: SparkSession, tables_dir: str, model_dir: str | None = None, seed: int = 42) -> DataFrame:
-    """Fit, save with dictionaries, restore, and score the test rows with both models.
+    """Save the winner of the search with its dictionaries, restore it, and score the test rows with both.
 
     Returns ``user_id, song_id, fitted_score, restored_score`` for each distinct test pair
-    the model can score; serving from the stored folder must reproduce the fitted scores
+    the model can score; serving from the stored folder must reproduce the winner's scores
     exactly.
     """
-    ratings, users, songs = encoded_ratings(spark, tables_dir, "binary", seed)
-    model = A.fit(ratings.where(F.col("split") == "train"), DEFAULT_FIT, seed)
-    path = save_model(model, users, songs, model_dir or work_path(spark, "models", "saved", unique=True))
+    winner = saved_model(spark, tables_dir)
+    path = save_model(winner.model, winner.users, winner.songs, model_dir or work_path(spark, "models", "saved", unique=True),
+                      winner.trials)
     stored = load_model(spark, path)
-    test = ratings.where(F.col("split") == "test").select("user_idx", "song_idx").distinct()
-    fitted = model.transform(test).withColumnRenamed("prediction", "fitted_score")
+    test = P.holdout_split(_valid(spark, tables_dir), seed).where(F.col("split") == "test")
+    test = P.encode_plays(test, winner.users, winner.songs).select("user_idx", "song_idx").distinct()
+    fitted = winner.model.transform(test).withColumnRenamed("prediction", "fitted_score")
     restored = stored.model.transform(test).withColumnRenamed("prediction", "restored_score")
     both = fitted.join(restored, ["user_idx", "song_idx"]).where(~F.isnan("fitted_score"))
     named = both.join(stored.users, "user_idx").join(stored.songs, "song_idx")
@@ -325,23 +326,30 @@ def saved_model(spark: SparkSession, tables_dir: str, model_dir: str | None = No
     return load_model(spark, model_dir)
 
 
-def rank_titled_songs(stored: StoredModel, tracks: DataFrame, played: DataFrame, n: int,
-                      listeners: DataFrame | None = None) -> DataFrame:
-    """``user_id, rank, song_id, title, score``: the N best titled songs of the model not in
-    ``played`` (``user_idx, song_idx``), for all its listeners or those in ``listeners`` (``user_idx``)."""
+def rank_songs_for(users: DataFrame, stored: StoredModel, tracks: DataFrame, played: DataFrame, n: int) -> DataFrame:
+    """``user_id, rank, song_id, title, score``: the N best titled songs of the model for listeners given as
+    ``user_id, features``, without those in ``played`` (``user_id, song_idx``)."""
     candidates = (
         stored.model.itemFactors.select(F.col("id").alias("song_idx"), "features")
         .join(stored.songs, "song_idx").join(C.song_titles(tracks), "song_id")
     )
+    ranked = top_unseen(users, candidates.select("song_idx", "features"), played, n, song_key="song_idx")
+    return ranked.join(candidates.select("song_idx", "song_id", "title"), "song_idx").select(
+        "user_id", "rank", "song_id", "title", "score")
+
+
+def rank_titled_songs(stored: StoredModel, tracks: DataFrame, played: DataFrame, n: int,
+                      listeners: DataFrame | None = None) -> DataFrame:
+    """As :func:`rank_songs_for`, for all listeners of the model or those in ``listeners`` (``user_idx``);
+    ``played`` has ``user_idx, song_idx``."""
     users = stored.model.userFactors.select(F.col("id").alias("user_idx"), "features")
     if listeners is not None:
         users = users.join(listeners, "user_idx", "left_semi")
-    ranked = top_unseen(users, candidates.select("song_idx", "features"), played, n, user_key="user_idx", song_key="song_idx")
-    return (
-        ranked.join(stored.users, "user_idx")
-        .join(candidates.select("song_idx", "song_id", "title"), "song_idx")
-        .select("user_id", "rank", "song_id", "title", "score")
-    )
+    # the dense ids are shorter to shuffle than the listeners' own
+    ranked = rank_songs_for(users.withColumnRenamed("user_idx", "user_id"), stored, tracks,
+                            played.withColumnRenamed("user_idx", "user_id"), n)
+    return ranked.withColumnRenamed("user_id", "user_idx").join(stored.users, "user_idx").select(
+        "user_id", "rank", "song_id", "title", "score")
 
 
 def recommend_unseen_songs(spark: SparkSession, tables_dir: str, model_dir: str | None = None, n: int = 20,
