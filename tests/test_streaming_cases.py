@@ -1,7 +1,11 @@
 """Streaming jobs survive a stop: a second run over new files loses and repeats nothing."""
 
+import datetime as dt
+import json
+from collections import defaultdict
 
 from tonearm.sources import listening_text as LT
+from tonearm.streaming import feed
 from tonearm.streaming import jobs as J
 
 
@@ -59,3 +63,42 @@ def test_story_upsert_stream_resumes(spark, scratch):
 
     rows = StoryTable(spark, table).read().collect()
     assert len(rows) == 1 and rows[0].points == 8 and rows[0].fetch_id == 3
+
+
+def _fetch(fetch_id, cursor, minutes, stories=None):
+    """A made-up fetch; without stories it failed."""
+    hits = [{"objectID": i, "created_at_i": at, "title": f"{i}, {at}"} for i, at in stories or []]
+    when = dt.datetime(2018, 1, 1) + dt.timedelta(minutes=minutes)
+    return (fetch_id, 1, 0, cursor, when, 502 if stories is None else 200, json.dumps({"nbHits": len(hits), "hits": hits}))
+
+
+def test_story_streams_count_late_and_repeated_stories_across_a_stop(spark, scratch):
+    late = [("a", 3599), ("b", 7200), ("b", 7200), (None, 5), ("c", None)]
+    files = [[_fetch(1, 9000, 0, [("x", 9000), ("y", 10799)])], [_fetch(2, 8000, 5, late), _fetch(3, 7000, 6, [])],
+             [_fetch(4, 6000, 7, [("a", 3599), ("d", 0), ("x", 9000), ("x", 3600)])]]
+    source = f"{scratch}/in"
+    for i, rows in enumerate(files):
+        spark.createDataFrame(rows, J.PAGE_SCHEMA).write.parquet(f"{source}/{i}")
+        if i != 1:  # two files arrive before the second run
+            feed.story_hour_stream(spark, f"{source}/*", f"{scratch}/hours", f"{scratch}/hours-state", max_files_per_trigger=1)
+            J.story_hit_stream(spark, f"{source}/*", f"{scratch}/hits", f"{scratch}/hits-state", max_files_per_trigger=1)
+    counted = defaultdict(set)
+    for story, at in [("x", 9000), ("y", 10799), ("a", 3599), ("b", 7200), ("d", 0), ("x", 3600)]:
+        counted[at // 3600].add(story)
+    found = feed.read_story_hours(spark, f"{scratch}/hours").selectExpr("unix_seconds(hour) div 3600", "n_stories").collect()
+    assert [tuple(r) for r in found] == [(hour, len(counted[hour])) for hour in sorted(counted, reverse=True)]
+    assert spark.read.parquet(f"{scratch}/hits").count() == 2 + 5 + 4
+
+
+def test_repairs_match_in_any_order_and_across_a_stop(spark, scratch):
+    day = 24 * 60
+    fetches = [_fetch(1, 100, 0), _fetch(2, 100, 5), _fetch(3, 100, 5, [("a", 1)]), _fetch(4, 100, 9, [("a", 1)]), _fetch(5, 100, 9, []),
+               _fetch(6, 200, 0), _fetch(7, 200, day, []), _fetch(8, 300, 0), _fetch(9, 300, day + 1, []), _fetch(10, 400, 3)]
+    expected = {1: 3, 2: 4, 6: 7, 8: None, 10: None}
+    for name, order in {"in order": fetches, "backwards": fetches[::-1]}.items():
+        source, out, state = (f"{scratch}/{name}/{part}" for part in ("in", "out", "state"))
+        for i in range(0, len(order), 3):
+            spark.createDataFrame(order[i:i + 3], J.PAGE_SCHEMA).write.parquet(f"{source}/{i}")
+            feed.fetch_repair_stream(spark, f"{source}/*", out, state)
+        feed.fetch_repair_stream(spark, f"{source}/*", out, state)
+        assert {r.fetch_id: r.repaired_by for r in feed.read_fetch_repairs(spark, out).collect()} == expected, name

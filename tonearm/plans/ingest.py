@@ -8,6 +8,7 @@ from pyspark.sql import types as T
 
 from tonearm.functions.parse import INT_MAX
 from tonearm.operators import plays as P
+from tonearm.operators.reach import reach, summarise
 from tonearm.plans.listening import BINARY_FEEDBACK_SQL, DENSE_SONG_IDS_SQL, ENCODED_PLAYS_SQL, PLAY_COLUMNS
 from tonearm.session import work_path
 from tonearm.sources import listening_text as LT
@@ -109,3 +110,18 @@ def parse_song_mapping_lines(spark: SparkSession, tables_dir: str, out_path: str
     LT.write_lines(songs.select(LT.song_mapping_line().alias("line")), out_path)
     song_id, song_idx = LT.parse_song_mapping(F.col("line"))
     return LT.read_lines(spark, out_path).select(song_id.alias("song_id"), song_idx.alias("song_idx"))
+
+
+def listeners_reached_by_delivery(spark: SparkSession, tables_dir: str, summary_dir: str | None = None) -> DataFrame:
+    """Estimated distinct listeners on the valid lines of each delivered file, and of all files up to it by name.
+
+    A summary of a few kilobytes for each file is added to ``summary_dir``, by default a fresh folder of the shared work
+    area. The counts come from all summaries there, so a later delivery is counted together with earlier
+    ones without their lines. Adding the same lines again changes nothing.
+    """
+    classified = LT.classify_lines(read_table(spark, tables_dir, "triplet_lines", LINE_COLUMNS))
+    heard = classified.select("source_file", F.when(F.col("reason").isNull(), F.col("user_id")).alias("user_id"))
+    summary_dir = summary_dir or work_path(spark, "listener_summaries", unique=True)
+    summarise(heard, "source_file", "user_id").write.mode("append").parquet(summary_dir)
+    counted = reach(spark.read.parquet(summary_dir), "source_file")
+    return counted.select("source_file", F.col("reached").alias("n_listeners"), F.col("reached_so_far").alias("n_listeners_so_far"))

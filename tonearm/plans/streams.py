@@ -7,9 +7,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tonearm.plans.ingest import INGEST_TRIPLET_LINES_SQL
-from tonearm.plans.stories import UPSERT_STORY_SNAPSHOTS_SQL, _CLEAN_TITLE_SQL, _LOCAL_TIME_SQL, STORY_HITS_SQL
+from tonearm.plans.stories import (
+    _CLEAN_TITLE_SQL,
+    _LOCAL_TIME_SQL,
+    STORY_HITS_SQL,
+    UPSERT_STORY_SNAPSHOTS_SQL,
+    USABLE_FETCHES_SQL,
+)
 from tonearm.session import work_path
 from tonearm.sources.story_table import StoryTable
+from tonearm.streaming import feed
 from tonearm.streaming import jobs as J
 
 
@@ -79,3 +86,36 @@ def stream_story_upsert(spark: SparkSession, tables_dir: str, table_path: str |
     J.story_upsert_stream(spark, table_stream_source(tables_dir, "story_pages"), table_path,
                           checkpoint or f"{run}/checkpoint")
     return StoryTable(spark, table_path).read()
+
+
+STREAM_STORIES_PER_HOUR_SQL = f"""
+SELECT to_timestamp(created_at_i - created_at_i % 3600) AS hour, count(DISTINCT objectID) AS n_stories
+FROM ({STORY_HITS_SQL}) WHERE objectID IS NOT NULL AND created_at_i IS NOT NULL GROUP BY ALL
+"""
+
+
+def stream_stories_per_hour(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                            checkpoint: str | None = None) -> DataFrame:
+    """Stories created in each hour, counted over a stream of responses; late stories still count."""
+    run = work_path(spark, "streams", "stories_per_hour", unique=True)
+    out_dir = out_dir or f"{run}/out"
+    feed.story_hour_stream(spark, table_stream_source(tables_dir, "story_pages"), out_dir, checkpoint or f"{run}/checkpoint")
+    return feed.read_story_hours(spark, out_dir)
+
+
+STREAM_FETCH_REPAIRS_SQL = f"""
+WITH u AS ({USABLE_FETCHES_SQL}), f AS (SELECT * FROM story_pages WHERE fetch_id NOT IN (SELECT fetch_id FROM u))
+SELECT f.fetch_id, f.cursor_before, f.fetched_at AS failed_at, arg_min(u.fetch_id, (u.fetched_at, u.fetch_id)) AS repaired_by,
+       min(u.fetched_at) AS repaired_at
+FROM f LEFT JOIN u ON u.cursor_before = f.cursor_before AND u.fetched_at > f.fetched_at AND u.fetched_at <= f.fetched_at + INTERVAL 24 HOUR
+GROUP BY f.fetch_id, f.cursor_before, f.fetched_at
+"""
+
+
+def stream_fetch_repairs(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                         checkpoint: str | None = None, hours: int = 24) -> DataFrame:
+    """Failed fetches with the later fetch that made them good, matched over a stream; open ones have none."""
+    run = work_path(spark, "streams", "fetch_repairs", unique=True)
+    out_dir = out_dir or f"{run}/out"
+    feed.fetch_repair_stream(spark, table_stream_source(tables_dir, "story_pages"), out_dir, checkpoint or f"{run}/checkpoint", hours)
+    return feed.read_fetch_repairs(spark, out_dir)

@@ -34,14 +34,19 @@ def page_schema(hit_fields: list[str] | None = None) -> T.StructType:
     ])
 
 
-def decode_pages(pages: DataFrame, hit_fields: list[str] | None = None) -> DataFrame:
-    """Usable fetches with their decoded page in column ``page`` (``nbHits``, ``hits``)."""
+def parse_pages(pages: DataFrame, hit_fields: list[str] | None = None) -> DataFrame:
+    """Every fetch with its decoded page in column ``page`` (``nbHits``, ``hits``) and whether it ``is_usable``."""
     # read as the only element of an array: text after the object, or a second one, is then an error
     one = F.from_json(F.concat(F.lit("["), "body", F.lit("]")), T.ArrayType(page_schema(hit_fields)),
                       {"mode": "PERMISSIVE", "allowSingleQuotes": "false"})
     parsed = pages.withColumn("_pages", one).withColumn("page", F.get("_pages", F.lit(0)))
     usable = (F.col("http_status") == 200) & (F.size("_pages") == 1) & F.col("page.hits").isNotNull()
-    return parsed.where(usable).drop("body", "_pages")
+    return parsed.withColumn("is_usable", F.coalesce(usable, F.lit(False))).drop("body", "_pages")
+
+
+def decode_pages(pages: DataFrame, hit_fields: list[str] | None = None) -> DataFrame:
+    """Usable fetches with their decoded page in column ``page`` (``nbHits``, ``hits``)."""
+    return parse_pages(pages, hit_fields).where("is_usable").drop("is_usable")
 
 
 def explode_hits(decoded: DataFrame, keep: list[str]) -> DataFrame:

@@ -14,7 +14,7 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter
 
 from tonearm.functions.text import clean_title
 from tonearm.functions.time import local_time
@@ -37,7 +37,9 @@ def read_stream(spark: SparkSession, source: str, schema: str, max_files_per_tri
     return reader.parquet(source)
 
 
-def _run(query: StreamingQuery) -> None:
+def run_to_end(writer: DataStreamWriter) -> None:
+    """Process everything that has arrived, then stop; a failed batch raises."""
+    query = writer.trigger(availableNow=True).start()
     query.awaitTermination()
     error = query.exception()
     if error is not None:
@@ -60,9 +62,8 @@ def validate_line_stream(spark: SparkSession, source: str, out_dir: str, checkpo
         finally:
             batch.unpersist()
 
-    query = (classified.writeStream.foreachBatch(write_batch)
-             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
-    _run(query)
+    run_to_end(classified.writeStream.foreachBatch(write_batch)
+              .option("checkpointLocation", checkpoint))
 
 
 def read_validated(spark: SparkSession, out_dir: str, outcome: str = "valid") -> DataFrame:
@@ -94,9 +95,8 @@ def count_line_stream(spark: SparkSession, source: str, out_dir: str, checkpoint
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{out_dir}/batch_id={batch_id}")
 
-    query = (counts.writeStream.outputMode("update").foreachBatch(write_batch)
-             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
-    _run(query)
+    run_to_end(counts.writeStream.outputMode("update").foreachBatch(write_batch)
+              .option("checkpointLocation", checkpoint))
 
 
 def read_counts(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -123,9 +123,8 @@ def story_hit_stream(spark: SparkSession, source: str, out_dir: str, checkpoint:
         clean_title(F.col("title")).alias("title"), "url", "points", "num_comments", "author",
         local_time(F.col("created_at_i")).alias("created_at"),
     )
-    query = (rows.writeStream.format("parquet").option("path", out_dir)
-             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
-    _run(query)
+    run_to_end(rows.writeStream.format("parquet").option("path", out_dir)
+              .option("checkpointLocation", checkpoint))
 
 
 def story_upsert_stream(spark: SparkSession, source: str, table_path: str, checkpoint: str,
@@ -140,6 +139,5 @@ def story_upsert_stream(spark: SparkSession, source: str, table_path: str, check
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
         table.merge(batch, part=f"s{stream_tag}b{batch_id}")
 
-    query = (hits.writeStream.foreachBatch(merge_batch)
-             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
-    _run(query)
+    run_to_end(hits.writeStream.foreachBatch(merge_batch)
+              .option("checkpointLocation", checkpoint))
