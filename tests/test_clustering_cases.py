@@ -122,3 +122,56 @@ def test_scores_and_terms_of_a_run_are_tables(spark, sf_small):
     terms = clustering_terms(run).orderBy("cluster", "position").collect()
     assert [(r.cluster, r.position) for r in terms] == [(k, p) for k in range(len(run.centres)) for p in range(1, 11)]
     assert all(a.weight >= b.weight >= 0 for a, b in zip(terms, terms[1:]) if a.cluster == b.cluster)
+
+
+def test_late_posts_shape_the_centres(spark):
+    # made-up posts of two topics that are settled at once; a third only comes in the last batches
+    ids = spark.range(240).withColumnRenamed("id", "doc_id")
+    late = {r.doc_id for r in KM.batch_positions(ids, 20, seed=3).where("batch >= 7").collect()}
+    rows = [(i, 2 if i in late else i % 2, 1.0) for i in range(240)]
+    weights = spark.createDataFrame(rows, "doc_id long, feature int, weight double")
+    _, centres = KM.minibatch_kmeans(weights, ids, 2, 3, batch_size=20, init_size=100, seed=3)
+    # one centre has taken all the late posts besides half of the others
+    assert centres[:, 2].max() == pytest.approx(100 / (100 + 70), abs=0.05)
+
+
+def test_latent_jobs_match_numpy_above_and_below_the_rank(spark, sf_small):
+    from tonearm.plans.clustering import lsa_explained_variance, lsa_projection
+    from tonearm.plans.corpus import tfidf_vectors
+
+    docs = sorted(r.doc_id for r in spark.read.parquet(f"{sf_small}/corpus_docs.parquet").select("doc_id").collect())
+    cells = tfidf_vectors(spark, sf_small).collect()
+    terms = {t: j for j, t in enumerate(sorted({r.term for r in cells}))}
+    x = np.zeros((len(docs), len(terms)))
+    for r in cells:
+        x[docs.index(r.doc_id), terms[r.term]] = r.weight
+    _, s, vt = np.linalg.svd(x, full_matrices=False)
+    rank = int((s > 1e-9 * s[0]).sum())
+    for c in (3, len(docs)):
+        kept = min(c, rank)
+        v = vt[:kept].T * np.sign(vt[np.arange(kept), np.abs(vt[:kept]).argmax(axis=1)])
+        raw = x @ v
+        expected = raw / np.maximum(np.linalg.norm(raw, axis=1, keepdims=True), 1e-300)
+        got = np.zeros((len(docs), c))
+        rows = lsa_projection(spark, sf_small, c).collect()
+        for r in rows:
+            got[docs.index(r.doc_id), r.component] = r.value
+        assert len(rows) == len(docs) * c and np.abs(got[:, kept:]).max(initial=0) < 1e-5
+        # the cosines between posts don't depend on how directions of equal weight are turned
+        assert np.allclose(got @ got.T, expected @ expected.T, atol=1e-5)
+        share = lsa_explained_variance(spark, sf_small, c).first()
+        assert share.explained_variance == pytest.approx(raw.var(axis=0).sum() / x.var(axis=0).sum(), abs=1e-6)
+
+
+def test_runs_write_their_posts_and_scores(spark, sf_small, scratch):
+    from tonearm.plans.clustering import cluster_corpus_scores, hashed_cluster_corpus
+    from tonearm.plans.corpus import select_categories
+
+    selected = sorted((r.doc_id, r.label) for r in select_categories(spark, sf_small).collect())
+    scores = cluster_corpus_scores(spark, sf_small, f"{scratch}/words").collect()
+    posts = hashed_cluster_corpus(spark, sf_small, f"{scratch}/hashed").collect()
+    for run, clusters in (("words", scores[0].n_clusters), ("hashed", len({r[1] for r in selected}))):
+        written = spark.read.parquet(f"{scratch}/{run}/posts").collect()
+        assert sorted((r.doc_id, r.label) for r in written) == selected and {r.cluster for r in written} <= set(range(clusters))
+        assert spark.read.parquet(f"{scratch}/{run}/scores").first().n_posts == len(selected)
+    assert sorted(map(tuple, posts)) == sorted(map(tuple, written)) and len(scores) == 1

@@ -97,3 +97,51 @@ def test_top_unseen_edge_cases(spark):
     assert top_unseen(users.where("user_id = 'u1'"), songs.where("song_id = 's1'"), played).collect() == []
     got = sorted(tuple(r) for r in top_unseen(users, songs, played).collect())
     assert got == [("u1", 1, "s2", 2.0), ("u2", 1, "s1", 0.0), ("u2", 2, "s2", 0.0)]
+
+
+@pytest.fixture(scope="module")
+def counted(spark, sf_small, tmp_path_factory):
+    from tonearm.plans.recommender import train_count_recommender
+
+    path = str(tmp_path_factory.mktemp("counts"))
+    return path, train_count_recommender(spark, sf_small, path).collect()
+
+
+def test_the_count_search_covers_its_grid_and_is_compared_with_the_mean(spark, sf_small, counted):
+    from tonearm.plans.listening import mean_baseline_rmse
+
+    _, trials = counted
+    assert [(t.rank, t.reg, t.iters, t.alpha) for t in trials] == [
+        (rank, reg, 5, alpha) for rank in (5, 10) for reg in (0.01, 0.1, 1.0) for alpha in (0.1, 10.0)]
+    best, = (t for t in trials if t.is_best)
+    assert best.validation_rmse == min(t.validation_rmse for t in trials)
+    baseline = mean_baseline_rmse(spark, sf_small).where("mode = 'counts'").first().test_rmse
+    assert best.baseline_rmse == pytest.approx(baseline)
+    assert best.improvement_pct == pytest.approx((baseline - best.test_rmse) / baseline * 100)
+    assert all(t.test_rmse is None and t.improvement_pct is None for t in trials if not t.is_best)
+
+
+def test_the_binary_preset():
+    assert [(t.rank, t.reg, t.iters, t.alpha) for t in A.grid("binary")] == [
+        (rank, reg, iters, alpha) for rank in (5, 10) for reg in (0.1, 0.01) for iters in (5, 10) for alpha in (0.01, 0.1)]
+
+
+def test_report_lines_follow_the_ranked_lists(spark, sf_small, counted):
+    from tonearm.plans.recommender import recommend_unseen_songs, recommendation_report_lines
+
+    titles = {(r.user_id, r["rank"]): r.title for r in recommend_unseen_songs(spark, sf_small, counted[0], 12).collect()}
+    lines = {(r.user_id, r["rank"]): r.line for r in recommendation_report_lines(spark, sf_small, counted[0], 12).collect()}
+    assert lines == {(user, rank): f"{rank:2d}: {title}" for (user, rank), title in titles.items()}
+
+
+def test_held_out_pairs_are_scored_once_each_by_their_factors(spark, sf_small):
+    from tonearm.plans.listening import binary_feedback, holdout_split
+    from tonearm.plans.recommender import als_implicit_fit, score_holdout_pairs
+
+    factors = {(r.side, r.idx): np.array(r.features) for r in als_implicit_fit(spark, sf_small).collect()}
+    scored = score_holdout_pairs(spark, sf_small).collect()
+    rated = {(r.user_idx, r.song_idx, r.rating) for r in binary_feedback(spark, sf_small).collect()}
+    assert {(r.user_idx, r.song_idx, r.rating) for r in scored} <= rated and 0 < len(scored)
+    assert len(scored) <= holdout_split(spark, sf_small).where("split = 'test'").count()
+    for r in scored[:500]:
+        assert r.score == pytest.approx(float(factors["user", r.user_idx] @ factors["song", r.song_idx]), abs=1e-4)

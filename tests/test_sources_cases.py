@@ -240,3 +240,15 @@ def test_a_damaged_story_table_raises_and_a_missing_one_is_empty(spark, tmp_path
     (tmp_path / "bad" / "part-0.parquet").write_text("not parquet")
     with pytest.raises(Exception, match="(?i)parquet"):
         StoryTable(spark, f"{tmp_path}/bad").read().count()
+
+
+def test_rows_left_out_by_permissive_reading_are_told_with_a_reason(spark, scratch):
+    # made-up lines: two good ones, one short of a field, one with a word for a count
+    lines = ["u1|SO1|3", "u2|SO2", "u3|SO3|many", "u4|SO4|0"]
+    spark.createDataFrame([(line,) for line in lines], "value string").coalesce(1).write.text(f"{scratch}/plays")
+    kept = LT.read_delimited_plays(spark, f"{scratch}/plays", sep="|", strict=False)
+    rejected = LT.rejected_plays(spark, f"{scratch}/plays", sep="|").collect()
+    assert sorted(r.user_id for r in kept.collect()) == ["u1", "u4"]
+    assert sorted((r.line, r.reason) for r in rejected) == [
+        ("u2|SO2", "wrong number of fields"), ("u3|SO3|many", "count not a number in range")]
+    assert all(r.source_file.startswith("file:") for r in rejected)

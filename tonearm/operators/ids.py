@@ -24,10 +24,10 @@ def distinct_keys(df: DataFrame, key: str) -> DataFrame:
     return df.select(key).where(F.col(key).isNotNull()).distinct()
 
 
-def dense_ids(df: DataFrame, key: str, id_col: str, num_partitions: int | None = None) -> DataFrame:
+def dense_ids(df: DataFrame, key: str, id_col: str, num_partitions: int | None = None, id_type: str = "int") -> DataFrame:
     """Map each distinct ``key`` one-to-one onto 0..n-1 in ascending code-point order.
 
-    Returns ``key, id_col (int)``. The result is materialised, so later joins read a
+    Returns ``key, id_col``, of ``id_type`` int or long. The result is materialised, so later joins read a
     fixed dictionary.
     """
     spark = df.sparkSession
@@ -51,7 +51,7 @@ def dense_ids(df: DataFrame, key: str, id_col: str, num_partitions: int | None =
         (F.sum("_n").over(Window.orderBy("_part")) - F.col("_n")).alias("_offset"),
     )
     return ranged.join(F.broadcast(offsets), "_part").select(
-        key, (F.col("_offset") + local_pos).cast("int").alias(id_col)
+        key, (F.col("_offset") + local_pos).cast(id_type).alias(id_col)
     )
 
 

@@ -156,19 +156,18 @@ def batch_positions(ids: DataFrame, batch_size: int, seed: int = 42, id_col: str
     Positions come from the range-partitioned dense numbering, not a single-task sort.
     """
     keyed = ids.select(id_col, F.struct(hash_order_key(seed, id_col).alias("u"), F.col(id_col).alias("id")).alias("_order"))
-    positions = dense_ids(keyed, "_order", "_pos")
+    positions = dense_ids(keyed, "_order", "_pos", id_type="long")
     return positions.select(F.col("_order.id").alias(id_col), F.floor(F.col("_pos") / batch_size).cast("int").alias("batch"))
 
 
 def minibatch_kmeans(weights: DataFrame, ids: DataFrame, k: int, size: int, batch_size: int = 1000,
                      init_size: int = 1000, seed: int = 42, batches_path: str | None = None,
-                     id_col: str = "doc_id", settled: float = 0.01, calm_steps: int = 3) -> tuple[DataFrame, np.ndarray]:
+                     id_col: str = "doc_id") -> tuple[DataFrame, np.ndarray]:
     """Mini-batch k-means, then a final pass assigning every id to its nearest centre.
 
     Spark ML's k-means over the first ``init_size`` ids in seeded-hash order gives the first
-    centres. Batches follow the same order until no centre has moved by more than
-    ``settled`` for ``calm_steps`` steps in a row, or all ids were used. A centre moves less
-    the more members it has absorbed, so the number of steps doesn't grow with the corpus.
+    centres. Batches then follow the same order until every id was used once, so posts that come late shape
+    the centres as much as early ones. Batches run one after another: give a large corpus larger ones.
     Each step reads only its batch: the batched table, which also holds the ids without
     entries, is written sorted by batch, and row-group statistics skip the rest.
     """
@@ -179,7 +178,7 @@ def minibatch_kmeans(weights: DataFrame, ids: DataFrame, k: int, size: int, batc
         batched.repartitionByRange("batch").sortWithinPartitions("batch").write.mode("overwrite").parquet(batches_path)
         batched = spark.read.parquet(batches_path)
     first = ids.select(id_col, hash_order_key(seed, id_col).alias("_u")).orderBy("_u", id_col).limit(init_size).select(id_col)
-    centres, absorbed, calm = np.zeros((k, size)), np.zeros(k), 0
+    centres, absorbed = np.zeros((k, size)), np.zeros(k)
     sample = to_sparse_vectors(weights.join(first, id_col, "left_semi"), first, size, id_col).cache()
     if k > 1 and not sample.isEmpty():
         found = np.vstack(KMeans(k=k, seed=seed, featuresCol="features").fit(sample).clusterCenters())
@@ -188,10 +187,6 @@ def minibatch_kmeans(weights: DataFrame, ids: DataFrame, k: int, size: int, batc
     last = positions.agg(F.max("batch")).first()[0]
     for b in range(0 if last is None else last + 1):
         batch = batched.where(F.col("batch") == b)
-        before = centres
         centres, absorbed = minibatch_step(batch.where("feature is not null").select(id_col, "feature", "weight"),
                                            batch.select(id_col).distinct(), centres, absorbed, id_col)
-        calm = calm + 1 if np.linalg.norm(centres - before, axis=1).max(initial=0) <= settled else 0
-        if calm == calm_steps:
-            break
     return assign_nearest(weights, ids, centres, id_col), centres

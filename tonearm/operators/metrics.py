@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tonearm.session import materialize
+
 
 def contingency(rows: DataFrame, class_col: str, cluster_col: str) -> DataFrame:
     """``class_col, cluster_col, n``: rows per (class, cluster) pair that occurs."""
@@ -27,6 +29,7 @@ def agreement_scores(table: DataFrame, class_col: str, cluster_col: str, count_c
     single numbers from distributed aggregations over the contingency table; the scores
     are then one row of arithmetic.
     """
+    table = materialize(table)  # a row for each pair of groups, read several times
     cnt = F.col(count_col).cast("double")
     by_class = table.groupBy(class_col).agg(F.sum(cnt).alias("_nc"))
     by_cluster = table.groupBy(cluster_col).agg(F.sum(cnt).alias("_nk"))

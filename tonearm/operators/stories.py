@@ -25,8 +25,8 @@ def export_rows(hits: DataFrame, tz: str = "America/New_York") -> DataFrame:
     )
 
 
-def page_cursors(decoded: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
-    """Per usable fetch: hits, nbHits, the oldest story time (next cursor), last-page flag."""
+def page_cursors(decoded: DataFrame, page_size: int = PAGE_SIZE, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Per usable fetch: hits, nbHits, the oldest story time (next cursor), last-page flag, and the ``keep`` columns."""
     times = F.transform(F.col("page.hits"), lambda h: h["created_at_i"])
     return decoded.select(
         "fetch_id",
@@ -36,13 +36,14 @@ def page_cursors(decoded: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
         F.col("page.nbHits").alias("nb_hits"),
         F.array_min(times).alias("oldest_created_at_i"),
         (F.col("page.nbHits") < page_size).alias("is_last"),
+        *keep,
     )
 
 
 def resume_points(fetches: DataFrame, cursors: DataFrame) -> DataFrame:
     """Per crawl: fetch counts, the last good page, its oldest story time and completion.
 
-    ``fetches``: every fetch (``crawl_id``); ``cursors``: :func:`page_cursors` joined with
+    ``fetches``: every fetch (``crawl_id``); ``cursors``: :func:`page_cursors` with
     ``fetched_at``. Ties on a page go to the latest ``fetched_at``, then ``fetch_id``.
     """
     order = F.struct("page_no", "fetched_at", "fetch_id")

@@ -143,7 +143,7 @@ def hashed_tfidf(counts: DataFrame, n_docs: Column, n_features: int = DEFAULT_N_
         "doc_id", "bucket", F.abs("value").cast("double").alias("value")
     )
     bucket_df = sums.groupBy("bucket").agg(F.count(F.lit(1)).alias("df"))
-    weighted = sums.join(bucket_df, "bucket").select(
+    weighted = sums.join(F.broadcast(bucket_df), "bucket").select(  # at most n_features rows
         "doc_id", "bucket", (F.col("value") * smoothed_idf(F.col("df"), n_docs)).alias("weight")
     )
     return l2_normalize(weighted)

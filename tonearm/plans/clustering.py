@@ -325,9 +325,20 @@ def cluster_corpus(spark: SparkSession, tables_dir: str, labels: list[str] | Non
     return run.posts
 
 
-def cluster_corpus_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """How well the clusters of the chosen categories agree with their labels."""
-    return clustering_scores(cluster_posts(spark, tables_dir))
+def write_run(run: Clustering, out_dir: str) -> DataFrame:
+    """Write a run's ``posts`` (``doc_id, label, cluster``) and its one row of ``scores`` under ``out_dir``; returns the scores."""
+    run.posts.write.parquet(f"{out_dir}/posts")
+    clustering_scores(run).coalesce(1).write.parquet(f"{out_dir}/scores")
+    log.info("clustered posts and their scores: %s", out_dir)
+    return run.posts.sparkSession.read.parquet(f"{out_dir}/scores")
+
+
+def cluster_corpus_scores(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """How well the clusters of the chosen categories agree with their labels.
+
+    Writes the posts and the scores under ``out_dir``, by default a fresh folder of the shared work area.
+    """
+    return write_run(cluster_posts(spark, tables_dir), out_dir or work_path(spark, "clusterings", unique=True))
 
 
 def cluster_top_terms(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
@@ -335,6 +346,15 @@ def cluster_top_terms(spark: SparkSession, tables_dir: str, n: int = 10) -> Data
     return clustering_terms(cluster_posts(spark, tables_dir), n)
 
 
-def hashed_cluster_corpus(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Clusters of the chosen categories by hashed features after a latent projection."""
-    return cluster_corpus(spark, tables_dir, use_hashing=True, lsa_components=100)
+def hashed_cluster_corpus(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Clusters of the chosen categories by hashed features after a latent projection.
+
+    Writes the posts and the scores under ``out_dir``, by default a fresh folder of the shared work area, and reports
+    sample and feature counts and the explained variance.
+    """
+    run = cluster_posts(spark, tables_dir, use_hashing=True, lsa_components=100)
+    scores = write_run(run, out_dir or work_path(spark, "clusterings", unique=True)).first()
+    report_to_stderr()
+    log.info("clustered %d posts on %d hashed features: %s, explained variance %s", scores["n_posts"], run.space.size,
+             scores.asDict(), run.explained.first().asDict())
+    return run.posts

@@ -388,27 +388,26 @@ GROUP BY m.mode, m.mean_rating
 """
 
 
-def mean_baseline(split_ratings: DataFrame) -> DataFrame:
-    """Test RMSE of predicting the mean train-plus-validation rating (``split, rating``).
+def mean_baseline(split_ratings: DataFrame, *by: str) -> DataFrame:
+    """Test RMSE of predicting the mean train-plus-validation rating (``split, rating``), for each group of ``by``.
 
-    The mean is one number, computed first and applied to the test rows as a constant.
+    Means and mean squares come from one pass; the error of a constant follows from them.
     """
-    mean_value = split_ratings.where(F.col("split") != "test").agg(F.avg("rating")).first()[0]
-    mean = F.lit(mean_value).cast("double")
-    test = split_ratings.where(F.col("split") == "test")
-    return test.agg(
-        mean.alias("mean_rating"),
-        F.count(F.lit(1)).alias("n_test"),
-        F.sqrt(F.avg(F.pow(mean - F.col("rating"), 2))).alias("test_rmse"),
-    )
+    rating = F.col("rating").cast("double")
+    in_test = F.col("split") == "test"
+    moments = split_ratings.groupBy(*by).agg(
+        F.avg(F.when(~in_test, rating)).alias("mean_rating"), F.count_if(in_test).alias("n_test"),
+        F.avg(F.when(in_test, rating)).alias("_mean"), F.avg(F.when(in_test, rating * rating)).alias("_square"))
+    mean = F.col("mean_rating")
+    error = F.sqrt(F.greatest(F.lit(0.0), F.col("_square") - 2 * mean * F.col("_mean") + mean * mean))
+    known = mean.isNotNull() & F.col("_mean").isNotNull()
+    return moments.select(*by, "mean_rating", "n_test", F.when(known, error).alias("test_rmse"))
 
 
 def mean_baseline_rmse(spark: SparkSession, tables_dir: str, seed: int = 42) -> DataFrame:
-    """Test RMSE of the mean-rating baseline for raw-count and binary ratings."""
+    """Test RMSE of the mean-rating baseline for raw-count and binary ratings, from one scan."""
+    count = F.col("play_count")
+    modes = F.array(*[F.struct(F.lit(mode).alias("mode"), rating.cast("double").alias("rating"))
+                      for mode, rating in (("counts", count), ("binary", P.binary_rating(count)))])
     split = P.holdout_split(_valid(spark, tables_dir), seed)
-    counts = split.select("split", F.col("play_count").cast("double").alias("rating"))
-    binary = split.select("split", P.binary_rating(F.col("play_count")).cast("double").alias("rating"))
-    return (
-        mean_baseline(counts).select(F.lit("counts").alias("mode"), "*")
-        .unionByName(mean_baseline(binary).select(F.lit("binary").alias("mode"), "*"))
-    )
+    return mean_baseline(split.select("split", F.explode(modes).alias("r")).select("split", "r.*"), "mode")

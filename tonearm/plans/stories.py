@@ -137,8 +137,7 @@ def crawl_resume_points(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per crawl run: where a stopped crawl resumes and whether it finished."""
     pages = _pages(spark, tables_dir)
     decoded = decode_pages(pages, ["created_at_i"])
-    cursors = S.page_cursors(decoded).join(decoded.select("fetch_id", "fetched_at"), "fetch_id")
-    return S.resume_points(pages.select("crawl_id"), cursors)
+    return S.resume_points(pages.select("crawl_id"), S.page_cursors(decoded, keep=("fetched_at",)))
 
 
 STORY_PAGE_AT_CURSOR_SQL = f"""

@@ -83,12 +83,22 @@ def write_classified(classified: DataFrame, out_dir: str) -> dict[str, str]:
 
 
 def read_delimited_plays(spark: SparkSession, path: str, sep: str = "\t", strict: bool = True) -> DataFrame:
-    """Headerless user/song/count text files: fail on malformed rows, or drop them."""
+    """Headerless user/song/count text files: fail on malformed rows, or leave them to :func:`rejected_plays`."""
     reader = spark.read.schema(PLAY_SCHEMA).option("sep", sep).option("quote", "")
     reader = reader.option("mode", "FAILFAST" if strict else "DROPMALFORMED")
     return reader.csv(path)
 
 
+def rejected_plays(spark: SparkSession, path: str, sep: str = "\t") -> DataFrame:
+    """``source_file, line, reason`` of the rows that reading delimited plays without ``strict`` leaves out."""
+    fields = F.split("line", F.concat(F.lit("\\Q"), F.lit(sep), F.lit("\\E")), -1)
+    count = F.get(fields, 2)
+    is_count = (count == "") | (count.rlike(r"\A[+-]?[0-9]+\z") & count.try_cast("int").isNotNull())
+    reason = F.when(F.size(fields) != 3, "wrong number of fields").when(~is_count, "count not a number in range")
+    lines = read_lines(spark, path).withColumn("source_file", F.input_file_name()).where(F.trim("line") != "")
+    return lines.select("source_file", "line", reason.alias("reason")).where("reason is not null")
+
+
 # --- legacy tuple text --------------------------------------------------------------------
 
 def encoded_tuple_line(inner_sep: str = ",") -> Column:
