@@ -47,7 +47,38 @@ def test_nothing_is_kept_below_a_dropped_node():
     assert [n.text for n, kept in zip(nodes, decode(nodes, odds), strict=True) if kept and n.text] == ["three"]
 
 
-def test_without_marked_pages_every_block_counts(spark, frame):
-    pages = spark.createDataFrame([], PAGES)
-    assert main_texts(pages, fit_main_text(pages)).collect() == []
-    assert text_of(frame, [], "<p>one<p>two") == ["one\ntwo"]
+@pytest.mark.parametrize(("html", "texts"), [
+    ("<head><title>T</title><meta charset=utf-8><p>No end of the head.", ["No end of the head."]),
+    ("<head><style>p{}</style><body>Plain text", ["Plain text"]),
+    ("<p>An icon <svg /> here<p>and <svg><g><title>x</title></g></svg> there", ["An icon here", "and there"]),
+    ("<div><button>Send</div><p>After an open button.", ["After an open button."]),
+    ("<select><option>One<option>Two</select><p>After a choice.", ["After a choice."]),
+    ("<p title=it's>A stray quote.</p><p title='it is'>A pair.", ["A stray quote.", "A pair."]),
+    ("<p data-x=\"a>b\">Quoted &gt;.</p><p class=\"open>Open quote.", ["Quoted >.", "Open quote."]),
+    ("<noscript>Never closed<p>Shown.", ["Never closed", "Shown."]),
+    ("<p>Before<script>if (a < b) '</p>'</script> after.", ["Before after."]),
+])
+def test_markup_as_pages_have_it(html, texts):
+    assert [node.text for node in parse_page(html) if node.text] == texts
+
+
+LAYOUTS = [  # made-up pages, each with the text that belongs to it
+    ("<head><title>x</title><body><nav><a href=/>Home</a> <a href=/b>News</a></nav><article class='post related-topic'><h1>A day</h1>{}</article>", "A day\n{}"),
+    ("<div class=menu><ul><li><a href=/>Home</a></ul></div><div class='post-content'><h2>A day</h2>{}</div><div class=comments><p>Nice story, thanks!</p></div>",
+     "A day\n{}"),
+    ("<header><a href=/>Site</a></header><main><header><h1>A day</h1></header>{}<form class=newsletter><p>Get our letters.</p><button>Go</form></main><footer>Us</footer>",
+     "A day\n{}"),
+    ("<article>{}</article><aside class=sidebar><p>Other stories you may like, and more of them.</p></aside>", "{}"),
+]
+
+
+@pytest.mark.parametrize("own_pages", [True, False])
+def test_layouts_with_and_without_pages_to_learn_from(spark, frame, trees, own_pages):
+    learned = trees if own_pages else fit_main_text(spark.createDataFrame([("<p>No article here.",)], "html string"))
+    body = [" ".join(PROSE[k:k + 3]) for k in range(3)]
+    pages = [html.format("".join(f"<p>{p}</p>" for p in body)) for html, _ in LAYOUTS]
+    assert text_of(frame, learned, *pages) == [text.format("\n".join(body)) for _, text in LAYOUTS]
+
+
+def test_an_empty_table(spark, trees):
+    assert main_texts(spark.createDataFrame([], PAGES), trees).collect() == []

@@ -7,10 +7,17 @@ from dataclasses import dataclass, field
 from html import unescape
 from math import log1p
 
+#: A comment, a declaration, or a tag with its attributes; a quote counts as one only after an equals sign.
 MARKUP = re.compile(
-    r"<!--.*?(?:-->|\Z)|<!\w[^>]*>|<\?[^>]*>"
-    r"|<(script|style|noscript|template|iframe|svg|head|title|select|textarea|button)\b.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-zA-Z][\w:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)(?:>|\Z)", re.S | re.I)
+    r"<!--.*?(?:-->|\Z)|<[!?][^>]*>"
+    r"|<(/?)([a-zA-Z][\w:-]*)((?:[^>\"'=]++|=\s*+(?:\"[^\"]*+\"|'[^']*+')?+|[\"'])*+)(?:>|\Z)", re.S)
+#: Elements whose content is no text of the page, up to their end tag.
+UNSEEN = {tag: re.compile(rf"</{tag}\s*>", re.I) for tag in ("script", "style", "noscript", "template", "iframe", "title", "textarea")}
+#: Elements without main text that can't hold blocks: where the end tag is missing, the next block ends them.
+HIDDEN = frozenset("head svg select button".split())
+IN_HEAD = frozenset("base link meta".split())
+BLOCKS = frozenset("""address article aside blockquote body center dd details dialog div dl dt fieldset figcaption figure footer form
+    h1 h2 h3 h4 h5 h6 header hr li main menu nav ol p pre section table ul""".split())
 INLINE = frozenset("a abbr b bdi bdo big br cite code del dfn em font i img ins kbd label mark q s samp small span strike "
                    "strong sub sup time tt u var wbr".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -24,10 +31,11 @@ FURNITURE = frozenset("""ad ads advert advertisement advertising aside banner br
     menu menubar modal nav navbar navigation newsletter notice pager pagination popup privacy promo promotion recommended related
     replies reply respond search share sharing sidebar signup social sponsor sponsored subscribe tags teaser toolbar warning
     widget""".split())
+HEADINGS = frozenset(["h1", "h2", "h3"])
 #: Words in tag names and attributes that mark the main text.
 MAIN = frozenset("article articlebody blogpost body content entry main post story text".split())
 FEATURES = ("furniture", "furniture_above", "main", "main_above", "depth", "text", "link_density", "subtree_density",
-            "sibling_share", "siblings", "place", "paragraphs", "marks", "is_text", "heading")
+            "sibling_share", "siblings", "place", "paragraphs", "marks", "is_text", "heading", "article")
 
 
 @dataclass
@@ -59,23 +67,37 @@ def parse_page(html: str | None) -> list[Node]:
             parts.append(text)
             links[1] += len(text) * (links[0] > 0)
 
-    at, html = 0, html or ""
-    for match in MARKUP.finditer(html):
-        add_text(html[at:match.start()])
+    at, html, hidden = 0, html or "", ""
+    while match := MARKUP.search(html, at):
+        if not hidden:
+            add_text(html[at:match.start()])
         at = match.end()
-        tag = (match[3] or "").lower()
+        tag, ends = (match[2] or "").lower(), bool(match[1])
         if not tag:
             continue
+        if tag in UNSEEN and not ends:
+            end = UNSEEN[tag].search(html, at)
+            at = end.end() if end else len(html) if tag in ("script", "style") else at
+            continue
+        if hidden:
+            if tag == hidden or tag in BLOCKS or hidden == "head" and tag not in IN_HEAD:
+                ends, hidden = ends and tag != hidden, ""
+            if hidden or match[1] and not ends:
+                continue
+        if tag in HIDDEN or tag in UNSEEN:
+            if not ends and not match[3].endswith("/"):
+                hidden = tag
+            continue
         if tag in INLINE:
             if tag == "a":
-                links[0] = 0 if match[2] else 1
+                links[0] = 0 if ends else 1
             elif tag == "br":
                 parts.append(" ")
             continue
         close_text()
         links[0] = 0
         same = next((i for i in range(len(open_) - 1, 0, -1) if nodes[open_[i]].tag == tag), 0)
-        if match[2]:
+        if ends:
             if same:
                 del open_[same:]
             continue
@@ -83,9 +105,10 @@ def parse_page(html: str | None) -> list[Node]:
             del open_[same:]
         if tag not in VOID and tag not in ("html", "body"):
             nodes[open_[-1]].children.append(len(nodes))
-            nodes.append(Node(tag, match[4], open_[-1]))
+            nodes.append(Node(tag, match[3], open_[-1]))
             open_.append(len(nodes) - 1)
-    add_text(html[at:])
+    if not hidden:
+        add_text(html[at:])
     close_text()
     return nodes
 
@@ -100,7 +123,7 @@ def words_of(node: Node) -> set[str]:
 
 
 def node_features(nodes: list[Node]) -> list[list[float]]:
-    """The ``FEATURES`` of each node."""
+    """The ``FEATURES`` of each node. Names above an article or main element don't count below it."""
     size, linked, inside, paragraphs, marks = ([0] * len(nodes) for _ in range(5))
     for i in range(len(nodes) - 1, -1, -1):  # children come after their parents
         node = nodes[i]
@@ -119,9 +142,10 @@ def node_features(nodes: list[Node]) -> list[list[float]]:
         depth[i] = depth[node.parent] + 1 if i else 0
         siblings = nodes[node.parent].children if i else [0]
         rows.append([
-            float(not words.isdisjoint(FURNITURE)), max(above[0], above[1]), float(not words.isdisjoint(MAIN)), max(above[2], above[3]),
+            float(not words.isdisjoint(FURNITURE)), 0.0 if above[-1] else max(above[0], above[1]), float(not words.isdisjoint(MAIN)), max(above[2], above[3]),
             float(min(depth[i], 12)), log1p(size[i]), linked[i] / max(size[i], 1), log1p(size[i] / inside[i]),
             size[i] / max(size[node.parent] if i else size[i], 1), log1p(len(siblings)), before / max(size[0], 1),
-            log1p(paragraphs[i]), marks[i] / max(size[i], 1), float(not node.tag), float(node.tag in ("h1", "h2", "h3"))])
+            log1p(paragraphs[i]), marks[i] / max(size[i], 1), float(not node.tag), float(any(nodes[j].tag in HEADINGS for j in (i, node.parent, *node.children))),
+            float(node.tag in ("article", "main"))])
         before += len(node.text)
     return rows

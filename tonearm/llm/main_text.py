@@ -44,6 +44,23 @@ def is_main(nodes: list[Node]) -> list[int]:
     return holds
 
 
+def plain_pages(count: int = 60) -> list[str]:
+    """Simple marked pages of made-up sentences, to learn from where no page names its article."""
+    subjects, verbs = ["The town", "A reader", "Her brother", "The old bridge", "Nobody", "This year"], ["waited", "changed", "was seen", "came back", "fell silent"]
+    ends = ["in the rain", "after a long week", "as the paper said", "without a word, and stayed", "before the others did"]
+
+    def sentence(i: int) -> str:
+        return f"{subjects[i % 6]} {verbs[i % 5]} {ends[i // 2 % 5]}{'.!?'[i % 7 // 3]}"
+
+    def page(i: int) -> str:
+        body = "".join(f"<p>{' '.join(sentence(i * 7 + k * 3 + j) for j in range(1 + (i + k) % 4))}</p>" for k in range(1 + i % 8))
+        menu = "".join(f'<li><a href="/{k}">{subjects[(i + k) % 6]}</a></li>' for k in range(6))
+        return (f"<body><nav><ul>{menu}</ul></nav><div class='ad'>{sentence(i)}</div><article><h1>{sentence(i)[:-1]}</h1>{body}</article>"
+                f"<footer>&copy; {subjects[i % 6]}</footer></body>")
+
+    return [page(i) for i in range(count)]
+
+
 def rearranged(html: str, others: list[str], rng: random.Random) -> str:
     """A page with the article of ``html`` under another name, among furniture with prose of ``others``."""
     article = ARTICLE.search(html)[2]
@@ -55,11 +72,15 @@ def rearranged(html: str, others: list[str], rng: random.Random) -> str:
         if rng.random() < 0.3:
             body = "<ul>" + "".join(f'<li><a href="/">{p[3:40]}</a>' for p in rng.choices(prose, k=5)) + "</ul>"
         tag = rng.choice(["div", "section", "aside", "form", "div", "ul"])
-        return f'<{tag} data-main=0 class="{rng.choice(sorted(FURNITURE))} x{rng.randint(1, 9)}">{body}</{tag}>'
+        also = rng.choice(["x1", "x2", rng.choice(sorted(MAIN))])
+        return f'<{tag} data-main=0 class="{rng.choice(sorted(FURNITURE))}-{also}">{body}</{tag}>'
 
+    if rng.random() < 0.3:  # an article's own header holds its title, which belongs to the text
+        article = re.sub(r"<h1\b.*?</h1\s*>", lambda title: f"<header>{title[0]}</header>", article, count=1, flags=re.S | re.I)
     cut = [m.start() for m in re.finditer("<p>", article)] or [0]
     at = rng.choice(cut)
-    name = rng.choice(['article', f'div id="{rng.choice(sorted(MAIN))}"', 'div', 'main', 'section'])
+    named = f'class="{rng.choice(sorted(MAIN))} {rng.choice(sorted(FURNITURE))}-{rng.randint(1, 9)}"'
+    name = rng.choice(['article', f'div id="{rng.choice(sorted(MAIN))}"', 'div', 'main', 'section', f'article {named}', f'article {named}'])
     inner = article[:at] + (furniture() if rng.random() < 0.6 else "") + article[at:] + (furniture() if rng.random() < 0.5 else "")
     middle = f"<{name} data-main=1>{inner}</{name.split()[0]}>"
     parts = [around] * (rng.random() < 0.7) + [furniture() for _ in range(rng.randint(0, 2))]
@@ -118,13 +139,14 @@ def decode(nodes: list[Node], odds: np.ndarray) -> list[bool]:
 def fit_main_text(pages: DataFrame, most_pages: int = 400, seed: int = 42) -> list[tuple[float, Tree]]:
     """Learn from at most ``most_pages`` pages that have an article or main element.
 
-    Without such a page there is nothing to learn; then every text block counts as main text.
+    Where the table has none, a few plain pages made up here stand in for them.
     """
-    named = pages.where(F.col("html").rlike(r"(?is)<(article|main)\b.*</(article|main)\s*>")).select("html")
-    found = [r.html for r in named.orderBy(F.xxhash64(F.lit(seed), "html")).limit(most_pages).collect()]
-    found = [html for html in found if ARTICLE.search(html)]
-    if not found:
-        return []
+    order = F.xxhash64(F.lit(seed), "html")
+    named = pages.where(F.col("html").rlike(r"(?is)<(article|main)\b.*</(article|main)\s*>")).select("html", order.alias("order"))
+    # the last place is found first, so that only the chosen pages leave the executors
+    last = named.select("order").distinct().orderBy("order").limit(most_pages).agg(F.max("order")).first()[0]
+    chosen = named.where(F.col("order") <= last).dropDuplicates(["order"]) if last is not None else named.limit(0)
+    found = [r.html for r in chosen.orderBy("order").collect() if ARTICLE.search(r.html)] or plain_pages()
     rng, rows = random.Random(seed), []
     for html in found:
         for page in (html, rearranged(html, found, rng), rearranged(html, found, rng), rearranged(html, found, rng)):
