@@ -6,28 +6,18 @@ DOCS = "doc_id long, text string, removed_lines string"
 
 
 def by_brute_force(docs, least_words):
-    """Looks at every stretch of lines in corpus order; copies that share a line are one run."""
+    """Looks at every stretch of lines in corpus order and measures each one alone."""
     texts = {d: t.split("\n") for d, t in docs if t is not None}
-    copies = {d: [] for d in texts}
+    gone = {d: set() for d in texts}
     for span in range(1, max(map(len, texts.values())) + 1):
         seen = set()
         for d in sorted(texts):
             for at in range(len(texts[d]) - span + 1):
                 run = tuple(texts[d][at:at + span])
-                if run in seen:
-                    copies[d].append((at, at + span))
+                if run in seen and len(" ".join(run).split()) >= least_words:
+                    gone[d].update(range(at, at + span))
                 seen.add(run)
-    results = {}
-    for d, lines in texts.items():
-        runs = []
-        for start, end in sorted(copies[d]):
-            if runs and start < runs[-1][1]:
-                runs[-1][1] = max(end, runs[-1][1])
-            else:
-                runs.append([start, end])
-        gone = {i for a, b in runs if len(" ".join(lines[a:b]).split()) >= least_words for i in range(a, b)}
-        results[d] = "\n".join(x for i, x in enumerate(lines) if i not in gone), len(gone)
-    return results
+    return {d: ("\n".join(x for i, x in enumerate(lines) if i not in gone[d]), len(gone[d])) for d, lines in texts.items()}
 
 
 def test_later_copies_of_runs_go(frame):
@@ -53,6 +43,13 @@ def test_a_repeated_passage_goes_to_its_last_short_line(frame):
     assert {r.doc_id: (r.text, r.removed_lines) for r in rows} == {1: (passage + "first", 0), 2: ("on\nsecond", 3)}
 
 
+def test_copies_that_meet_are_no_longer_copy(frame):
+    a, b, c = ("first line of four", "second line of four", "third line of four")
+    docs = [(1, f"{a}\n{b}", ""), (2, f"{b}\n{c}", ""), (3, f"{a}\n{b}\n{c}", ""), (4, f"x\n{a}\n{b}\n{c}", "")]
+    rows = without_repeated_lines(frame(docs, DOCS)).collect()
+    assert {r.doc_id: r.removed_lines for r in rows} == {1: 0, 2: 0, 3: 0, 4: 3}
+
+
 def test_repeated_rows_and_missing_ids(frame):
     line = "a b c d e f g h i j k\n"
     docs = [(1, line + "other", ""), (1, line + "other", ""), (None, line + "first", None)]
