@@ -129,6 +129,19 @@ def test_new_histories_extend_the_encoded_tables(spark, sf_small, scratch):
     assert spark.read.parquet(f"{scratch}/plays/plays").count() == before + new.count()
 
 
+def test_a_delivery_that_failed_halfway_is_added_once(spark, sf_small, scratch):
+    listening.encode_listen_ids(spark, sf_small, f"{scratch}/whole")
+    listening.encode_listen_ids(spark, sf_small, f"{scratch}/halted")
+    new = sorted(map(tuple, listening.encode_new_histories(spark, sf_small, f"{scratch}/whole", "May").collect()))
+    # a run that stopped after it had written the listeners' ids
+    spark.read.parquet(f"{scratch}/whole/user_ids/delivery=May").write.parquet(f"{scratch}/halted/user_ids/delivery=May")
+    for _ in range(2):
+        assert sorted(map(tuple, listening.encode_new_histories(spark, sf_small, f"{scratch}/halted", "May").collect())) == new
+    for table in ("plays", "user_ids", "song_ids"):
+        whole, halted = (sorted(map(str, spark.read.parquet(f"{scratch}/{run}/{table}").collect())) for run in ("whole", "halted"))
+        assert whole == halted
+
+
 def test_a_known_listeners_training_ratings_give_back_their_factors(spark, sf_small, model_dir):
     stored = load_model(spark, model_dir)
     train = listening.holdout_split(spark, sf_small).where("split = 'train'")

@@ -252,3 +252,15 @@ def test_rows_left_out_by_permissive_reading_are_told_with_a_reason(spark, scrat
     assert sorted((r.line, r.reason) for r in rejected) == [
         ("u2|SO2", "wrong number of fields"), ("u3|SO3|many", "count not a number in range")]
     assert all(r.source_file.startswith("file:") for r in rejected)
+
+
+def test_parts_are_written_once_and_whole(spark, scratch):
+    from tonearm.sources.tables import write_once
+
+    write_once(spark.range(5), f"{scratch}/table/part=a")
+    write_once(spark.range(9), f"{scratch}/table/part=a")
+    broken = spark.range(20).selectExpr("if(id = 19, raise_error('lost'), id) AS id")
+    with pytest.raises(Exception, match="lost"):
+        write_once(broken, f"{scratch}/table/part=b")
+    write_once(spark.range(3), f"{scratch}/table/part=b")
+    assert spark.read.parquet(f"{scratch}/table").groupBy("part").count().orderBy("part").collect() == [("a", 5), ("b", 3)]

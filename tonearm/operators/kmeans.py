@@ -175,7 +175,7 @@ def minibatch_kmeans(weights: DataFrame, ids: DataFrame, k: int, size: int, batc
     positions = batch_positions(ids, batch_size, seed, id_col)
     batched = positions.join(weights, id_col, "left").select(id_col, "batch", "feature", "weight")
     if batches_path is not None:
-        batched.repartitionByRange("batch").sortWithinPartitions("batch").write.mode("overwrite").parquet(batches_path)
+        batched.repartitionByRange("batch").sortWithinPartitions("batch").write.parquet(batches_path)
         batched = spark.read.parquet(batches_path)
     first = ids.select(id_col, hash_order_key(seed, id_col).alias("_u")).orderBy("_u", id_col).limit(init_size).select(id_col)
     centres, absorbed = np.zeros((k, size)), np.zeros(k)

@@ -8,6 +8,8 @@ suite runs them in DuckDB and compares.
 from __future__ import annotations
 
 import logging
+import uuid
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +17,7 @@ from pyspark.sql import functions as F
 from tonearm.operators import plays as P
 from tonearm.operators.ids import distinct_keys, further_ids
 from tonearm.session import materialize, work_path
-from tonearm.sources.tables import read_table
+from tonearm.sources.tables import read_table, write_once
 
 log = logging.getLogger("tonearm")
 
@@ -127,16 +129,14 @@ ENCODE_LISTEN_IDS_SQL = ENCODED_PLAYS_SQL
 
 
 def write_encoded(encoded: DataFrame, users: DataFrame, songs: DataFrame, out_dir: str) -> dict[str, str]:
-    """Write the encoded plays and both dictionaries as Parquet under ``out_dir``."""
-    paths = {
-        "plays": f"{out_dir}/plays",
-        "users": f"{out_dir}/user_ids",
-        "songs": f"{out_dir}/song_ids",
-    }
-    encoded.write.mode("overwrite").parquet(paths["plays"])
-    users.write.mode("overwrite").parquet(paths["users"])
-    songs.write.mode("overwrite").parquet(paths["songs"])
-    return paths
+    """Write the encoded plays and both dictionaries as Parquet under ``out_dir``, as its first delivery.
+
+    Each table has a partition for every delivery, so that later ones can be added exactly once.
+    """
+    tables = {"plays": encoded, "user_ids": users, "song_ids": songs}
+    for name, rows in tables.items():
+        rows.write.parquet(f"{out_dir}/{name}/delivery=first")
+    return {name: f"{out_dir}/{name}" for name in tables}
 
 
 def encode_listen_ids(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -150,7 +150,7 @@ def encode_listen_ids(spark: SparkSession, tables_dir: str, out_dir: str | None
     encoded, users, songs = P.encoded_valid_plays(plays)
     out_dir = out_dir or work_path(spark, "encoded", unique=True)
     paths = write_encoded(encoded, users, songs, out_dir)
-    written = spark.read.parquet(paths["plays"])
+    written = spark.read.parquet(paths["plays"]).drop("delivery")
     left_out = plays.count() - written.count()
     log.info("encode_listen_ids: wrote %s; rows left out as not valid: %d", paths, left_out)
     return written
@@ -171,25 +171,29 @@ FROM new_plays JOIN u USING (user_id) JOIN s USING (song_id)
 """
 
 
-def encode_new_histories(spark: SparkSession, tables_dir: str, encoded_dir: str | None = None) -> DataFrame:
+def encode_new_histories(spark: SparkSession, tables_dir: str, encoded_dir: str | None = None,
+                         delivery: str | None = None) -> DataFrame:
     """Add newly reported histories to the encoded plays; existing ids keep their numbers.
 
     ``encoded_dir`` is a folder written by :func:`encode_listen_ids`, which runs first where
-    none is given. New plays and the ids of new listeners and songs are appended to its three
-    tables; nothing in them is rewritten. Returns the new plays.
+    none is given. New plays and the ids of new listeners and songs are added to its three
+    tables as a partition named ``delivery``; nothing in them is rewritten. A job that failed can run
+    again under the same name: what it had added stays and is not added twice. Without a name each
+    run counts as a new delivery. Returns the new plays.
     """
     if encoded_dir is None:
         encoded_dir = work_path(spark, "encoded", unique=True)
         encode_listen_ids(spark, tables_dir, encoded_dir)
     history = read_table(spark, tables_dir, "listener_history", PLAY_COLUMNS)
     new = P.valid_plays(history)
-    known = {key: spark.read.parquet(f"{encoded_dir}/{key}s") for key in ("user_id", "song_id")}
+    part = f"delivery={quote(delivery or uuid.uuid4().hex, safe='')}"
+    known = {key: spark.read.parquet(f"{encoded_dir}/{key}s").drop("delivery") for key in ("user_id", "song_id")}
     added = {key: materialize(further_ids(ids, new, key, key.replace("_id", "_idx"))) for key, ids in known.items()}
     users, songs = (known[key].unionByName(added[key]) for key in known)
     encoded = materialize(P.encode_plays(new, users, songs))
     for key, ids in added.items():
-        ids.write.mode("append").parquet(f"{encoded_dir}/{key}s")
-    encoded.write.mode("append").parquet(f"{encoded_dir}/plays")
+        write_once(ids, f"{encoded_dir}/{key}s/{part}")
+    write_once(encoded, f"{encoded_dir}/plays/{part}")
     log.info("encode_new_histories: added to %s; rows left out as not valid: %d", encoded_dir, history.count() - encoded.count())
     return encoded
 

@@ -363,7 +363,7 @@ def recommend_unseen_songs(spark: SparkSession, tables_dir: str, model_dir: str
     played = P.encode_plays(_valid(spark, tables_dir), stored.users, stored.songs).select("user_idx", "song_idx")
     named = rank_titled_songs(stored, _tracks(spark, tables_dir), played, n)
     out_path = out_path or work_path(spark, "recommendations", unique=True)
-    named.write.mode("overwrite").parquet(out_path)
+    named.write.parquet(out_path)
     return spark.read.parquet(out_path)
 
 

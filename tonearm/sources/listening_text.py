@@ -78,7 +78,7 @@ def fail_on_rejects(classified: DataFrame) -> DataFrame:
 def write_classified(classified: DataFrame, out_dir: str) -> dict[str, str]:
     """Write valid rows and quarantined lines in one pass, as ``outcome=valid|rejected``."""
     outcome = F.when(F.col("reason").isNull(), F.lit("valid")).otherwise(F.lit("rejected"))
-    classified.withColumn("outcome", outcome).write.mode("overwrite").partitionBy("outcome").parquet(out_dir)
+    classified.withColumn("outcome", outcome).write.partitionBy("outcome").parquet(out_dir)
     return {"valid": f"{out_dir}/outcome=valid", "rejected": f"{out_dir}/outcome=rejected"}
 
 
@@ -136,7 +136,7 @@ def parse_song_mapping(line: Column) -> tuple[Column, Column]:
 def write_lines(lines: DataFrame, path: str, single_file: bool = False) -> str:
     """Write a one-column frame as a text folder (one part file when ``single_file``)."""
     out = lines.repartition(1) if single_file else lines
-    out.write.mode("overwrite").text(path)
+    out.write.text(path)
     return path
 
 

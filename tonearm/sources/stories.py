@@ -60,7 +60,7 @@ def write_stories_csv(stories: DataFrame, path: str, single_file: bool = False)
     inner quotes doubled. Surrounding white space is kept as it is."""
     out = stories.repartition(1) if single_file else stories
     (
-        out.write.mode("overwrite")
+        out.write
         .option("header", True)
         .option("quote", '"')
         .option("escape", '"')

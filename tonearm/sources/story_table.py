@@ -7,7 +7,7 @@ resolve the newest fetch per story id over all parts with one partially aggregat
 keeps frequent streaming merges cheap. Newest-wins is associative and idempotent, so
 merging the same fetches again, or in another order, reads back the same table. A
 streaming merge names its part after the stream's checkpoint and batch id, so a
-replayed batch overwrites only its own part.
+replayed batch is merged once.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from tonearm.operators.stories import SNAPSHOT_COLUMNS, latest_snapshots
-from tonearm.sources.tables import path_exists
+from tonearm.sources.tables import path_exists, write_once
 
 SNAPSHOT_SCHEMA = (
     "objectID string, title string, url string, points long, num_comments long, author string, "
@@ -41,10 +41,10 @@ class StoryTable:
         return latest_snapshots(log.select(*SNAPSHOT_COLUMNS))
 
     def merge(self, hits: DataFrame, part: str | None = None) -> str:
-        """Merge hits (snapshot columns) as a new part; returns the part name."""
+        """Merge hits (snapshot columns) as a new part, unless a part of that name is there; returns the name."""
         part = part or f"m{uuid.uuid4().hex}"
         newest = latest_snapshots(hits.select(*SNAPSHOT_COLUMNS))
-        newest.write.mode("overwrite").parquet(f"{self.path}/part={part}")
+        write_once(newest, f"{self.path}/part={part}")
         return part
 
     def compact_to(self, path: str) -> "StoryTable":
@@ -52,5 +52,5 @@ class StoryTable:
         table at ``path`` and return it; later merges go to the new table, and reads
         scan one part plus whatever is merged afterwards."""
         target = StoryTable(self.spark, path)
-        self.read().write.mode("overwrite").parquet(f"{target.path}/part=c{uuid.uuid4().hex}")
+        self.read().write.parquet(f"{target.path}/part=c{uuid.uuid4().hex}")
         return target

@@ -2,7 +2,7 @@
 
 Crawls run backwards in time and are repeated, so nothing may be dropped for being late, which a watermark would do. Each
 micro-batch instead reads that part of the stored state which its own times can touch, and writes only what
-is new as a part named by the batch. A batch that runs again after a failure overwrites its own part and looks at
+is new as a part named by the batch. A batch that runs again after a failure keeps a part it had finished and looks at
 earlier parts only, so a restart loses and repeats nothing.
 """
 
@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tonearm.sources.stories import decode_pages, explode_hits, parse_pages
-from tonearm.sources.tables import path_exists
+from tonearm.sources.tables import path_exists, write_once
 from tonearm.streaming.jobs import PAGE_SCHEMA, read_stream, run_to_end
 
 HOUR = 3600
@@ -41,8 +41,8 @@ def story_hour_stream(spark: SparkSession, source: str, out_dir: str, checkpoint
         try:
             first, last = stories.agg(F.min("hour"), F.max("hour")).first()
             known = _parts(spark, out_dir, STORY_HOUR_SCHEMA, batch_id).where(F.col("hour").between(first, last))
-            (stories.join(known, ["hour", "objectID"], "left_anti").sortWithinPartitions("hour")
-             .write.mode("overwrite").parquet(f"{out_dir}/batch_id={batch_id}"))
+            write_once(stories.join(known, ["hour", "objectID"], "left_anti").sortWithinPartitions("hour"),
+                       f"{out_dir}/batch_id={batch_id}")
         finally:
             stories.unpersist()
 
@@ -68,7 +68,7 @@ def fetch_repair_stream(spark: SparkSession, source: str, out_dir: str, checkpoi
     def match_batch(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
-            batch.write.mode("overwrite").parquet(f"{out_dir}/fetches/batch_id={batch_id}")
+            write_once(batch, f"{out_dir}/fetches/batch_id={batch_id}")
             first, last = batch.agg(F.min("fetched_at"), F.max("fetched_at")).first()
             near = F.col("fetched_at").between(F.lit(first) - reach, F.lit(last) + reach)
             known = _parts(spark, f"{out_dir}/fetches", FETCH_SCHEMA, batch_id).where(near).unionByName(
@@ -78,8 +78,8 @@ def fetch_repair_stream(spark: SparkSession, source: str, out_dir: str, checkpoi
                                                    F.col("fetched_at").alias("repaired_at"), F.col("batch_id").alias("good_batch"))
             new = (F.col("batch_id") == batch_id) | (F.col("good_batch") == batch_id)
             in_time = (F.col("repaired_at") > F.col("failed_at")) & (F.col("repaired_at") <= F.col("failed_at") + reach)
-            (_earliest(failed.join(good, "cursor_before").where(new & in_time))
-             .write.mode("overwrite").parquet(f"{out_dir}/repairs/batch_id={batch_id}"))
+            write_once(_earliest(failed.join(good, "cursor_before").where(new & in_time)),
+                       f"{out_dir}/repairs/batch_id={batch_id}")
         finally:
             batch.unpersist()
 

@@ -2,8 +2,10 @@
 
 Every query keeps its progress in a checkpoint folder and writes through sinks that are
 safe to replay: the file sink commits each micro-batch exactly once, and the
-``foreachBatch`` writers either overwrite a folder named by the batch id or merge by
-key with "newest wins", so a batch re-run after a failure or restart changes nothing.
+``foreachBatch`` writers write a folder named by the batch id once or merge by key with
+"newest wins", so a batch re-run after a failure or restart changes nothing. An output
+folder belongs to one checkpoint: a new checkpoint, which counts its batches from 0 again,
+needs a new output folder.
 All jobs run with an available-now trigger (process what has arrived, then stop) and
 can be scheduled repeatedly against the same checkpoint.
 """
@@ -22,7 +24,7 @@ from tonearm.operators import stories as S
 from tonearm.sources import listening_text as LT
 from tonearm.sources.stories import decode_pages, explode_hits
 from tonearm.sources.story_table import StoryTable
-from tonearm.sources.tables import path_exists
+from tonearm.sources.tables import path_exists, write_once
 
 LINE_SCHEMA = "line_no long, source_file string, line string"
 PAGE_SCHEMA = ("fetch_id long, crawl_id long, page_no int, cursor_before long, fetched_at timestamp, "
@@ -57,8 +59,8 @@ def validate_line_stream(spark: SparkSession, source: str, out_dir: str, checkpo
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
-            LT.valid_lines(batch).write.mode("overwrite").parquet(f"{out_dir}/valid/batch_id={batch_id}")
-            LT.rejected_lines(batch).write.mode("overwrite").parquet(f"{out_dir}/rejected/batch_id={batch_id}")
+            write_once(LT.valid_lines(batch), f"{out_dir}/valid/batch_id={batch_id}")
+            write_once(LT.rejected_lines(batch), f"{out_dir}/rejected/batch_id={batch_id}")
         finally:
             batch.unpersist()
 
@@ -93,7 +95,7 @@ def count_line_stream(spark: SparkSession, source: str, out_dir: str, checkpoint
     )
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out_dir}/batch_id={batch_id}")
+        write_once(batch, f"{out_dir}/batch_id={batch_id}")
 
     run_to_end(counts.writeStream.outputMode("update").foreachBatch(write_batch)
               .option("checkpointLocation", checkpoint))
