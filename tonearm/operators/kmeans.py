@@ -9,18 +9,25 @@ to the lowest cluster number.
 
 from __future__ import annotations
 
+import sys
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 from pyspark.ml.clustering import KMeans
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tonearm.functions.udf import ship_by_value
 from tonearm.operators.ids import dense_ids
 from tonearm.session import frame_from_pandas
 from tonearm.operators.sampling import hash_order_key
 from tonearm.operators.vectors import to_sparse_vectors
 
+ship_by_value(sys.modules[__name__])
+
 TIE_DECIMALS = 12  # squared distances equal to this many places count as ties
+POSTS_AT_ONCE = 20_000  # of consecutive mini-batches, for which one task has room
 
 
 def centre_frame(spark: SparkSession, centres: np.ndarray) -> DataFrame:
@@ -128,26 +135,57 @@ def kmeans(weights: DataFrame, ids: DataFrame, k: int, size: int, max_iter: int
     return assign_nearest(weights, ids, centres, id_col), centres
 
 
+def post_vectors(weights: DataFrame, ids: DataFrame, id_col: str = "doc_id") -> DataFrame:
+    """The rows of ``ids`` with their ``entries`` (an array of ``feature, weight``; null without any)."""
+    entries = weights.groupBy(id_col).agg(F.collect_list(F.struct("feature", "weight")).alias("entries"))
+    return ids.join(entries, id_col, "left")
+
+
+def _update(features: np.ndarray, weights: np.ndarray, posts: np.ndarray, n: int, centres: np.ndarray,
+            absorbed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """One mini-batch update of the centres by the entries of ``n`` posts."""
+    k, size = centres.shape
+    products = np.stack([np.bincount(posts, weights * centre[features], n) for centre in centres], axis=1)
+    squares = np.bincount(posts, weights * weights, n)[:, None] + (centres * centres).sum(axis=1) - 2 * products
+    nearest = np.round(squares, TIE_DECIMALS).argmin(axis=1)
+    new = np.bincount(nearest, minlength=k)
+    sums = np.bincount(nearest[posts] * size + features, weights, k * size).reshape(k, size)
+    grown = absorbed + new
+    moved = (absorbed[:, None] * centres + sums) / np.maximum(grown, 1)[:, None]
+    return np.where(new[:, None] > 0, moved, centres), grown
+
+
+def minibatch_steps(posts: DataFrame, centres: np.ndarray, absorbed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Mini-batch updates (Sculley, 2010) by a few batches of posts (``batch, entries``), in their order.
+
+    A centre with m > 0 new members of sum S becomes (N c + S) / (N + m) and N grows by m; the others stay. An
+    update needs the one before, so one task takes these batches; only the centres come back.
+    """
+    def updated(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        rows = pd.concat([pd.DataFrame({"batch": [], "features": [], "weights": []}), *parts])
+        now, grown = centres, absorbed
+        for _, batch in rows.groupby("batch"):
+            sizes = [len(f) for f in batch["features"]]
+            now, grown = _update(np.concatenate(list(batch["features"])).astype("int64"),
+                                 np.concatenate(list(batch["weights"])).astype("float64"),
+                                 np.repeat(np.arange(len(batch)), sizes), len(batch), now, grown)
+        yield pd.DataFrame({"cluster": np.arange(len(now)), "absorbed": grown, "centre": [c.tobytes() for c in now]})
+
+    def column(field: str, kind: str):
+        return F.coalesce(F.col(f"entries.{field}").cast(kind), F.array().cast(kind)).alias(field + "s")
+
+    rows = posts.select("batch", column("feature", "array<int>"), column("weight", "array<double>")).repartition(1)
+    found = rows.mapInPandas(updated, "cluster int, absorbed double, centre binary").collect()
+    if not found:
+        return centres, absorbed
+    found.sort(key=lambda row: row["cluster"])
+    return np.stack([np.frombuffer(row["centre"]) for row in found]), np.array([row["absorbed"] for row in found])
+
+
 def minibatch_step(batch: DataFrame, batch_ids: DataFrame, centres: np.ndarray, absorbed: np.ndarray,
                    id_col: str = "doc_id") -> tuple[np.ndarray, np.ndarray]:
-    """One mini-batch update (Sculley, 2010): a centre with m > 0 new members of sum S
-    becomes (N c + S) / (N + m) and N grows by m; the others stay."""
-    k, size = centres.shape
-    # one batch of assignments (batch_size rows), kept for the two aggregations below
-    assigned = assign_nearest(batch, batch_ids, centres, id_col).select(id_col, "cluster").persist()
-    try:
-        counts = {int(r["cluster"]): int(r["m"])
-                  for r in assigned.groupBy("cluster").agg(F.count(F.lit(1)).alias("m")).collect()}
-        sums_df = batch.join(assigned, id_col).groupBy("cluster", "feature").agg(F.sum("weight").alias("value"))
-        sums = dense_centres(sums_df, k, size)
-    finally:
-        assigned.unpersist()
-    new_centres = centres.copy()
-    new_absorbed = absorbed.copy()
-    for c, m in counts.items():
-        new_centres[c] = (absorbed[c] * centres[c] + sums[c]) / (absorbed[c] + m)
-        new_absorbed[c] = absorbed[c] + m
-    return new_centres, new_absorbed
+    """One mini-batch update by the posts ``batch_ids`` with the entries ``batch``, see :func:`minibatch_steps`."""
+    return minibatch_steps(post_vectors(batch, batch_ids, id_col).withColumn("batch", F.lit(0)), centres, absorbed)
 
 
 def batch_positions(ids: DataFrame, batch_size: int, seed: int = 42, id_col: str = "doc_id") -> DataFrame:
@@ -167,13 +205,13 @@ def minibatch_kmeans(weights: DataFrame, ids: DataFrame, k: int, size: int, batc
 
     Spark ML's k-means over the first ``init_size`` ids in seeded-hash order gives the first
     centres. Batches then follow the same order until every id was used once, so posts that come late shape
-    the centres as much as early ones. Batches run one after another: give a large corpus larger ones.
-    Each step reads only its batch: the batched table, which also holds the ids without
-    entries, is written sorted by batch, and row-group statistics skip the rest.
+    the centres as much as early ones. Batches run one after another, ``POSTS_AT_ONCE`` posts in a job, which
+    reads only its batches: the batched table, which also holds the ids without entries, is written sorted by
+    batch, and row-group statistics skip the rest.
     """
     spark = weights.sparkSession
     positions = batch_positions(ids, batch_size, seed, id_col)
-    batched = positions.join(weights, id_col, "left").select(id_col, "batch", "feature", "weight")
+    batched = post_vectors(weights, positions, id_col)
     if batches_path is not None:
         batched.repartitionByRange("batch").sortWithinPartitions("batch").write.parquet(batches_path)
         batched = spark.read.parquet(batches_path)
@@ -185,8 +223,7 @@ def minibatch_kmeans(weights: DataFrame, ids: DataFrame, k: int, size: int, batc
         centres[:len(found)] = found
     sample.unpersist()
     last = positions.agg(F.max("batch")).first()[0]
-    for b in range(0 if last is None else last + 1):
-        batch = batched.where(F.col("batch") == b)
-        centres, absorbed = minibatch_step(batch.where("feature is not null").select(id_col, "feature", "weight"),
-                                           batch.select(id_col).distinct(), centres, absorbed, id_col)
+    at_once = max(1, POSTS_AT_ONCE // batch_size)
+    for b in range(0, 0 if last is None else last + 1, at_once):
+        centres, absorbed = minibatch_steps(batched.where(F.col("batch").between(b, b + at_once - 1)), centres, absorbed)
     return assign_nearest(weights, ids, centres, id_col), centres
