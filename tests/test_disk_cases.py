@@ -32,3 +32,19 @@ def test_many_minibatches_take_few_jobs(spark):
     assert jobs < 120
     assert np.allclose(sorted(centres.tolist()), [[0, 1], [1, 0]])
     assert assigned.where("distance < 1e-6").count() == 600
+
+
+def test_lists_hold_the_best_songs_among_many_short_ones(spark):
+    rng = np.random.default_rng(5)
+    songs = rng.normal(size=(9000, 4)) * rng.random((9000, 1)) ** 3
+    users = rng.normal(size=(70, 4))
+    users[3] = 0
+    played = [(u, int(s)) for u in range(70) for s in np.argsort(-(songs @ users[u]))[:5]]
+    frames = [spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(rows)], f"{key} int, features array<double>")
+              for rows, key in ((users, "user_id"), (songs, "song_id"))]
+    found = top_unseen(*frames, spark.createDataFrame(played, "user_id int, song_id int"), 7, round_decimals=6).collect()
+    lists = {u: [r.song_id for r in sorted(found, key=lambda r: r["rank"]) if r.user_id == u] for u in range(70)}
+    for u in range(70):
+        scores = np.round(songs @ users[u], 6)
+        scores[[s for v, s in played if v == u]] = -np.inf
+        assert lists[u] == np.argsort(-scores, kind="stable")[:7].tolist()
