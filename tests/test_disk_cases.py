@@ -23,6 +23,14 @@ def test_written_table_leaves_no_shuffle_files(spark):
     assert len(shuffles(spark) - before) <= 1  # that of the sum just read
 
 
+def test_long_fit_removes_the_shuffles_of_earlier_iterations(spark):
+    ratings = spark.range(3000).selectExpr("cast(id % 97 as int) user_idx", "cast(id % 89 as int) song_idx", "1.0 rating").cache()
+    before = shuffles(spark)
+    model = A.fit(ratings, A.Trial(1, rank=3, reg=0.1, iters=16, alpha=0.1))
+    assert model.userFactors.count() == 97
+    assert len(shuffles(spark) - before) < 2 * 16
+
+
 def test_many_minibatches_take_few_jobs(spark):
     ids = spark.range(600).withColumnRenamed("id", "doc_id")
     weights = ids.selectExpr("doc_id", "cast(doc_id % 2 as int) feature", "1.0D weight")
