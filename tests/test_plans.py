@@ -3,6 +3,7 @@ the JVM (no Python UDF evaluation)."""
 
 import pytest
 
+from tonearm.operators.plays import encode_plays
 from tonearm.plans import catalogue, corpus, listening, stories
 
 
@@ -29,3 +30,14 @@ def test_valid_plays_scan_is_pruned_and_filtered(spark, sf_small):
 def test_story_scan_reads_only_needed_columns(spark, sf_small):
     plan = _plan(stories.page_cursors(spark, sf_small))
     assert "cursor_before" not in plan.split("ReadSchema:")[1].split("\n")[0]
+
+
+def test_plays_are_encoded_without_sorting_them(spark):
+    plays = spark.range(50).selectExpr("cast(id % 7 as string) user_id", "cast(id % 5 as string) song_id", "1L play_count")
+    users = spark.range(7).selectExpr("cast(id as string) user_id", "cast(id as int) user_idx")
+    songs = spark.range(5).selectExpr("cast(id as string) song_id", "cast(id as int) song_idx")
+    encoded = encode_plays(plays, users, songs)
+    assert encoded.where("user_id = user_idx and song_id = song_idx").count() == 50
+    plan = _plan(encoded)
+    # the same joins for few plays as for many
+    assert plan.count("ShuffledHashJoin") == 2 and "Sort" not in plan.replace("ShuffledHashJoin", "")

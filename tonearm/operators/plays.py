@@ -40,12 +40,18 @@ def song_dictionary(valid: DataFrame) -> DataFrame:
     return dense_ids(valid, "song_id", "song_idx")
 
 
-def encode_plays(valid: DataFrame, users: DataFrame, songs: DataFrame) -> DataFrame:
-    """Attach dense user and song ids to every valid play.
+def with_dense_ids(rows: DataFrame, users: DataFrame, songs: DataFrame) -> DataFrame:
+    """The rows (``user_id, song_id`` and more) with their ``user_idx`` and ``song_idx``.
 
-    Plain joins: adaptive execution splits the partitions of a dominant listener or song.
+    The rows are only hashed, not sorted: sorting so many for a merge join could write them to disk again.
+    Adaptive execution splits the partitions of a dominant listener or song.
     """
-    return valid.join(users, "user_id").join(songs, "song_id").select(
+    return rows.join(users.hint("shuffle_hash"), "user_id").join(songs.hint("shuffle_hash"), "song_id")
+
+
+def encode_plays(valid: DataFrame, users: DataFrame, songs: DataFrame) -> DataFrame:
+    """Attach dense user and song ids to every valid play."""
+    return with_dense_ids(valid, users, songs).select(
         "user_idx", "user_id", "song_id", "play_count", "song_idx"
     )
 
