@@ -199,9 +199,12 @@ def fixed_factor_top_songs(spark: SparkSession, tables_dir: str, n: int = 20) ->
 
 def encoded_ratings(spark: SparkSession, tables_dir: str, mode: str = "binary", seed: int = 42):
     """``user_idx, song_idx, rating, split``, written once for all who read them, plus the user and song dictionaries."""
-    encoded, users, songs = P.encoded_valid_plays(read_table(spark, tables_dir, "taste_triplets", PLAY_COLUMNS))
+    valid = _valid(spark, tables_dir)
+    users, songs = P.user_dictionary(valid), P.song_dictionary(valid)
     rating = (P.binary_rating(F.col("play_count")) if mode == "binary" else F.col("play_count")).cast("double")
-    ratings = encoded.select("user_idx", "song_idx", rating.alias("rating"), P.split_column(seed).alias("split"))
+    # split before the joins, so that each join can leave the long id behind
+    rated = valid.select("user_id", "song_id", rating.alias("rating"), P.split_column(seed).alias("split"))
+    ratings = P.with_dense_ids(rated, users, songs).select("user_idx", "song_idx", "rating", "split")
     return work_table(ratings, "ratings"), users, songs
 
 
