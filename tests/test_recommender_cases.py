@@ -145,3 +145,12 @@ def test_held_out_pairs_are_scored_once_each_by_their_factors(spark, sf_small):
     assert len(scored) <= holdout_split(spark, sf_small).where("split = 'test'").count()
     for r in scored[:500]:
         assert r.score == pytest.approx(float(factors["user", r.user_idx] @ factors["song", r.song_idx]), abs=1e-4)
+
+
+def test_concurrent_fits_on_many_ratings_share_the_cores():
+    from tonearm.plans import recommender
+
+    assert recommender.fit_blocks(12, 4, 40_000_000) == 3
+    assert recommender.fit_blocks(12, 1, 40_000_000) == 6
+    assert recommender.fit_blocks(12, 4, 200_000_000) == 10  # no task gets more than it has room for
+    assert recommender.fit_blocks(12, 4, 500_000) is None
