@@ -85,6 +85,16 @@ def test_label_folders_keep_whole_files(spark, scratch):
     assert got == texts
 
 
+def test_label_folders_are_read_by_every_core(spark, scratch):
+    os.makedirs(f"{scratch}/orbit.talk")
+    for doc in range(64):
+        with open(f"{scratch}/orbit.talk/{doc}.txt", "w", encoding="utf-8") as fh:
+            fh.write("words " * 50)
+    posts = read_label_folders(spark, scratch)
+    assert posts.rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism
+    assert posts.count() == 64
+
+
 def test_story_pages_skip_failures_and_decode_escapes(spark):
     # made-up stored responses: a good page, a cut-off body, an error page, an empty page
     pages = spark.createDataFrame([
