@@ -154,3 +154,27 @@ def test_concurrent_fits_on_many_ratings_share_the_cores():
     assert recommender.fit_blocks(12, 1, 40_000_000) == 6
     assert recommender.fit_blocks(12, 4, 200_000_000) == 10  # no task gets more than it has room for
     assert recommender.fit_blocks(12, 4, 500_000) is None
+
+
+def test_zero_ratings_without_weight_are_left_out_of_fits(spark):
+    # made-up ratings, two thirds of them zero; some listeners and songs have zeros only
+    rows = [(u, s, float((u + s) % 3 == 0)) for u in range(30) for s in range(0, 40, 1 + u % 4)]
+    rows += [(30, s, 0.0) for s in range(9)] + [(u, 40, 0.0) for u in range(9)]
+    ratings = spark.createDataFrame(rows, "user_idx int, song_idx int, rating double")
+    kept = A.rows_with_weight(ratings)
+    zeros_only = sum(len({row[i] for row in rows} - {row[i] for row in rows if row[2]}) for i in (0, 1))
+    assert kept.where("rating = 0").count() == zeros_only >= 2
+    assert kept.where("rating > 0").count() == sum(r for *_, r in rows)
+    trial = A.Trial(1, rank=3, reg=0.1, iters=4, alpha=0.5)
+    whole, part = ({(r.side, r.idx): r.features for r in A.factor_table(A.fit(d, trial)).collect()} for d in (ratings, kept))
+    assert whole.keys() == part.keys()
+    assert all(np.allclose(whole[key], part[key], atol=1e-5) for key in whole)
+
+
+def test_more_trials_are_fitted_at_once_on_many_ratings():
+    from tonearm.plans import recommender
+
+    assert recommender.fits_at_once(12, 4, 40_000_000) == 6
+    assert recommender.fits_at_once(4, 4, 40_000_000) == 4
+    assert recommender.fits_at_once(12, 1, 40_000_000) == 1
+    assert recommender.fits_at_once(12, 4, 500_000) == 4
