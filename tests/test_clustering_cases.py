@@ -175,3 +175,20 @@ def test_runs_write_their_posts_and_scores(spark, sf_small, scratch):
         assert sorted((r.doc_id, r.label) for r in written) == selected and {r.cluster for r in written} <= set(range(clusters))
         assert spark.read.parquet(f"{scratch}/{run}/scores").first().n_posts == len(selected)
     assert sorted(map(tuple, posts)) == sorted(map(tuple, written)) and len(scores) == 1
+
+
+def test_passes_of_the_solver_take_a_task_per_core(spark):
+    weights = spark.range(4000).selectExpr("id % 400 doc_id", "cast(pmod(hash(id), 300) as int) feature", "1.0D weight")
+    weights = weights.distinct()
+    usual = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "40")
+    spark.sparkContext.setJobGroup("solver", "")
+    try:
+        v, _ = L.right_singular_vectors(weights, 300, 5)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", usual)
+    tracker = spark.sparkContext.statusTracker()
+    stages = [tracker.getStageInfo(s) for j in tracker.getJobIdsForGroup("solver") for s in tracker.getJobInfo(j).stageIds]
+    passes = [s.numTasks for s in stages if s and s.name.startswith("treeAggregate")]
+    assert passes and max(passes) <= spark.sparkContext.defaultParallelism
+    assert np.allclose(v.T @ v, np.eye(5), atol=1e-8)

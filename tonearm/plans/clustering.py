@@ -210,12 +210,14 @@ def source_silhouette(spark: SparkSession, tables_dir: str, n: int = 1000, seed:
     return silhouette(space.weights, sample.select("doc_id", "source"), "source")
 
 
-def lsa_space(space: FeatureSpace, n_components: int = 100) -> tuple[DataFrame, DataFrame, np.ndarray]:
-    """(normalised projection, raw projection, V) of a feature space."""
+def lsa_space(space: FeatureSpace, n_components: int = 100,
+              reused: bool = False) -> tuple[DataFrame, DataFrame, np.ndarray]:
+    """(normalised projection, raw projection, V) of a feature space; ``reused`` computes the projection only once."""
     v, _ = L.right_singular_vectors(space.weights, space.size, n_components)
-    raw = L.project(space.weights, v)
-    normalised = T.l2_normalize(raw, "value")
-    return normalised, raw, v
+    projected = L.project_documents(space.weights, v)
+    if reused:
+        projected = materialize(projected)
+    return L.by_component(L.unit_length(projected)), L.by_component(projected), v
 
 
 def lsa_projection(spark: SparkSession, tables_dir: str, n_components: int = 100) -> DataFrame:
@@ -263,7 +265,7 @@ def cluster_posts(spark: SparkSession, tables_dir: str, labels: list[str] | None
     space = hashing_space(docs, use_idf, n_features) if use_hashing else vocabulary_space(docs, use_idf)
     clustered, components, explained = space, None, None
     if lsa_components:
-        normalised, raw, components = lsa_space(space, lsa_components)
+        normalised, raw, components = lsa_space(space, lsa_components, reused=True)
         latent = normalised.select("doc_id", F.col("component").alias("feature"), F.col("value").alias("weight"))
         clustered = FeatureSpace(materialize(latent), space.ids, components.shape[1], None)
         explained = L.explained_variance(space.weights, raw, docs.select(F.count(F.lit(1))).scalar())
