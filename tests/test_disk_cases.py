@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tonearm.operators import als as A
 from tonearm.operators import kmeans as KM
 from tonearm.operators.ranking import top_unseen
+from tonearm.operators.similarity import similar_pairs
 from tonearm.session import work_table
 
 
@@ -31,6 +32,28 @@ def test_long_fit_removes_the_shuffles_of_earlier_iterations(spark):
     assert len(shuffles(spark) - before) < 2 * 16
 
 
+def test_unlike_documents_that_share_a_word_take_no_disk(spark):
+    ids = spark.range(2000).select("id", F.xxhash64("id").alias("doc_id"))
+    # a common word that alone isn't enough; only the first two documents share both words
+    weights = ids.selectExpr("doc_id", "'common' term", "0.85D weight").union(
+        ids.selectExpr("doc_id", "'own ' || greatest(id, 1) term", "sqrt(1 - 0.85D * 0.85D) weight"))
+    alike = sorted(r.doc_id for r in ids.where("id < 2").collect())
+    manager = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+
+    def size() -> int:
+        files = manager.getAllFiles()
+        return sum(files.apply(i).length() for i in range(files.size()) if files.apply(i).getName().startswith("shuffle_"))
+
+    before = size()
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # joins as those of large tables
+    try:
+        found = similar_pairs(weights, weights.groupBy("term").agg(F.count("*").alias("df"))).collect()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert [(r.doc_a, r.doc_b, round(r.cosine, 9)) for r in found] == [(*alike, 1)]
+    assert size() - before < 2_000_000
+
+
 def test_many_minibatches_take_few_jobs(spark):
     ids = spark.range(600).withColumnRenamed("id", "doc_id")
     weights = ids.selectExpr("doc_id", "cast(doc_id % 2 as int) feature", "1.0D weight")
